@@ -90,61 +90,78 @@ class BarArchive:
         staged = add_year(bars.select(*BAR_COLUMNS))
         write_sorted(staged, self.root, mode="overwrite")
 
-    def upsert(self, incoming: DataFrame) -> DataFrame:
+    def upsert(self, incoming: DataFrame, removals: DataFrame | None = None) -> DataFrame:
         """Merge ``incoming`` bars and return per-partition counts.
 
         ``incoming`` holds the 13 bar columns and may carry the precedence
         columns ``batch_seq``, ``landed_at``, ``page_id`` and ``position``;
         missing ones count as equal. The winning incoming version of a key
         replaces the stored row whole, NULLs included; stored rows without an
-        incoming version stay. Only partitions receiving rows are rewritten.
+        incoming version stay. ``removals`` (symbol, interval, open_time)
+        lists keys whose stored row is dropped unless an incoming version
+        exists: a derived bucket that no longer yields a bar. Only partitions
+        receiving rows or removals are rewritten; a partition left with no
+        row at all keeps its old files, since an overwrite needs a row to
+        name the partition.
 
         The merged partitions are checkpointed to the shared folder before the
         overwrite, so the write never reads the files it replaces and a lost
-        executor recomputes from the checkpoint. Returns, per touched
-        partition: rows_submitted, rows_replaced, rows_after.
+        executor recomputes from the checkpoint. Returns, per partition with
+        incoming rows: rows_submitted, rows_replaced, rows_after.
         """
-        batch = incoming
-        for c, t in (("batch_seq", "long"), ("landed_at", "timestamp"),
-                     ("page_id", "long"), ("position", "int")):
-            if c not in batch.columns:
-                batch = batch.withColumn(c, F.lit(None).cast(t))
-        batch = add_year(batch.select(*BAR_COLUMNS, "batch_seq", "landed_at", "page_id", "position"))
-        batch = batch.withColumn("source_rank", F.lit(1))
+        batch = _with_precedence(incoming.select(*BAR_COLUMNS, *[c for c in _PRECEDENCE_TYPES if c in incoming.columns]))
+        batch = add_year(batch).withColumns({"source_rank": F.lit(2), "_removed": F.lit(False)})
+        if removals is not None:
+            tomb = removals.select(*BAR_KEY)
+            for c in BAR_COLUMNS:
+                if c not in BAR_KEY:
+                    tomb = tomb.withColumn(c, F.lit(None).cast(ARCHIVE_SCHEMA[c].dataType))
+            tomb = add_year(_with_precedence(tomb)).withColumns({"source_rank": F.lit(1), "_removed": F.lit(True)})
+            batch = batch.unionByName(tomb)
         if not self.exists():
             return self._create_from(batch)
         touched = batch.select(*ARCHIVE_PARTITIONS).distinct()
-        stored = (self.read()
-                  .join(touched, list(ARCHIVE_PARTITIONS), "left_semi")
-                  .withColumns({"batch_seq": F.lit(None).cast("long"),
-                                "landed_at": F.lit(None).cast("timestamp"),
-                                "page_id": F.lit(None).cast("long"),
-                                "position": F.lit(None).cast("int"),
-                                "source_rank": F.lit(0)}))
+        stored = add_year(_with_precedence(self.read().join(touched, list(ARCHIVE_PARTITIONS), "left_semi")
+                                           .select(*BAR_COLUMNS)))
+        stored = stored.withColumns({"source_rank": F.lit(0), "_removed": F.lit(False)})
         versions = batch.unionByName(stored)
         per_key = Window.partitionBy(*BAR_KEY)
         versions = versions.withColumns({
-            "_submitted": F.sum(F.col("source_rank")).over(per_key),
+            "_submitted": F.sum(F.when(F.col("source_rank") == 2, 1).otherwise(0)).over(per_key),
             "_had_stored": F.min(F.col("source_rank")).over(per_key) == 0,
         })
         merged = winners(versions).checkpoint(eager=True)
-        stats = (merged.groupBy(*ARCHIVE_PARTITIONS)
+        kept = merged.where(~F.col("_removed"))
+        stats = (kept.groupBy(*ARCHIVE_PARTITIONS)
                  .agg(F.sum("_submitted").cast("long").alias("rows_submitted"),
                       F.sum(F.when((F.col("_submitted") > 0) & F.col("_had_stored"), 1).otherwise(0))
                       .cast("long").alias("rows_replaced"),
                       F.count(F.lit(1)).alias("rows_after"))
                  .where(F.col("rows_submitted") > 0))
         if not merged.isEmpty():
-            write_sorted(merged, self.root, mode="overwrite")
+            write_sorted(kept, self.root, mode="overwrite")
         return stats
 
     def _create_from(self, batch: DataFrame) -> DataFrame:
         """Upsert into a missing archive: nothing is stored, so the winners of
         the batch are written directly and nothing is replaced."""
         per_key = Window.partitionBy(*BAR_KEY)
-        merged = winners(batch.withColumn("_submitted", F.count(F.lit(1)).over(per_key)))
-        write_sorted(merged, self.root, mode="overwrite")
-        return (merged.groupBy(*ARCHIVE_PARTITIONS)
+        merged = winners(batch.withColumn(
+            "_submitted", F.sum(F.when(F.col("source_rank") == 2, 1).otherwise(0)).over(per_key)))
+        kept = merged.where(~F.col("_removed"))
+        write_sorted(kept, self.root, mode="overwrite")
+        return (kept.groupBy(*ARCHIVE_PARTITIONS)
                 .agg(F.sum("_submitted").cast("long").alias("rows_submitted"),
                      F.lit(0).cast("long").alias("rows_replaced"),
-                     F.count(F.lit(1)).alias("rows_after")))
+                     F.count(F.lit(1)).alias("rows_after"))
+                .where(F.col("rows_submitted") > 0))
+
+
+_PRECEDENCE_TYPES = {"batch_seq": "long", "landed_at": "timestamp", "page_id": "long", "position": "int"}
+
+
+def _with_precedence(df: DataFrame) -> DataFrame:
+    for c, t in _PRECEDENCE_TYPES.items():
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast(t))
+    return df
