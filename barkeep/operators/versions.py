@@ -83,3 +83,20 @@ def replayed_pages(pages: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_list("page_id")).alias("page_ids")))
     return sets.where(F.col("copies") > 1).select(
         "symbol", "interval", "first_page_id", "copies", "page_ids")
+
+
+def apply_batch(stored: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Bars after a batch is applied with last-write-wins: the winning incoming
+    version of a key replaces the stored row whole; other stored rows stay.
+
+    The same merge the archive's upsert performs, as a pure DataFrame.
+    """
+    s = stored.select(*BAR_COLUMNS).withColumns({
+        "source_rank": F.lit(0),
+        "batch_seq": F.lit(None).cast("long"),
+        "landed_at": F.lit(None).cast("timestamp"),
+        "page_id": F.lit(None).cast("long"),
+        "position": F.lit(None).cast("int"),
+    })
+    i = decoded.select(*BAR_COLUMNS, F.lit(1).alias("source_rank"), "batch_seq", "landed_at", "page_id", "position")
+    return winners(s.unionByName(i), BAR_KEY, ("source_rank",) + LANDED_PRECEDENCE).select(*BAR_COLUMNS)
