@@ -24,7 +24,11 @@ def distinct_keys(bars: DataFrame) -> DataFrame:
 
 
 def consecutive_pairs(keys: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
-    """Every pair of consecutive distinct keys of a series: (symbol, interval, prev, next)."""
+    """Every pair of consecutive keys of a series: (symbol, interval, prev, next).
+
+    Repeated keys give pairs with prev = next, which no hole test counts, so
+    callers looking for holes need not remove copies first.
+    """
     chunked = keys.select(*BAR_KEY).withColumn("_chunk", floor_to("open_time", chunk_ms))
     in_chunk = Window.partitionBy(*SERIES, "_chunk").orderBy("open_time")
     inner = (chunked.select(*SERIES, F.lag("open_time").over(in_chunk).alias("prev"),
@@ -54,7 +58,10 @@ def gaps_from_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def find_gaps(keys: DataFrame) -> DataFrame:
-    """Every interior hole of every series (none before the first or after the last key)."""
+    """Every interior hole of every series (none before the first or after the last key).
+
+    ``keys`` may hold repeated keys.
+    """
     return gaps_from_pairs(consecutive_pairs(keys))
 
 

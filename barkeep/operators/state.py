@@ -58,7 +58,7 @@ def backfill_starts(keys: DataFrame, state: DataFrame, markets: DataFrame, as_of
                       F.lit(as_of_ms).cast("long").alias("upper")))
     present = keys
     if known_gaps is not None:
-        present = keys.select(*keys.columns).unionByName(known_gap_keys(known_gaps, bounds)).distinct()
+        present = keys.select("symbol", "interval", "open_time").unionByName(known_gap_keys(known_gaps, bounds))
     gaps = first_gap(present, bounds).select(*SERIES, "gap_start_ms")
     out = joined.join(gaps, list(SERIES), "left")
     return out.select(

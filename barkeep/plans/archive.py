@@ -78,14 +78,15 @@ def interval_width_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every valid landed bar into the archive; counts per touched partition."""
     ws = archive_from_candles(spark, tables_dir, "upsert")
-    return ws.archive.upsert(decoded_bars(read_table(spark, tables_dir, "kline_pages")))
+    stats = ws.archive.upsert(decoded_bars(read_table(spark, tables_dir, "kline_pages")), with_stats=True)
+    return stats.drop("rows_new")
 
 
 def ingest_pages(spark: SparkSession, ws: Workspace, pages: DataFrame) -> DataFrame:
     """Quarantine bad pages, upsert the rest into the workspace archive and report
     rows submitted per series. Returns the per-partition upsert counts."""
     rejected_pages(pages).write.mode("append").parquet(ws.path("quarantine"))
-    stats = ws.archive.upsert(decoded_bars(pages))
+    stats = ws.archive.upsert(decoded_bars(pages), with_stats=True)
     report = stats.groupBy("symbol", "interval").agg(F.sum("rows_submitted").alias("rows_submitted"))
     report.write.mode("append").parquet(ws.path("ingest_report"))
     return stats

@@ -25,6 +25,9 @@ def derive_into_archive(spark: SparkSession, base: DataFrame, labels: list[str],
     return ws.archive.read_bars(intervals=labels)
 
 
+INTRADAY_LABELS = ("5m", "10m", "30m", "1h")
+
+
 def _resample_job(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
     return derive_into_archive(spark, read_stored_bars(spark, tables_dir), [label], f"resample-{label}")
 
@@ -69,6 +72,11 @@ def resample_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _resample_job(spark, tables_dir, "1yr")
 
 
+def resample_intraday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four intraday widths (5m, 10m, 30m, 1h) in one scan and one shuffle."""
+    return derive_into_archive(spark, read_stored_bars(spark, tables_dir), list(INTRADAY_LABELS), "resample-intraday")
+
+
 def resample_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every enabled target of ``target_intervals`` in one scan and one shuffle.
 
@@ -103,6 +111,7 @@ RESAMPLE_DAILY_SQL = _resample_reference("1d")
 RESAMPLE_WEEKLY_SQL = _resample_reference("1w")
 RESAMPLE_MONTHLY_SQL = _resample_reference("1mo")
 RESAMPLE_YEARLY_SQL = _resample_reference("1yr")
+RESAMPLE_INTRADAY_SQL = f"WITH {STORED_BARS_CTE} {resample_sql(INTRADAY_LABELS)}"
 
 # The enabled labels of the settings table, all derived in one statement.
 RESAMPLE_ALL_SQL = (

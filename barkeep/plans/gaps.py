@@ -10,6 +10,7 @@ from barkeep.operators.gaps import (approx_bars, coverage, distinct_keys, find_g
 from barkeep.operators.state import backfill_starts, split_series_key
 from barkeep.plans.sqlparts import PAGES_CTE
 from barkeep.plans.workspace import Workspace, write_table
+from barkeep.schema import BAR_KEY
 from barkeep.settings import DEFAULT_AS_OF_MS
 from barkeep.sources.pages import classify_pages
 from barkeep.sources.tables import read_table
@@ -19,6 +20,13 @@ def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_keys(read_table(spark, tables_dir, "candles"))
 
 
+def _stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored keys with copies left in: a repeated key pairs with itself at
+    distance 0, which is never a hole, so gap searches skip the distinct and
+    its shuffle."""
+    return read_table(spark, tables_dir, "candles").select(*BAR_KEY)
+
+
 def distinct_open_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct time keys of every stored series."""
     return _keys(spark, tables_dir)
@@ -26,7 +34,7 @@ def distinct_open_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hole in every stored series."""
-    return find_gaps(_keys(spark, tables_dir))
+    return find_gaps(_stored_keys(spark, tables_dir))
 
 
 def coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,19 +48,19 @@ def first_gap_start(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAUL
         F.col("first_open_time_ms").isNotNull())
     bounds = state.select("series_key", "symbol", "interval", F.col("first_open_time_ms").alias("lower"),
                           F.lit(as_of_ms).cast("long").alias("upper"))
-    return first_gap(_keys(spark, tables_dir), bounds).select("series_key", "symbol", "interval", "gap_start_ms")
+    return first_gap(_stored_keys(spark, tables_dir), bounds).select("series_key", "symbol", "interval", "gap_start_ms")
 
 
 def backfill_start(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Start of each tracked series' next backfill load: the cursor or an earlier hole."""
-    return backfill_starts(_keys(spark, tables_dir), read_table(spark, tables_dir, "series_state"),
+    return backfill_starts(_stored_keys(spark, tables_dir), read_table(spark, tables_dir, "series_state"),
                            read_table(spark, tables_dir, "markets"), as_of_ms)
 
 
 def backfill_start_skip_known_gaps(spark: SparkSession, tables_dir: str,
                                    as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Backfill starts where holes known to be missing upstream do not pin the start."""
-    return backfill_starts(_keys(spark, tables_dir), read_table(spark, tables_dir, "series_state"),
+    return backfill_starts(_stored_keys(spark, tables_dir), read_table(spark, tables_dir, "series_state"),
                            read_table(spark, tables_dir, "markets"), as_of_ms,
                            known_gaps=read_table(spark, tables_dir, "known_gaps"))
 

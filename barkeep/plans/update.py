@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.operators.batches import batch_extent, touched_buckets
-from barkeep.operators.gaps import distinct_keys
 from barkeep.operators.ranges import first_rows_per_series
 from barkeep.operators.refresh import derived_counts, refresh_buckets
 from barkeep.operators.resample import check_targets
@@ -56,10 +55,11 @@ class ArchiveUpdate:
     def base_bars(self) -> DataFrame:
         return self.ws.archive.read_bars(intervals=[self.base_interval])
 
-    def load(self, bars: DataFrame, reason: str) -> DataFrame:
-        """Apply one load of base bars; returns per-series rows and newest key."""
+    def load(self, bars: DataFrame, reason: str, count_new: bool = False) -> DataFrame:
+        """Apply one load of base bars; returns per-series rows and newest key,
+        and with ``count_new`` the number of keys the archive did not hold."""
         bars = bars.select(*BAR_COLUMNS).checkpoint(eager=True)
-        self.ws.archive.upsert(bars)
+        stats = self.ws.archive.upsert(bars, with_stats=count_new)
         touched = touched_buckets(bars, self.labels)
         fresh = refresh_buckets(self.base_bars(), bars, self.labels).checkpoint(eager=True)
         self.ws.archive.upsert(fresh, removals=touched)
@@ -78,6 +78,9 @@ class ArchiveUpdate:
         self.state = self._save_state(state_layout(state))
         self.summaries.append(written.select(F.lit(reason).alias("reason"), *SERIES, "rows_written")
                               .join(extent.select(*SERIES, "rows"), list(SERIES)))
+        if count_new:
+            new = stats.groupBy(*SERIES).agg(F.sum("rows_new").alias("rows_new"))
+            extent = extent.join(new, list(SERIES), "left")
         return extent
 
     def repair(self, lookback_ms: int) -> DataFrame:
@@ -89,13 +92,14 @@ class ArchiveUpdate:
         self.load(rows, "repair")
         return rows
 
-    def backfill_step(self, page_rows: int, series: DataFrame | None = None) -> DataFrame:
+    def backfill_step(self, page_rows: int, series: DataFrame | None = None,
+                      count_new: bool = False) -> DataFrame:
         """Load the next page of every tracked series (or of ``series`` only).
 
         Returns per series: start_ms, rows_loaded, newest_open_time and the
         new cursor (the newest key + 1, or the saved cursor when nothing loads).
         """
-        keys = distinct_keys(self.base_bars())
+        keys = self.base_bars().select("symbol", "interval", "open_time")
         starts = backfill_starts(keys, self.state, self.markets, self.as_of_ms,
                                  base_interval=self.base_interval)
         if series is not None:
@@ -103,14 +107,17 @@ class ArchiveUpdate:
         starts = starts.checkpoint(eager=True)
         cursor_before = self.state.select("series_key", "backfill_cursor_ms")
         page = first_rows_per_series(self.upstream.select(*BAR_COLUMNS), starts, page_rows)
-        extent = self.load(page, "backfill")
-        return (starts.join(extent, list(SERIES), "left")
-                .withColumn("series_key", series_key())
-                .join(cursor_before, "series_key", "left")
-                .select(*SERIES, "start_ms",
-                        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows_loaded"),
-                        F.col("newest_open_time"),
-                        F.coalesce(F.col("newest_open_time") + 1, F.col("backfill_cursor_ms")).alias("new_cursor_ms")))
+        extent = self.load(page, "backfill", count_new=count_new)
+        out = (starts.join(extent, list(SERIES), "left")
+               .withColumn("series_key", series_key())
+               .join(cursor_before, "series_key", "left"))
+        cols = [*SERIES, "start_ms",
+                F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows_loaded"),
+                F.col("newest_open_time"),
+                F.coalesce(F.col("newest_open_time") + 1, F.col("backfill_cursor_ms")).alias("new_cursor_ms")]
+        if count_new:
+            cols.append(F.coalesce(F.col("rows_new"), F.lit(0)).cast("long").alias("rows_new"))
+        return out.select(*cols)
 
 
 def _run(spark: SparkSession, tables_dir: str, purpose: str, as_of_ms: int) -> ArchiveUpdate:
@@ -148,19 +155,16 @@ def backfill_until_done(spark: SparkSession, tables_dir: str, as_of_ms: int = DE
     """
     run = _run(spark, tables_dir, "backfill-all", as_of_ms)
     counts = None
-    rounds = 0
     while True:
-        before = distinct_keys(run.base_bars()).checkpoint(eager=True)
-        keys_page = run.backfill_step(page_rows)
-        loaded_new = (distinct_keys(run.base_bars()).join(before, ["symbol", "interval", "open_time"], "left_anti")
-                      .groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_new")))
-        added = loaded_new.where(F.col("_new") > 0).select(*SERIES).withColumn("_round", F.lit(1))
-        added = added.checkpoint(eager=True)
-        rounds += 1
-        counts = added if counts is None else counts.unionByName(added).groupBy(*SERIES).agg(
-            F.sum("_round").alias("_round")).checkpoint(eager=True)
+        step = run.backfill_step(page_rows, count_new=True)
+        added = (step.where(F.col("rows_new") > 0).select(*SERIES).withColumn("_round", F.lit(1))
+                 .checkpoint(eager=True))
         if added.isEmpty():
             break
+        counts = added if counts is None else (counts.unionByName(added).groupBy(*SERIES)
+                                               .agg(F.sum("_round").alias("_round")).checkpoint(eager=True))
+    if counts is None:
+        counts = run.spark.createDataFrame([], "symbol string, interval string, _round long")
     series = (tracked_only(run.markets.select("symbol"), run.markets).distinct()
               .withColumn("interval", F.lit(run.base_interval)))
     stored = run.base_bars().groupBy(*SERIES).agg(F.count_distinct("open_time").alias("stored_bars"))

@@ -32,7 +32,8 @@ SESSION_SETTINGS = {
 def build_session(master: str | None = None, app_name: str = "barkeep",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Return a session with barkeep's settings; the UI stays off."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():

@@ -73,15 +73,30 @@ class BarArchive:
         return self.spark.createDataFrame([], ARCHIVE_SCHEMA)
 
     def read(self, symbols=None, intervals=None, years=None) -> DataFrame:
-        """Bars with the archive schema, pruned to the given partitions.
+        """Bars with the archive schema, limited to the given partitions.
 
-        A missing archive reads as an empty table with the same columns.
+        Only the folders of the requested partitions are listed (a glob on
+        the partition folders), so reading one interval or one year does not
+        list the whole archive. A missing archive or partition reads as an
+        empty table with the same columns.
         """
-        if not self.exists():
+        pattern = "/".join([
+            self.root,
+            _glob_level("symbol", symbols),
+            _glob_level("interval", intervals),
+            _glob_level("year", years)])
+        if not self.exists() or not _glob_matches(self.spark, pattern):
             return _partition_filter(self.empty(), symbols, intervals, years)
-        df = self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.root)
+        df = self.spark.read.schema(ARCHIVE_SCHEMA).option("basePath", self.root).parquet(pattern)
         return _partition_filter(df, symbols, intervals, years)
 
+    def read_partitions(self, partitions: list[tuple]) -> DataFrame:
+        """Bars of exactly the listed (symbol, interval, year) partitions that exist."""
+        paths = _existing_partition_paths(self.spark, self.root, partitions)
+        if not paths:
+            return self.empty()
+        return self.spark.read.schema(ARCHIVE_SCHEMA).option("basePath", self.root).parquet(*paths)
+
     def read_bars(self, symbols=None, intervals=None, years=None) -> DataFrame:
         return self.read(symbols, intervals, years).select(*BAR_COLUMNS)
 
@@ -90,8 +105,9 @@ class BarArchive:
         staged = add_year(bars.select(*BAR_COLUMNS))
         write_sorted(staged, self.root, mode="overwrite")
 
-    def upsert(self, incoming: DataFrame, removals: DataFrame | None = None) -> DataFrame:
-        """Merge ``incoming`` bars and return per-partition counts.
+    def upsert(self, incoming: DataFrame, removals: DataFrame | None = None,
+               with_stats: bool = False) -> DataFrame | None:
+        """Merge ``incoming`` bars into the archive.
 
         ``incoming`` holds the 13 bar columns and may carry the precedence
         columns ``batch_seq``, ``landed_at``, ``page_id`` and ``position``;
@@ -99,15 +115,20 @@ class BarArchive:
         replaces the stored row whole, NULLs included; stored rows without an
         incoming version stay. ``removals`` (symbol, interval, open_time)
         lists keys whose stored row is dropped unless an incoming version
-        exists: a derived bucket that no longer yields a bar. Only partitions
-        receiving rows or removals are rewritten; a partition left with no
-        row at all keeps its old files, since an overwrite needs a row to
-        name the partition.
-
-        The merged partitions are checkpointed to the shared folder before the
-        overwrite, so the write never reads the files it replaces and a lost
-        executor recomputes from the checkpoint. Returns, per partition with
-        incoming rows: rows_submitted, rows_replaced, rows_after.
+        exists: a derived bucket that no longer yields a bar.
+
+        Only the partitions receiving rows or removals are read and
+        rewritten (dynamic partition overwrite); a partition left with no row
+        at all keeps its old files, since an overwrite needs a row to name
+        the partition. The touched partition list (one row per partition, not
+        per bar) is collected to read exactly those folders. The overwrite
+        commits only after every task has read its input, and a lost executor
+        re-reads the old files, which stay in place until the commit.
+
+        With ``with_stats``, returns per partition with incoming rows:
+        rows_submitted, rows_replaced (distinct incoming keys already
+        stored), rows_after and rows_new (distinct incoming keys not stored
+        before), materialised before the overwrite.
         """
         batch = _with_precedence(incoming.select(*BAR_COLUMNS, *[c for c in _PRECEDENCE_TYPES if c in incoming.columns]))
         batch = add_year(batch).withColumns({"source_rank": F.lit(2), "_removed": F.lit(False)})
@@ -119,10 +140,18 @@ class BarArchive:
             tomb = add_year(_with_precedence(tomb)).withColumns({"source_rank": F.lit(1), "_removed": F.lit(True)})
             batch = batch.unionByName(tomb)
         if not self.exists():
-            return self._create_from(batch)
-        touched = batch.select(*ARCHIVE_PARTITIONS).distinct()
-        stored = add_year(_with_precedence(self.read().join(touched, list(ARCHIVE_PARTITIONS), "left_semi")
-                                           .select(*BAR_COLUMNS)))
+            return self._create_from(batch, with_stats)
+        batch = batch.persist()
+        try:
+            return self._merge(batch, with_stats)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, with_stats: bool) -> DataFrame | None:
+        touched = [tuple(r) for r in batch.select(*ARCHIVE_PARTITIONS).distinct().collect()]
+        if not touched:
+            return self.spark.createDataFrame([], _STATS_SCHEMA) if with_stats else None
+        stored = add_year(_with_precedence(self.read_partitions(touched).select(*BAR_COLUMNS)))
         stored = stored.withColumns({"source_rank": F.lit(0), "_removed": F.lit(False)})
         versions = batch.unionByName(stored)
         per_key = Window.partitionBy(*BAR_KEY)
@@ -130,31 +159,92 @@ class BarArchive:
             "_submitted": F.sum(F.when(F.col("source_rank") == 2, 1).otherwise(0)).over(per_key),
             "_had_stored": F.min(F.col("source_rank")).over(per_key) == 0,
         })
-        merged = winners(versions).checkpoint(eager=True)
-        kept = merged.where(~F.col("_removed"))
-        stats = (kept.groupBy(*ARCHIVE_PARTITIONS)
-                 .agg(F.sum("_submitted").cast("long").alias("rows_submitted"),
-                      F.sum(F.when((F.col("_submitted") > 0) & F.col("_had_stored"), 1).otherwise(0))
-                      .cast("long").alias("rows_replaced"),
-                      F.count(F.lit(1)).alias("rows_after"))
-                 .where(F.col("rows_submitted") > 0))
-        if not merged.isEmpty():
-            write_sorted(kept, self.root, mode="overwrite")
+        kept = winners(versions).where(~F.col("_removed"))
+        stats = _stats(kept).checkpoint(eager=True) if with_stats else None
+        write_sorted(kept, self.root, mode="overwrite")
         return stats
 
-    def _create_from(self, batch: DataFrame) -> DataFrame:
+    def _create_from(self, batch: DataFrame, with_stats: bool) -> DataFrame | None:
         """Upsert into a missing archive: nothing is stored, so the winners of
         the batch are written directly and nothing is replaced."""
         per_key = Window.partitionBy(*BAR_KEY)
-        merged = winners(batch.withColumn(
-            "_submitted", F.sum(F.when(F.col("source_rank") == 2, 1).otherwise(0)).over(per_key)))
-        kept = merged.where(~F.col("_removed"))
+        kept = winners(batch.withColumns({
+            "_submitted": F.sum(F.when(F.col("source_rank") == 2, 1).otherwise(0)).over(per_key),
+            "_had_stored": F.lit(False)})).where(~F.col("_removed"))
         write_sorted(kept, self.root, mode="overwrite")
-        return (kept.groupBy(*ARCHIVE_PARTITIONS)
-                .agg(F.sum("_submitted").cast("long").alias("rows_submitted"),
-                     F.lit(0).cast("long").alias("rows_replaced"),
-                     F.count(F.lit(1)).alias("rows_after"))
-                .where(F.col("rows_submitted") > 0))
+        return _stats(kept) if with_stats else None
+
+
+_STATS_SCHEMA = ("symbol string, interval string, year int, rows_submitted long, rows_replaced long, "
+                 "rows_after long, rows_new long")
+
+
+def _stats(kept: DataFrame) -> DataFrame:
+    return (kept.groupBy(*ARCHIVE_PARTITIONS)
+            .agg(F.sum("_submitted").cast("long").alias("rows_submitted"),
+                 F.sum(F.when((F.col("_submitted") > 0) & F.col("_had_stored"), 1).otherwise(0))
+                 .cast("long").alias("rows_replaced"),
+                 F.count(F.lit(1)).alias("rows_after"),
+                 F.sum(F.when((F.col("_submitted") > 0) & ~F.col("_had_stored"), 1).otherwise(0))
+                 .cast("long").alias("rows_new"))
+            .where(F.col("rows_submitted") > 0))
+
+
+# Characters Spark escapes in partition folder names (as %XX).
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def _escape(value) -> str:
+    text = str(value)
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in text)
+
+
+def _glob_level(name: str, values) -> str:
+    if values is None:
+        return f"{name}=*"
+    values = [_escape(v) for v in values]
+    if len(values) == 1:
+        return f"{name}={_glob_literal(values[0])}"
+    return f"{name}={{{','.join(_glob_literal(v) for v in values)}}}"
+
+
+def _glob_literal(text: str) -> str:
+    return "".join("\\" + ch if ch in "{},*?[]\\" else ch for ch in text)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _glob_matches(spark: SparkSession, pattern: str) -> bool:
+    hpath, fs = _fs(spark, pattern)
+    found = fs.globStatus(hpath)
+    return found is not None and len(found) > 0
+
+
+def _existing_partition_paths(spark: SparkSession, root: str, partitions) -> list[str]:
+    """Folders of the listed partitions that exist: one listing per series folder."""
+    by_series: dict[tuple, set] = {}
+    for symbol, interval, year in partitions:
+        by_series.setdefault((symbol, interval), set()).add(int(year))
+    out = []
+    for (symbol, interval), years in sorted(by_series.items()):
+        folder = f"{root}/symbol={_escape(symbol)}/interval={_escape(interval)}"
+        hpath, fs = _fs(spark, folder)
+        if not fs.exists(hpath):
+            continue
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("year="):
+                try:
+                    year = int(name[len("year="):])
+                except ValueError:
+                    continue
+                if year in years:
+                    out.append(f"{folder}/{name}")
+    return out
 
 
 _PRECEDENCE_TYPES = {"batch_seq": "long", "landed_at": "timestamp", "page_id": "long", "position": "int"}

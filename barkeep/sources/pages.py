@@ -32,6 +32,20 @@ def _row_is_bad(row: Column) -> Column:
     return ~ok
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Spread pages over the session's cores when they arrive in fewer splits.
+
+    Payloads are long; a single landed file is a single split, which would
+    parse every page in one task. Hash-partitioning on page_id is
+    deterministic, so a retried task sees the same pages. Inputs that already
+    have enough splits are left as they are (no extra shuffle).
+    """
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < parallelism:
+        return pages.repartition(parallelism, "page_id")
+    return pages
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``rows`` (parsed payload), ``reason`` (NULL when loadable),
     ``code`` (error objects) and ``bad_position`` (first row with a bad integer)."""
@@ -46,7 +60,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
               .when(rows.isNull() & is_object, F.lit("error_object"))
               .when(rows.isNull() | ~rows_ok, F.lit("not_rows"))
               .when(first_bad > 0, F.lit("bad_integer")))
-    parsed = pages.withColumn("rows", parse_rows(F.col("payload")))
+    parsed = spread_pages(pages).withColumn("rows", parse_rows(F.col("payload")))
     parsed = parsed.withColumn("reason", reason)
     return parsed.withColumns({
         "code": F.when(F.col("reason") == "error_object",

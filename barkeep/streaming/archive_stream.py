@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.operators.batches import batch_extent, touched_buckets
-from barkeep.operators.gaps import distinct_keys, find_gaps
+from barkeep.operators.gaps import find_gaps
 from barkeep.operators.refresh import derived_counts, refresh_buckets
 from barkeep.operators.state import merge_extents, state_layout
 from barkeep.schema import PAGES_SCHEMA, SERIES, STATE_SCHEMA
@@ -80,7 +80,7 @@ class ArchiveStream:
         versions.write_version(state_layout(state), self.state_root, versions.INITIAL_EPOCH)
 
     def start_gaps(self) -> None:
-        gaps = find_gaps(distinct_keys(self.archive.read_bars(intervals=[self.base_interval])))
+        gaps = find_gaps(self.archive.read_bars(intervals=[self.base_interval]))
         versions.write_version(gaps, self.gaps_root, versions.INITIAL_EPOCH)
 
     def apply(self, pages: DataFrame, epoch: int) -> None:
@@ -109,8 +109,8 @@ class ArchiveStream:
         if self.keep_gaps:
             touched_series = bars.select(*SERIES).distinct()
             before = versions.read_before(self.spark, self.gaps_root, epoch, GAPS_SCHEMA)
-            keys = distinct_keys(self.archive.read_bars(intervals=[self.base_interval])
-                                 .join(touched_series, list(SERIES), "left_semi"))
+            keys = (self.archive.read_bars(intervals=[self.base_interval])
+                    .join(touched_series, list(SERIES), "left_semi"))
             kept = before.join(touched_series, list(SERIES), "left_anti")
             versions.write_version(kept.unionByName(find_gaps(keys)), self.gaps_root, epoch)
         decoded.unpersist()

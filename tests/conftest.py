@@ -1,6 +1,3 @@
-import os
-import tempfile
-
 import pytest
 
 from barkeep.session import build_session
@@ -8,11 +5,9 @@ from barkeep.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    # Tests run in local mode; give the session its own shared folder when none is set.
-    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="barkeep-test-")
-    session = build_session("local[*]", app_name="barkeep-tests", shuffle_partitions=8, extra=extra)
+    # Local mode; the shared folder comes from the session's spark.checkpoint.dir
+    # (a local session without one gets a temporary folder).
+    session = build_session("local[*]", app_name="barkeep-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -57,7 +57,7 @@ def test_upsert_replaces_whole_rows_and_leaves_other_partitions(spark):
         [_bar("A", "1m", year_2024, 9.0), _bar("A", "1m", year_2024 + 60000, 5.0)], BAR_SCHEMA)
     # a NULL measure in the incoming row replaces the stored value
     incoming = incoming.withColumn("volume", F.when(F.col("open_time") == year_2024, None).otherwise(F.col("volume")))
-    stats = archive.upsert(incoming).collect()
+    stats = archive.upsert(incoming, with_stats=True).collect()
     assert [(r["year"], r["rows_submitted"], r["rows_replaced"], r["rows_after"]) for r in stats] == [(2024, 2, 1, 2)]
     after = _files(root)
     untouched = [k for k in before if "symbol=A/interval=1m/year=2024" not in k]

@@ -90,3 +90,26 @@ def test_unknown_label_is_rejected():
 def test_jobs_match_reference_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duckdb_result(sql, d), key=KEY)
+
+
+@pytest.mark.parametrize("first_key,minutes,counts", [
+    (1523937720000, 28000, [5601, 2801, 934, 467, 20, 3, 2, 1]),
+    (1509940440000, 28000, [5601, 2801, 935, 468, 20, 3, 1, 1]),
+    (1502942400000, 28000, [5600, 2800, 934, 467, 20, 4, 2, 1]),
+    (1562328000000, 28000, [5600, 2800, 934, 467, 20, 4, 1, 1]),
+    (1597125600000, 28000, [5600, 2800, 934, 467, 20, 3, 1, 1]),
+])
+def test_bucket_counts_of_a_dense_minute_grid(spark, first_key, minutes, counts):
+    labels = ["5m", "10m", "30m", "1h", "1d", "1w", "1mo", "1yr"]
+    grid = spark.range(minutes).select(
+        F.lit("A").alias("symbol"), F.lit("1m").alias("interval"),
+        (F.lit(first_key) + F.col("id") * 60000).alias("open_time"),
+        *[F.lit(1.0).alias(c) for c in ("open", "high", "low", "close", "volume")],
+        (F.lit(first_key) + F.col("id") * 60000 + 59999).alias("close_time"),
+        F.lit(1.0).alias("quote_asset_volume"), F.lit(1).cast("long").alias("number_of_trades"),
+        F.lit(1.0).alias("taker_buy_base_asset_volume"), F.lit(1.0).alias("taker_buy_quote_asset_volume"))
+    got = {r["interval"]: r["count"] for r in resample(grid, labels).groupBy("interval").count().collect()}
+    assert [got[label] for label in labels] == counts
+    # volume is conserved when every bar is complete
+    total = resample(grid, ["1w"]).agg(F.sum("volume")).first()[0]
+    assert total == minutes
