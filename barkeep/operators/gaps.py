@@ -1,10 +1,14 @@
 """Holes in series: consecutive keys further apart than the interval's width.
 
-Consecutive pairs are found without putting a whole series in one task: keys
-are cut into UTC-day chunks, ``lag`` runs inside each chunk, and one more
-``lag`` over the per-chunk first and last keys stitches neighbouring chunks.
-A chunk holds at most a day of bars, so a market with a large share of the
-rows still spreads over many tasks.
+No computation here puts a whole series in one task or shuffles every key.
+Keys are summarised per UTC-day chunk with map-side partial aggregates: the
+first and last key, the keys off the interval grid, and the exact number of
+distinct grid keys (per-chunk bitmaps of 64 grid slots, OR-ed together and
+counted). A chunk whose keys are all on the grid and form one complete run
+has no interior hole; holes between chunks come from a window over one row
+per chunk. Only the keys of the remaining chunks (with a hole, an off-grid
+key or a repeat) are shuffled and compared with ``lag``. When holes are
+sparse, that is a small share of the keys.
 """
 
 from __future__ import annotations
@@ -17,44 +21,73 @@ from barkeep.functions.time import floor_to, required_width
 from barkeep.operators.series import CHUNK_MS
 from barkeep.schema import BAR_KEY, SERIES
 
+_GRID_WORD_BITS = 64
+
 
 def distinct_keys(bars: DataFrame) -> DataFrame:
     """Distinct (symbol, interval, open_time); copies count once."""
     return bars.select(*BAR_KEY).distinct()
 
 
-def consecutive_pairs(keys: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
-    """Every pair of consecutive keys of a series: (symbol, interval, prev, next).
+def chunk_profile(keys: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """One row per (symbol, interval, chunk) holding keys.
 
-    Repeated keys give pairs with prev = next, which no hole test counts, so
-    callers looking for holes need not remove copies first.
+    Columns: ``_chunk``, ``_step`` (the interval's width; a label without
+    one fails the job), ``_lo`` and ``_hi`` (first and last key), ``_off``
+    (keys off the grid, repeats counted), ``_grid_keys`` (distinct grid keys)
+    and ``_complete`` (every key on the grid and no grid slot missing between
+    the first and last key, so no interior hole).
     """
-    chunked = keys.select(*BAR_KEY).withColumn("_chunk", floor_to("open_time", chunk_ms))
-    in_chunk = Window.partitionBy(*SERIES, "_chunk").orderBy("open_time")
-    inner = (chunked.select(*SERIES, F.lag("open_time").over(in_chunk).alias("prev"),
-                            F.col("open_time").alias("next"))
-             .where(F.col("prev").isNotNull()))
-    edges = chunked.groupBy(*SERIES, "_chunk").agg(F.min("open_time").alias("first"),
-                                                   F.max("open_time").alias("last"))
+    step = required_width(F.col("interval"))
+    k = (keys.select(*BAR_KEY)
+         .withColumns({"_chunk": floor_to("open_time", chunk_ms), "_step": step}))
+    on_grid = F.pmod(F.col("open_time"), F.col("_step")) == 0
+    slot = F.floor((F.col("open_time") - F.col("_chunk")) / F.col("_step")).cast("long")
+    # One partial aggregate per (chunk, 64-slot word); keys off the grid go to word -1.
+    words = (k.withColumn("_slot", F.when(on_grid, slot))
+             .withColumns({"_word": F.coalesce(F.floor(F.col("_slot") / _GRID_WORD_BITS), F.lit(-1)),
+                           "_bit": F.pmod(F.col("_slot"), F.lit(_GRID_WORD_BITS)).cast("int")})
+             .groupBy(*SERIES, "_chunk", "_word")
+             .agg(F.min("open_time").alias("_lo"), F.max("open_time").alias("_hi"),
+                  F.max("_step").alias("_step"),
+                  F.sum(F.when(F.col("_slot").isNull(), 1).otherwise(0)).alias("_off"),
+                  F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits")))
+    profile = words.groupBy(*SERIES, "_chunk").agg(
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.max("_step").alias("_step"),
+        F.sum("_off").cast("long").alias("_off"),
+        F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).cast("long").alias("_grid_keys"))
+    runs = F.floor((F.col("_hi") - F.col("_lo")) / F.col("_step")).cast("long") + 1
+    return profile.withColumn("_complete", (F.col("_off") == 0) & (F.col("_grid_keys") == runs))
+
+
+def hole_pairs(keys: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """Consecutive key pairs more than one step apart: (symbol, interval, prev, next, _step).
+
+    Pairs across chunk edges come from the chunk profile; pairs inside a
+    chunk are looked for only in chunks that are not complete runs.
+    """
+    profile = chunk_profile(keys, chunk_ms)
     by_chunk = Window.partitionBy(*SERIES).orderBy("_chunk")
-    across = (edges.select(*SERIES, F.lag("last").over(by_chunk).alias("prev"), F.col("first").alias("next"))
+    across = (profile.select(*SERIES, F.lag("_hi").over(by_chunk).alias("prev"), F.col("_lo").alias("next"), "_step")
               .where(F.col("prev").isNotNull()))
-    return inner.unionByName(across)
-
+    suspect = profile.where(~F.col("_complete")).select(*SERIES, "_chunk", "_step")
+    suspect_keys = (keys.select(*BAR_KEY).withColumn("_chunk", floor_to("open_time", chunk_ms))
+                    .join(suspect, [*SERIES, "_chunk"]))
+    in_chunk = Window.partitionBy(*SERIES, "_chunk").orderBy("open_time")
+    inner = (suspect_keys.select(*SERIES, F.lag("open_time").over(in_chunk).alias("prev"),
+                                 F.col("open_time").alias("next"), "_step")
+             .where(F.col("prev").isNotNull()))
+    pairs = across.unionByName(inner)
+    return pairs.where(F.col("next") - F.col("prev") > F.col("_step"))
 
-def gaps_from_pairs(pairs: DataFrame) -> DataFrame:
-    """Pairs more than one step apart, as holes with their missing bar count.
 
-    The step is the interval's fixed width; a label without one fails the job.
-    """
-    step = required_width(F.col("interval"))
-    with_step = pairs.withColumn("_step", step)
+def _as_gaps(holes: DataFrame) -> DataFrame:
     gap = F.col("next") - F.col("prev")
-    return (with_step.where(gap > F.col("_step"))
-            .select(*SERIES,
-                    (F.col("prev") + F.col("_step")).alias("gap_start"),
-                    F.col("next").alias("next_open_time"),
-                    (F.floor((gap + F.col("_step") - 1) / F.col("_step")) - 1).cast("long").alias("missing_bars")))
+    return holes.select(
+        *SERIES,
+        (F.col("prev") + F.col("_step")).alias("gap_start"),
+        F.col("next").alias("next_open_time"),
+        (F.floor((gap + F.col("_step") - 1) / F.col("_step")) - 1).cast("long").alias("missing_bars"))
 
 
 def find_gaps(keys: DataFrame) -> DataFrame:
@@ -62,14 +95,24 @@ def find_gaps(keys: DataFrame) -> DataFrame:
 
     ``keys`` may hold repeated keys.
     """
-    return gaps_from_pairs(consecutive_pairs(keys))
+    return _as_gaps(hole_pairs(keys))
 
 
 def coverage(keys: DataFrame) -> DataFrame:
-    """Extent, bar count, number of holes, missing bars and longest hole per series."""
-    extent = keys.groupBy(*SERIES).agg(F.min("open_time").alias("first_open_time"),
-                                       F.max("open_time").alias("last_open_time"),
-                                       F.count(F.lit(1)).alias("bars"))
+    """Extent, bar count, number of holes, missing bars and longest hole per series.
+
+    ``keys`` may hold repeated keys: distinct grid keys come from the chunk
+    bitmaps and only keys off the grid are de-duplicated directly.
+    """
+    profile = chunk_profile(keys)
+    off_grid = (keys.select(*BAR_KEY).withColumn("_step", required_width(F.col("interval")))
+                .where(F.pmod(F.col("open_time"), F.col("_step")) != 0)
+                .groupBy(*SERIES).agg(F.count_distinct("open_time").alias("_off_keys")))
+    extent = (profile.groupBy(*SERIES).agg(F.min("_lo").alias("first_open_time"),
+                                           F.max("_hi").alias("last_open_time"),
+                                           F.sum("_grid_keys").alias("_grid_keys"))
+              .join(off_grid, list(SERIES), "left")
+              .withColumn("bars", (F.col("_grid_keys") + F.coalesce(F.col("_off_keys"), F.lit(0))).cast("long")))
     holes = find_gaps(keys).groupBy(*SERIES).agg(F.count(F.lit(1)).alias("gaps"),
                                                  F.sum("missing_bars").alias("missing_bars"),
                                                  F.max("missing_bars").alias("longest_gap_bars"))
@@ -95,8 +138,8 @@ def first_gap(keys: DataFrame, bounds: DataFrame) -> DataFrame:
               .where(F.col("open_time").between(F.col("lower"), F.col("upper")))
               .select(*BAR_KEY))
     extent = inside.groupBy(*SERIES).agg(F.min("open_time").alias("_first"), F.max("open_time").alias("_last"))
-    holes = (gaps_from_pairs(consecutive_pairs(inside))
-             .groupBy(*SERIES).agg(F.min("gap_start").alias("_hole")))
+    holes = (hole_pairs(inside)
+             .groupBy(*SERIES).agg(F.min(F.col("prev") + F.col("_step")).alias("_hole")))
     joined = bounds.join(extent, list(SERIES), "left").join(holes, list(SERIES), "left")
     gap = (F.when(F.col("_first").isNull(), F.col("lower"))
            .when(F.col("_first") > F.col("lower"), F.col("lower"))

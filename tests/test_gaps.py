@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from barkeep.operators.gaps import consecutive_pairs, find_gaps, first_gap
+from barkeep.operators.gaps import find_gaps, first_gap
 from barkeep.plans import gaps as jobs
 from tests.helpers import assert_same_rows, data_dir, duckdb_result
 
@@ -33,13 +35,41 @@ def test_first_gap_rules(spark, times, lower, upper, expected):
     assert _first(spark, times, lower, upper) == expected
 
 
-def test_pairs_cross_day_chunks(spark):
+def _brute_gaps(times, step=60000):
+    keys = sorted(set(times))
+    return sorted((a + step, b, -(-(b - a) // step) - 1) for a, b in zip(keys, keys[1:]) if b - a > step)
+
+
+def test_gaps_cross_day_chunks(spark):
     day = 86_400_000
     times = [day - 120000, day - 60000, day + 120000, 3 * day]
-    pairs = sorted((r["prev"], r["next"]) for r in consecutive_pairs(_keys(spark, times)).collect())
-    assert pairs == [(day - 120000, day - 60000), (day - 60000, day + 120000), (day + 120000, 3 * day)]
-    gaps = sorted((r["gap_start"], r["missing_bars"]) for r in find_gaps(_keys(spark, times)).collect())
-    assert gaps == [(day, 2), (day + 180000, (3 * day - day - 120000) // 60000 - 1)]
+    got = sorted((r["gap_start"], r["next_open_time"], r["missing_bars"])
+                 for r in find_gaps(_keys(spark, times)).collect())
+    assert got == _brute_gaps(times)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_gaps_match_brute_force_on_dirty_keys(spark, seed):
+    # Made-up keys over three days: complete runs, holes, repeats and off-grid keys.
+    rng = random.Random(seed)
+    times = []
+    for minute in range(3 * 1440):
+        r = rng.random()
+        if r < 0.85:
+            times.append(minute * 60000)
+        if r > 0.97:
+            times.append(minute * 60000)  # a repeated key
+        if 0.5 < r < 0.51:
+            times.append(minute * 60000 + 30000)  # a key off the grid
+    times += list(range(5 * 86_400_000, 5 * 86_400_000 + 600000, 60000))  # a complete run after a long hole
+    got = sorted((r["gap_start"], r["next_open_time"], r["missing_bars"])
+                 for r in find_gaps(_keys(spark, times)).collect())
+    assert got == _brute_gaps(times)
+    lower, upper = 7 * 60000, 5 * 86_400_000 + 300000
+    inside = sorted(t for t in set(times) if lower <= t <= upper)
+    holes = [a + 60000 for a, b in zip(inside, inside[1:]) if b - a > 60000]
+    expected = lower if not inside or inside[0] > lower else (holes[0] if holes else inside[-1] + 60000)
+    assert _first(spark, times, lower, upper) == expected
 
 
 def test_calendar_label_fails_gap_check(spark):
