@@ -112,13 +112,17 @@ def refresh_derived(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebuild_derived_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every derived interval rebuilt from the whole base archive after the landed pages."""
+    """Every derived interval rebuilt from the whole base archive after the landed pages.
+
+    Derived partitions are replaced with the rebuilt bars, not merged with
+    what they held.
+    """
     labels = _labels(spark, tables_dir)
     ws = Workspace.create(spark, "rebuild")
     ws.archive.write_new(read_stored_bars(spark, tables_dir))
     ws.archive.upsert(decoded_bars(read_table(spark, tables_dir, "kline_pages")))
     derived = resample(ws.archive.read_bars(intervals=["1m"]), labels)
-    ws.archive.upsert(derived)
+    ws.archive.replace_partitions(derived)
     return ws.archive.read_bars(intervals=labels)
 
 

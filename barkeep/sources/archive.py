@@ -100,6 +100,11 @@ class BarArchive:
     def read_bars(self, symbols=None, intervals=None, years=None) -> DataFrame:
         return self.read(symbols, intervals, years).select(*BAR_COLUMNS)
 
+    def replace_partitions(self, bars: DataFrame) -> None:
+        """Replace every partition that ``bars`` has rows for with exactly those
+        rows (no merge with what is stored); other partitions stay as they are."""
+        write_sorted(add_year(bars.select(*BAR_COLUMNS)), self.root, mode="overwrite")
+
     def write_new(self, bars: DataFrame) -> None:
         """Create (or replace) the archive from bars; empty input writes nothing."""
         staged = add_year(bars.select(*BAR_COLUMNS))

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from barkeep.functions.parse import lenient_double, strict_long
 from barkeep.operators.versions import replayed_pages, upstream_view
 from barkeep.plans import pages as jobs
 from barkeep.schema import PAGES_SCHEMA
@@ -122,3 +126,29 @@ def test_replayed_pages_compare_exact_text(spark):
 def test_jobs_match_reference_sql(spark, folder, job, sql, key):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duckdb_result(sql, d), key=key)
+
+
+def _py_lenient(text):
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", text):
+        return None
+    return float(text)
+
+
+def _py_strict(text):
+    if text is None or not re.fullmatch(r"-?[0-9]+", text):
+        return None
+    value = int(text)
+    return value if -(2 ** 63) <= value < 2 ** 63 else None
+
+
+def test_field_parsing_matches_a_python_model(spark):
+    rng = random.Random(7)
+    alphabet = "0123456789+-.eE xNa"
+    texts = [None, "", "NaN", "1d", "0.5d", "12.3.4", "n/a", "9223372036854775807", "9223372036854775808",
+             "-9223372036854775808", "1e3", "1.5E-5", "+1", "-0", "007", ".5", "5."]
+    texts += ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 8))) for _ in range(400)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", lenient_double(F.col("t")).alias("d"), strict_long(F.col("t")).alias("n")).collect()
+    for r in rows:
+        assert r["d"] == _py_lenient(r["t"]), r["t"]
+        assert r["n"] == _py_strict(r["t"]), r["t"]
