@@ -34,7 +34,7 @@ def batch_rows_written(base_after: DataFrame, decoded: DataFrame, labels) -> Dat
 
 def merge_series_state(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Series state after folding in the landed batch, written as a new version."""
-    decoded = decoded_bars(read_table(spark, tables_dir, "kline_pages"))
+    decoded = decoded_bars(read_table(spark, tables_dir, "kline_pages")).checkpoint(eager=True)
     after = apply_batch(read_stored_bars(spark, tables_dir), decoded)
     written = batch_rows_written(after, decoded, _labels(spark, tables_dir))
     merged = merge_extents(read_table(spark, tables_dir, "series_state"), batch_extent(decoded), written, as_of_ms)
@@ -100,7 +100,8 @@ def refresh_derived(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     labels = _labels(spark, tables_dir)
     pages = read_table(spark, tables_dir, "kline_pages")
-    decoded = decoded_bars(pages)
+    # Decoded once: the batch feeds the base upsert, the touched buckets and the refresh.
+    decoded = decoded_bars(pages).checkpoint(eager=True)
     ws = Workspace.create(spark, "refresh")
     stored = read_stored_bars(spark, tables_dir)
     ws.archive.write_new(stored.unionByName(resample(stored, labels)))
@@ -142,7 +143,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(~valid, 1).otherwise(0)).cast("long").alias("rejected"),
         F.sum(F.when(valid & (F.size("rows") == 0), 1).otherwise(0)).cast("long").alias("empty"),
         F.sum(F.when(valid, F.size("rows")).otherwise(0)).cast("long").alias("rows_received"))
-    decoded = decoded_bars(read_table(spark, tables_dir, "kline_pages"))
+    decoded = decoded_bars(read_table(spark, tables_dir, "kline_pages")).checkpoint(eager=True)
     stored = read_stored_bars(spark, tables_dir)
     runs = [r["batch_seq"] for r in per_run.select("batch_seq").orderBy("batch_seq").collect()]
     parts = None

@@ -44,6 +44,10 @@ def build_session(master: str | None = None, app_name: str = "barkeep",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_settings(spark)
+    if spark.sparkContext.master.startswith("local"):
+        # With no remote executors, listing partition folders from the driver
+        # is faster than a distributed listing job.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
     return spark
 
 

@@ -37,15 +37,21 @@ def _partition_filter(df: DataFrame, symbols=None, intervals=None, years=None) -
     return df
 
 
-def write_sorted(bars: DataFrame, root: str, mode: str = "overwrite") -> None:
+def write_sorted(bars: DataFrame, root: str, mode: str = "overwrite", partitions: int | None = None) -> None:
     """Write bars (with ``year``) one file per partition, sorted by time.
 
     The shuffle on the partition columns gives one writer per
     (symbol, interval, year); a partition holds at most a year of one series,
-    so its size is bounded by the calendar whatever the market's share.
+    so its size is bounded by the calendar whatever the market's share. The
+    number of write tasks is given explicitly (the partitions touched, up to
+    the session's shuffle partitions): left to AQE, a small write would be
+    coalesced into one task that creates every file in turn.
     """
+    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is not None:
+        tasks = max(1, min(tasks, partitions))
     (bars.select(*BAR_COLUMNS, "year")
-     .repartition(*ARCHIVE_PARTITIONS)
+     .repartition(tasks, *ARCHIVE_PARTITIONS)
      .sortWithinPartitions(*ARCHIVE_PARTITIONS, "open_time")
      .write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
@@ -166,7 +172,7 @@ class BarArchive:
         })
         kept = winners(versions).where(~F.col("_removed"))
         stats = _stats(kept).checkpoint(eager=True) if with_stats else None
-        write_sorted(kept, self.root, mode="overwrite")
+        write_sorted(kept, self.root, mode="overwrite", partitions=len(touched))
         return stats
 
     def _create_from(self, batch: DataFrame, with_stats: bool) -> DataFrame | None:
