@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.operators.batches import affected_base_rows, touched_buckets
@@ -38,3 +38,39 @@ def refresh_buckets(base_after: DataFrame, decoded: DataFrame, labels,
 def derived_counts(derived: DataFrame) -> DataFrame:
     """Derived bars per symbol."""
     return derived.groupBy("symbol").agg(F.count(F.lit(1)).alias("derived_bars"))
+
+
+def derived_bars_per_run(stored: DataFrame, decoded: DataFrame, labels,
+                         base_interval: str = BASE_INTERVAL) -> DataFrame:
+    """Per run (batch_seq): derived bars in the buckets the run touches,
+    counted on the bars after every run up to and including it is applied.
+
+    One distributed plan for all runs: every version of a base bar (stored
+    rows, then landed rows with their run) is bucketed per target and joined
+    to the buckets each run touches, keeping versions of that run or earlier;
+    the winner per (run, key) decides the bucket's prices, and a bucket counts
+    when its open, high, low and close all have a value.
+    """
+    labels = check_targets(labels)
+    touched = (with_buckets(decoded.select("batch_seq", "symbol", "interval", "open_time"), labels)
+               .select(F.col("batch_seq").alias("run"), "symbol", "target", "bucket").distinct())
+    stored_v = base_only(stored, base_interval).select(
+        "symbol", "open_time", "open", "high", "low", "close",
+        F.lit(0).alias("source_rank"), F.lit(None).cast("long").alias("batch_seq"),
+        F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("long").alias("page_id"),
+        F.lit(None).cast("int").alias("position"))
+    landed_v = base_only(decoded, base_interval).select(
+        "symbol", "open_time", "open", "high", "low", "close", F.lit(1).alias("source_rank"),
+        "batch_seq", "landed_at", "page_id", "position")
+    versions = with_buckets(stored_v.unionByName(landed_v), labels)
+    joined = versions.join(touched, ["symbol", "target", "bucket"]).where(
+        F.col("batch_seq").isNull() | (F.col("batch_seq") <= F.col("run")))
+    order = [F.col(c).desc_nulls_last() for c in ("source_rank", "batch_seq", "landed_at", "page_id", "position")]
+    w = Window.partitionBy("run", "symbol", "target", "open_time").orderBy(*order)
+    winners = joined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    complete = F.lit(True)
+    for c in ("open", "high", "low", "close"):
+        complete = complete & (F.max(F.col(c).isNotNull().cast("int")) == 1)
+    buckets = winners.groupBy("run", "symbol", "target", "bucket").agg(complete.alias("_complete"))
+    return (buckets.where(F.col("_complete")).groupBy("run").agg(F.count(F.lit(1)).alias("derived"))
+            .withColumnRenamed("run", "batch_seq"))

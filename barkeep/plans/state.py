@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barkeep.operators.batches import batch_extent, touched_buckets
 from barkeep.operators.ranges import slice_ranges
-from barkeep.operators.refresh import derived_counts, refresh_buckets
+from barkeep.operators.refresh import derived_bars_per_run, derived_counts, refresh_buckets
 from barkeep.operators.resample import check_targets, resample
 from barkeep.operators.state import drift, fresh_state, merge_extents, reconcile, repair_ranges
 from barkeep.operators.versions import apply_batch, upstream_view
@@ -132,8 +132,8 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows written are the rows received plus the derived bars of enabled
     targets in the buckets the run's rows touch, counted on the archive
-    after every run up to and including it was applied. Runs are applied in
-    batch_seq order, one lazy branch per run.
+    after every run up to and including it was applied; all runs are worked
+    out in one plan.
     """
     labels = _labels(spark, tables_dir)
     classified = classify_pages(read_table(spark, tables_dir, "kline_pages"))
@@ -143,23 +143,12 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(~valid, 1).otherwise(0)).cast("long").alias("rejected"),
         F.sum(F.when(valid & (F.size("rows") == 0), 1).otherwise(0)).cast("long").alias("empty"),
         F.sum(F.when(valid, F.size("rows")).otherwise(0)).cast("long").alias("rows_received"))
-    decoded = decoded_bars(read_table(spark, tables_dir, "kline_pages")).checkpoint(eager=True)
-    stored = read_stored_bars(spark, tables_dir)
-    runs = [r["batch_seq"] for r in per_run.select("batch_seq").orderBy("batch_seq").collect()]
-    parts = None
-    for run in runs:
-        after = apply_batch(stored, decoded.where(F.col("batch_seq") <= run))
-        n = (refresh_buckets(after, decoded.where(F.col("batch_seq") == run), labels)
-             .agg(F.count(F.lit(1)).alias("derived")).withColumn("batch_seq", F.lit(run).cast("long")))
-        parts = n if parts is None else parts.unionByName(n)
-    out = per_run
-    if parts is not None:
-        out = per_run.join(parts, "batch_seq", "left")
-    else:
-        out = per_run.withColumn("derived", F.lit(0))
-    return out.select("batch_seq", "requests", "rejected", "empty", "rows_received",
-                      (F.col("rows_received") + F.coalesce(F.col("derived"), F.lit(0))).cast("long")
-                      .alias("rows_written"))
+    decoded = decoded_bars(read_table(spark, tables_dir, "kline_pages"))
+    derived = derived_bars_per_run(read_stored_bars(spark, tables_dir), decoded, labels)
+    return (per_run.join(derived, "batch_seq", "left")
+            .select("batch_seq", "requests", "rejected", "empty", "rows_received",
+                    (F.col("rows_received") + F.coalesce(F.col("derived"), F.lit(0))).cast("long")
+                    .alias("rows_written")))
 
 
 # Reference SQL (DuckDB) for each job's result, used by the tests.

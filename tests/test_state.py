@@ -33,3 +33,57 @@ def test_jobs_match_reference_sql(spark, folder, job, sql, key):
     d = data_dir(folder)
     df = job(spark, d)
     assert_same_rows(df, duckdb_result(sql, d), key=key, columns=df.columns)
+
+
+def _write_tables(folder, candles, pages, targets):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from barkeep.schema import BAR_COLUMNS
+    types = {"symbol": pa.string(), "interval": pa.string(), "open_time": pa.int64(), "close_time": pa.int64(),
+             "number_of_trades": pa.int64()}
+    bar_schema = pa.schema([(c, types.get(c, pa.float64())) for c in BAR_COLUMNS])
+    pq.write_table(pa.Table.from_pylist(candles, schema=bar_schema), f"{folder}/candles.parquet")
+    page_schema = pa.schema([("page_id", pa.int64()), ("symbol", pa.string()), ("interval", pa.string()),
+                             ("batch_seq", pa.int64()), ("landed_at", pa.timestamp("us", tz="UTC")),
+                             ("payload", pa.string())])
+    pq.write_table(pa.Table.from_pylist(pages, schema=page_schema), f"{folder}/kline_pages.parquet")
+    pq.write_table(pa.Table.from_pylist(targets, schema=pa.schema([("label", pa.string()), ("enabled", pa.bool_())])),
+                   f"{folder}/target_intervals.parquet")
+
+
+def test_run_summary_over_several_runs(spark, tmp_path):
+    import datetime as dt
+    t0 = dt.datetime(2026, 5, 20, tzinfo=dt.timezone.utc)
+
+    def row(t, close):
+        c = "null" if close is None else f'"{close}"'
+        return f'[{t}, "1", "2", "0.5", {c}, "1", {t + 59999}, "1", 3, "1", "1"]'
+
+    def bar(t):
+        return {"symbol": "A", "interval": "1m", "open_time": t, "open": 1.0, "high": 2.0, "low": 0.5,
+                "close": 1.5, "volume": 1.0, "close_time": t + 59999, "quote_asset_volume": 1.0,
+                "number_of_trades": 1, "taker_buy_base_asset_volume": 1.0, "taker_buy_quote_asset_volume": 1.0}
+
+    # Made-up runs: run 1 fills two five-minute buckets, run 2 blanks every close
+    # of the first bucket, and a late page of run 1 lands after run 2.
+    pages = [
+        {"page_id": 1, "symbol": "A", "interval": "1m", "batch_seq": 1, "landed_at": t0,
+         "payload": "[" + ", ".join(row(60000 * i, 2.0) for i in range(10)) + "]"},
+        {"page_id": 2, "symbol": "A", "interval": "1m", "batch_seq": 2, "landed_at": t0 + dt.timedelta(hours=1),
+         "payload": "[" + ", ".join(row(60000 * i, None) for i in range(5)) + "]"},
+        {"page_id": 3, "symbol": "A", "interval": "1m", "batch_seq": 1, "landed_at": t0 + dt.timedelta(hours=2),
+         "payload": "[" + row(0, 7.0) + "]"},
+        {"page_id": 4, "symbol": "A", "interval": "1m", "batch_seq": 3, "landed_at": t0, "payload": "[]"},
+        {"page_id": 5, "symbol": "A", "interval": "1m", "batch_seq": 3, "landed_at": t0, "payload": None},
+    ]
+    _write_tables(str(tmp_path), [bar(600000), bar(660000)], pages,
+                  [{"label": "5m", "enabled": True}, {"label": "1h", "enabled": True}])
+    got = {r["batch_seq"]: r for r in jobs.run_summary(spark, str(tmp_path)).collect()}
+    expected = {r["batch_seq"]: r for r in duckdb_result(jobs.RUN_SUMMARY_SQL, str(tmp_path))}
+    assert set(got) == set(expected) == {1, 2, 3}
+    for b in got:
+        for c in ("requests", "rejected", "empty", "rows_received", "rows_written"):
+            assert got[b][c] == expected[b][c], (b, c)
+    # run 2 leaves the first five-minute bucket without a close: 5 rows + 1 hour bar
+    assert got[2]["rows_written"] == 5 + 1
+    assert (got[3]["requests"], got[3]["rejected"], got[3]["empty"]) == (2, 1, 1)
