@@ -54,6 +54,10 @@ def derived_bars_per_run(stored: DataFrame, decoded: DataFrame, labels,
     labels = check_targets(labels)
     touched = (with_buckets(decoded.select("batch_seq", "symbol", "interval", "open_time"), labels)
                .select(F.col("batch_seq").alias("run"), "symbol", "target", "bucket").distinct())
+    # Stored bars outside the touched series' years (and one either side) can
+    # not fall in a touched bucket; dropping them first keeps the per-target
+    # explode and the join to the batch's neighbourhood.
+    stored = affected_base_rows(base_only(stored, base_interval), decoded)
     stored_v = base_only(stored, base_interval).select(
         "symbol", "open_time", "open", "high", "low", "close",
         F.lit(0).alias("source_rank"), F.lit(None).cast("long").alias("batch_seq"),

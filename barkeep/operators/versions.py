@@ -48,8 +48,12 @@ def corrections(stored: DataFrame, upstream: DataFrame) -> DataFrame:
     Doubles compare exactly and NULL equals NULL. ``changed_columns`` lists
     the differing value columns in stored order (empty for new keys).
     """
-    s = stored.select(*BAR_KEY, *[F.col(c).alias(f"s_{c}") for c in VALUE_COLUMNS],
-                      F.lit(True).alias("_stored"))
+    # Only stored rows with a landed version matter: a left-semi join on the
+    # key, which Spark can run by broadcasting the landed keys when they are
+    # small, keeps the comparison from shuffling the whole store.
+    candidates = stored.join(upstream.select(*BAR_KEY), list(BAR_KEY), "left_semi")
+    s = candidates.select(*BAR_KEY, *[F.col(c).alias(f"s_{c}") for c in VALUE_COLUMNS],
+                          F.lit(True).alias("_stored"))
     joined = upstream.select(*BAR_COLUMNS).join(s, list(BAR_KEY), "left")
     diffs = F.filter(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"s_{c}")), F.lit(c)) for c in VALUE_COLUMNS]),

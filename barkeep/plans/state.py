@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.operators.batches import batch_extent, touched_buckets
+from barkeep.operators.batches import affected_base_rows, batch_extent, touched_buckets
 from barkeep.operators.ranges import slice_ranges
 from barkeep.operators.refresh import derived_bars_per_run, derived_counts, refresh_buckets
 from barkeep.operators.resample import check_targets, resample
@@ -35,7 +35,9 @@ def batch_rows_written(base_after: DataFrame, decoded: DataFrame, labels) -> Dat
 def merge_series_state(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Series state after folding in the landed batch, written as a new version."""
     decoded = decoded_bars(read_table(spark, tables_dir, "kline_pages")).checkpoint(eager=True)
-    after = apply_batch(read_stored_bars(spark, tables_dir), decoded)
+    # Only stored bars near the batch can share a bucket with it.
+    nearby = affected_base_rows(read_stored_bars(spark, tables_dir), decoded)
+    after = apply_batch(nearby, decoded)
     written = batch_rows_written(after, decoded, _labels(spark, tables_dir))
     merged = merge_extents(read_table(spark, tables_dir, "series_state"), batch_extent(decoded), written, as_of_ms)
     return write_table(merged, Workspace.create(spark, "state").path("series_state"))
