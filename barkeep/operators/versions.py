@@ -68,25 +68,38 @@ def corrections(stored: DataFrame, upstream: DataFrame) -> DataFrame:
 def replayed_pages(pages: DataFrame) -> DataFrame:
     """Sets of pages whose payload text is byte-for-byte equal (replayed fetches).
 
-    Payloads are long, so pages are first grouped by a SHA-256 digest and the
-    length; only the pages in a candidate group of two or more are compared
-    on their full text. NULL payloads are never copies.
+    Pages are grouped by (symbol, interval, SHA-256 digest, length) with
+    partial aggregates, so no payload moves for the grouping. Each page of a
+    group of two or more is then compared exactly with the group's first page:
+    payloads travel only in joins on the unique page_id and in one join of
+    members to their group's representative, where AQE splits a group that
+    holds a large share of all pages. Pages that differ from the
+    representative despite an equal digest form their own sets by text.
+    NULL payloads are never copies.
     """
+    group = ["symbol", "interval", "_digest", "_n_chars"]
     digested = (pages.where(F.col("payload").isNotNull())
                 .select("page_id", "symbol", "interval",
-                        F.sha2(F.col("payload"), 256).alias("digest"),
-                        F.length("payload").alias("n_chars")))
-    group = ["symbol", "interval", "digest", "n_chars"]
-    candidates = (digested.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-                  .where(F.col("n") > 1).drop("n"))
-    members = digested.join(candidates, group, "left_semi").select("page_id", "digest")
-    texts = pages.join(members, "page_id", "inner").select("page_id", "symbol", "interval", "digest", "payload")
-    sets = (texts.groupBy("symbol", "interval", "digest", "payload")
-            .agg(F.min("page_id").alias("first_page_id"),
-                 F.count(F.lit(1)).alias("copies"),
-                 F.array_sort(F.collect_list("page_id")).alias("page_ids")))
-    return sets.where(F.col("copies") > 1).select(
-        "symbol", "interval", "first_page_id", "copies", "page_ids")
+                        F.sha2(F.col("payload"), 256).alias("_digest"),
+                        F.length("payload").alias("_n_chars")))
+    reps = (digested.groupBy(*group).agg(F.min("page_id").alias("_rep"), F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).drop("_n"))
+    members = digested.join(reps, group)
+    texts = pages.select("page_id", "payload")
+    rep_texts = texts.select(F.col("page_id").alias("_rep"), F.col("payload").alias("_rep_payload"))
+    compared = (members.join(texts, "page_id")
+                .join(reps.join(rep_texts, "_rep").select(*group, "_rep_payload"), group)
+                .withColumn("_same", F.col("payload") == F.col("_rep_payload")))
+    agreeing = (compared.where(F.col("_same"))
+                .groupBy("symbol", "interval", "_rep")
+                .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("page_id")).alias("page_ids"))
+                .select("symbol", "interval", F.col("_rep").alias("first_page_id"), "copies", "page_ids"))
+    colliding = (compared.where(~F.col("_same"))
+                 .groupBy("symbol", "interval", "payload")
+                 .agg(F.min("page_id").alias("first_page_id"), F.count(F.lit(1)).alias("copies"),
+                      F.array_sort(F.collect_list("page_id")).alias("page_ids"))
+                 .drop("payload"))
+    return agreeing.unionByName(colliding).where(F.col("copies") > 1)
 
 
 def apply_batch(stored: DataFrame, decoded: DataFrame) -> DataFrame:
