@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.operators.batches import affected_base_rows, touched_buckets
@@ -69,9 +69,11 @@ def derived_bars_per_run(stored: DataFrame, decoded: DataFrame, labels,
     versions = with_buckets(stored_v.unionByName(landed_v), labels)
     joined = versions.join(touched, ["symbol", "target", "bucket"]).where(
         F.col("batch_seq").isNull() | (F.col("batch_seq") <= F.col("run")))
-    order = [F.col(c).desc_nulls_last() for c in ("source_rank", "batch_seq", "landed_at", "page_id", "position")]
-    w = Window.partitionBy("run", "symbol", "target", "open_time").orderBy(*order)
-    winners = joined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    # The winning version per (run, key), as an aggregate with a map-side step.
+    order = F.struct(*[F.col(c) for c in ("source_rank", "batch_seq", "landed_at", "page_id", "position")])
+    winners = (joined.groupBy("run", "symbol", "target", "bucket", "open_time")
+               .agg(F.max_by(F.struct("open", "high", "low", "close"), order).alias("_w"))
+               .select("run", "symbol", "target", "bucket", "_w.*"))
     complete = F.lit(True)
     for c in ("open", "high", "low", "close"):
         complete = complete & (F.max(F.col(c).isNotNull().cast("int")) == 1)

@@ -10,7 +10,7 @@ every other partition stays byte for byte as it was. Files are sorted by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.functions.time import utc_year
@@ -59,10 +59,21 @@ def write_sorted(bars: DataFrame, root: str, mode: str = "overwrite", partitions
      .parquet(root))
 
 
-def winners(versions: DataFrame, key=BAR_KEY, order=PRECEDENCE) -> DataFrame:
-    """The highest-precedence version of each key (ties are exact copies)."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    return versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def winners(versions: DataFrame, key=BAR_KEY, order=PRECEDENCE, extra_aggs=()) -> DataFrame:
+    """The highest-precedence version of each key (ties are exact copies).
+
+    An aggregate, not a window: ``max_by`` over the precedence struct has a
+    map-side partial step, so a key with a huge number of replayed versions
+    is reduced before the shuffle instead of being sorted in one task. NULL
+    precedence fields rank lowest. ``extra_aggs`` are computed over all
+    versions of the key alongside.
+    """
+    key = list(key)
+    others = [c for c in versions.columns if c not in key]
+    best = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order])).alias("_w")
+    out = versions.groupBy(*key).agg(best, *extra_aggs)
+    extra = [c for c in out.columns if c not in key and c != "_w"]
+    return out.select(*key, *[F.col(f"_w.{c}").alias(c) for c in others], *extra)
 
 
 class BarArchive:
@@ -164,13 +175,7 @@ class BarArchive:
             return self.spark.createDataFrame([], _STATS_SCHEMA) if with_stats else None
         stored = add_year(_with_precedence(self.read_partitions(touched).select(*BAR_COLUMNS)))
         stored = stored.withColumns({"source_rank": F.lit(0), "_removed": F.lit(False)})
-        versions = batch.unionByName(stored)
-        per_key = Window.partitionBy(*BAR_KEY)
-        versions = versions.withColumns({
-            "_submitted": F.sum(F.when(F.col("source_rank") == 2, 1).otherwise(0)).over(per_key),
-            "_had_stored": F.min(F.col("source_rank")).over(per_key) == 0,
-        })
-        kept = winners(versions).where(~F.col("_removed"))
+        kept = _merged(batch.unionByName(stored))
         stats = _stats(kept).checkpoint(eager=True) if with_stats else None
         write_sorted(kept, self.root, mode="overwrite", partitions=len(touched))
         return stats
@@ -178,14 +183,19 @@ class BarArchive:
     def _create_from(self, batch: DataFrame, with_stats: bool) -> DataFrame | None:
         """Upsert into a missing archive: nothing is stored, so the winners of
         the batch are written directly and nothing is replaced."""
-        per_key = Window.partitionBy(*BAR_KEY)
-        kept = winners(batch.withColumns({
-            "_submitted": F.sum(F.when(F.col("source_rank") == 2, 1).otherwise(0)).over(per_key),
-            "_had_stored": F.lit(False)})).where(~F.col("_removed"))
+        kept = _merged(batch)
         write_sorted(kept, self.root, mode="overwrite")
         return _stats(kept) if with_stats else None
 
 
+def _merged(versions: DataFrame) -> DataFrame:
+    """Winning version per key with the key's incoming row count and whether
+    it was stored before; removed keys are dropped."""
+    per_key = [F.sum(F.when(F.col("source_rank") == 2, 1).otherwise(0)).alias("_submitted"),
+               (F.min("source_rank") == 0).alias("_had_stored")]
+    return winners(versions.drop("_submitted", "_had_stored"), extra_aggs=per_key).where(~F.col("_removed"))
+
+
 _STATS_SCHEMA = ("symbol string, interval string, year int, rows_submitted long, rows_replaced long, "
                  "rows_after long, rows_new long")
 
