@@ -71,7 +71,11 @@ def hole_pairs(keys: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
     across = (profile.select(*SERIES, F.lag("_hi").over(by_chunk).alias("prev"), F.col("_lo").alias("next"), "_step")
               .where(F.col("prev").isNotNull()))
     suspect = profile.where(~F.col("_complete")).select(*SERIES, "_chunk", "_step")
+    # Copies are collapsed (map-side) before the window, so a day holding many
+    # copies of its bars still reaches the window as at most one row per key.
     suspect_keys = (keys.select(*BAR_KEY).withColumn("_chunk", floor_to("open_time", chunk_ms))
+                    .join(suspect.select(*SERIES, "_chunk"), [*SERIES, "_chunk"], "left_semi")
+                    .distinct()
                     .join(suspect, [*SERIES, "_chunk"]))
     in_chunk = Window.partitionBy(*SERIES, "_chunk").orderBy("open_time")
     inner = (suspect_keys.select(*SERIES, F.lag("open_time").over(in_chunk).alias("prev"),
