@@ -87,3 +87,37 @@ def test_run_summary_over_several_runs(spark, tmp_path):
     # run 2 leaves the first five-minute bucket without a close: 5 rows + 1 hour bar
     assert got[2]["rows_written"] == 5 + 1
     assert (got[3]["requests"], got[3]["rejected"], got[3]["empty"]) == (2, 1, 1)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_refresh_over_full_rollup_equals_rebuild(spark, folder):
+    from barkeep.operators.batches import touched_buckets
+    from barkeep.operators.refresh import refresh_buckets
+    from barkeep.operators.resample import resample
+    from barkeep.plans.workspace import Workspace
+    from barkeep.sources.pages import decoded_bars
+    from barkeep.sources.tables import read_stored_bars, read_table
+
+    d = data_dir(folder)
+    labels = ["5m", "10m", "30m", "1h", "1d", "1w", "1mo", "1yr"]
+    stored = read_stored_bars(spark, d)
+    decoded = decoded_bars(read_table(spark, d, "kline_pages")).checkpoint(eager=True)
+    ws = Workspace.create(spark, "test-refresh-law")
+    ws.archive.write_new(stored.unionByName(resample(stored, labels)))
+    ws.archive.upsert(decoded)
+    fresh = refresh_buckets(ws.archive.read_bars(intervals=["1m"]), decoded, labels).checkpoint(eager=True)
+    ws.archive.upsert(fresh, removals=touched_buckets(decoded, labels))
+    rebuilt = resample(ws.archive.read_bars(intervals=["1m"]), labels)
+    assert_same_rows(ws.archive.read_bars(intervals=labels), [r.asDict() for r in rebuilt.collect()], key=KEY)
+
+
+def test_daily_bars_do_not_depend_on_the_session_zone(spark):
+    from barkeep.plans import bars
+    d = data_dir("odd")
+    utc = sorted(bars.resample_daily(spark, d).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = sorted(bars.resample_daily(spark, d).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == shifted
