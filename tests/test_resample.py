@@ -1,4 +1,4 @@
-"""Derived bars: fixture cases, bucket edges and the reference SQL."""
+"""Derived bars: worked examples, bucket edges and the reference SQL."""
 
 from __future__ import annotations
 
