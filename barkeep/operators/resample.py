@@ -41,6 +41,9 @@ def check_targets(labels: Iterable[str]) -> list[str]:
 
 def with_buckets(base: DataFrame, labels: list[str]) -> DataFrame:
     """Attach ``target`` and ``bucket`` columns, one row per base bar and label."""
+    if not labels:
+        return base.withColumns({"target": F.lit(None).cast("string"),
+                                 "bucket": F.lit(None).cast("long")}).where(F.lit(False))
     if len(labels) == 1:
         return base.withColumns({"target": F.lit(labels[0]), "bucket": bucket_start(labels[0])})
     pairs = F.array(*[F.struct(F.lit(lab).alias("target"), bucket_start(lab).alias("bucket"))

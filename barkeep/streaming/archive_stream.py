@@ -116,11 +116,19 @@ class ArchiveStream:
         decoded.unpersist()
         pages.unpersist()
 
-    def run(self, stream: DataFrame, checkpoint: str | None = None) -> None:
-        """Process everything available now, then stop; resumable from ``checkpoint``."""
-        query = (stream.writeStream
-                 .foreachBatch(lambda df, epoch: self.apply(df, epoch))
-                 .option("checkpointLocation", checkpoint or f"{self.root}/_checkpoint")
-                 .trigger(availableNow=True)
-                 .start())
+    def run(self, stream: DataFrame, checkpoint: str | None = None, processing_time: str | None = None):
+        """Apply the page stream; resumable from ``checkpoint``.
+
+        By default everything available now is processed and the call
+        returns when it is done. With ``processing_time`` (such as
+        "1 minute") the query keeps running, one micro-batch per interval,
+        and its handle is returned for the caller to stop.
+        """
+        writer = (stream.writeStream
+                  .foreachBatch(lambda df, epoch: self.apply(df, epoch))
+                  .option("checkpointLocation", checkpoint or f"{self.root}/_checkpoint"))
+        if processing_time:
+            return writer.trigger(processingTime=processing_time).start()
+        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
+        return None

@@ -113,3 +113,8 @@ def test_bucket_counts_of_a_dense_minute_grid(spark, first_key, minutes, counts)
     # volume is conserved when every bar is complete
     total = resample(grid, ["1w"]).agg(F.sum("volume")).first()[0]
     assert total == minutes
+
+
+def test_no_targets_gives_no_bars(spark):
+    rows = [_bar("A", 0, 1.0, 2.0, 0.5, 1.5)]
+    assert resample(spark.createDataFrame(rows, BAR_SCHEMA), []).count() == 0

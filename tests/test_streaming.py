@@ -86,3 +86,22 @@ def test_stream_equals_batch_ingest_on_tables(spark):
     got = jobs.stream_update(spark, d)
     assert_same_rows(got, [r.asDict() for r in expected.collect()], key=KEY)
     assert got.where(F.col("interval") != "1m").count() == 0
+
+
+def test_continuous_trigger_applies_new_files(spark):
+    landing = new_work_dir(spark, "test-landing-continuous")
+    root = new_work_dir(spark, "test-stream-continuous")
+    archive = BarArchive(spark, f"{root}/archive")
+    job = ArchiveStream(spark, root, archive, labels=["1h"])
+    spark.createDataFrame([_page(1, 1, 0, [0, 60000], 10.0)], PAGES_SCHEMA).coalesce(1).write.parquet(f"{landing}/f0")
+    query = job.run(page_stream(spark, f"{landing}/*"), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([_page(2, 2, 5, [60000, 120000], 20.0)], PAGES_SCHEMA).coalesce(1).write.parquet(
+            f"{landing}/f1")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    closes = {r["open_time"]: r["close"] for r in archive.read_bars(intervals=["1m"]).collect()}
+    assert closes == {0: 10.0, 60000: 20.0, 120000: 20.0}
+    assert archive.read_bars(intervals=["1h"]).first()["close"] == 20.0
