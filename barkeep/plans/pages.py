@@ -185,3 +185,9 @@ SELECT symbol, "interval", open_time,
 FROM candles
 UNION ALL
 SELECT {BAR_SELECT}, 'incoming', page_id, position, batch_seq, landed_at FROM decoded"""
+
+SCAN_PAYLOADS_SQL = f"""WITH {PAGES_CTE}
+SELECT s.page_id, s.symbol, s."interval", s.batch_seq, s.landed_at, pr.position,
+  list_transform(range(json_array_length(pr.r)::BIGINT), lambda i: pr.r->>(i::INTEGER)) AS fields
+FROM page_status s JOIN payload_rows pr USING (page_id)
+WHERE s.reason IS NULL OR s.reason = 'bad_integer'"""

@@ -111,6 +111,7 @@ def test_replayed_pages_compare_exact_text(spark):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,key", [
     (jobs.decode_klines, jobs.DECODE_KLINES_SQL, ["page_id", "position"]),
+    (jobs.scan_payloads, jobs.SCAN_PAYLOADS_SQL, ["page_id", "position"]),
     (jobs.quarantine_bad_pages, jobs.QUARANTINE_SQL, ["page_id"]),
     (jobs.coerce_measures, jobs.COERCE_MEASURES_SQL, ["page_id", "position"]),
     (jobs.strict_integers, jobs.STRICT_INTEGERS_SQL, ["page_id", "position"]),
