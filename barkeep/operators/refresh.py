@@ -11,11 +11,6 @@ from barkeep.operators.resample import (base_only, bucket_aggregates, canonical_
 from barkeep.settings import BASE_INTERVAL
 
 
-def touched_bucket_keys(decoded: DataFrame, labels) -> DataFrame:
-    """Touched buckets as derived-bar keys (symbol, interval = label, open_time = start)."""
-    return touched_buckets(decoded, labels)
-
-
 def refresh_buckets(base_after: DataFrame, decoded: DataFrame, labels,
                     base_interval: str = BASE_INTERVAL) -> DataFrame:
     """Derived bars of every bucket the batch touches, from all base bars of the bucket.

@@ -21,10 +21,6 @@ PAGE_COLUMNS = ("page_id", "symbol", "interval", "batch_seq", "landed_at")
 _FIELD_INDEX = {name: i for i, name in enumerate(PAYLOAD_FIELDS)}
 _INTEGER_INDEXES = (0, 6, 8)
 
-# Reasons a page is rejected, in the order they are tested.
-REJECT_REASONS = ("null_payload", "not_json", "error_object", "not_rows", "bad_integer")
-
-
 def _row_is_bad(row: Column) -> Column:
     ok = F.lit(True)
     for i in _INTEGER_INDEXES:

@@ -54,7 +54,3 @@ def enabled_targets(targets: DataFrame) -> DataFrame:
 def collect_enabled_targets(targets: DataFrame) -> list[str]:
     """Enabled labels as a small sorted list (the settings table does not grow)."""
     return sorted(r["label"] for r in enabled_targets(targets).collect())
-
-
-def tracked_markets(markets: DataFrame) -> DataFrame:
-    return markets.where(F.col("tracked")).select("symbol").distinct()

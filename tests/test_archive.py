@@ -107,3 +107,19 @@ def test_order_bars_seq_spans_day_chunks(spark):
 def test_jobs_match_reference_sql(spark, folder, job, sql, key):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duckdb_result(sql, d), key=key)
+
+
+def test_time_columns_round_trip_in_any_session_zone(spark):
+    from barkeep.functions.time import ts_to_epoch_ms
+    from barkeep.operators.series import time_columns
+    rows = [_bar("A", "1m", t, 1.0) for t in (-60000, 0, 1704067140000, 1709251140000)]
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        out = time_columns(spark.createDataFrame(rows, BAR_SCHEMA)).select(
+            "open_time", ts_to_epoch_ms("open_ts").alias("back"), F.col("day").cast("string").alias("day"),
+            "year").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert all(r["back"] == r["open_time"] for r in out)
+    days = {r["open_time"]: (r["day"], r["year"]) for r in out}
+    assert days[-60000] == ("1969-12-31", 1969) and days[1704067140000] == ("2023-12-31", 2023)
