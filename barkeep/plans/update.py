@@ -22,7 +22,8 @@ from barkeep.operators.series import tracked_only
 from barkeep.operators.state import backfill_starts, merge_extents, series_key, state_layout
 from barkeep.operators.versions import upstream_view
 from barkeep.plans.sqlparts import BAR_SELECT, PAGES_CTE
-from barkeep.plans.workspace import Workspace, archive_from_candles
+from barkeep.plans.workspace import archive_from_candles
+from barkeep.sources.archive import BarArchive
 from barkeep.schema import BAR_COLUMNS, SERIES
 from barkeep.settings import (BACKFILL_STEPS, BASE_INTERVAL, DEFAULT_AS_OF_MS, PAGE_ROWS,
                               REPAIR_LOOKBACK_MS)
@@ -33,10 +34,12 @@ from barkeep.sources.tables import collect_enabled_targets, read_table
 class ArchiveUpdate:
     """One update run over a workspace archive, state table and landed upstream bars."""
 
-    def __init__(self, spark: SparkSession, ws: Workspace, upstream: DataFrame, state: DataFrame,
-                 markets: DataFrame, labels, as_of_ms: int, base_interval: str = BASE_INTERVAL):
+    def __init__(self, spark: SparkSession, archive: BarArchive, work_root: str, upstream: DataFrame,
+                 state: DataFrame, markets: DataFrame, labels, as_of_ms: int,
+                 base_interval: str = BASE_INTERVAL):
         self.spark = spark
-        self.ws = ws
+        self.archive = archive
+        self.work_root = work_root.rstrip("/")
         self.upstream = upstream
         self.markets = markets
         self.labels = check_targets(labels)
@@ -47,22 +50,22 @@ class ArchiveUpdate:
         self.summaries: list[DataFrame] = []
 
     def _save_state(self, state: DataFrame) -> DataFrame:
-        path = self.ws.path(f"series_state/v{self.version:05d}")
+        path = f"{self.work_root}/series_state/v{self.version:05d}"
         self.version += 1
         state.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(state.schema).parquet(path)
 
     def base_bars(self) -> DataFrame:
-        return self.ws.archive.read_bars(intervals=[self.base_interval])
+        return self.archive.read_bars(intervals=[self.base_interval])
 
     def load(self, bars: DataFrame, reason: str, count_new: bool = False) -> DataFrame:
         """Apply one load of base bars; returns per-series rows and newest key,
         and with ``count_new`` the number of keys the archive did not hold."""
         bars = bars.select(*BAR_COLUMNS).checkpoint(eager=True)
-        stats = self.ws.archive.upsert(bars, with_stats=count_new)
+        stats = self.archive.upsert(bars, with_stats=count_new)
         touched = touched_buckets(bars, self.labels)
         fresh = refresh_buckets(self.base_bars(), bars, self.labels).checkpoint(eager=True)
-        self.ws.archive.upsert(fresh, removals=touched)
+        self.archive.upsert(fresh, removals=touched)
         extent = batch_extent(bars)
         written = (extent.join(derived_counts(fresh), "symbol", "left")
                    .select(*SERIES, (F.col("rows") + F.coalesce(F.col("derived_bars"), F.lit(0))).alias("rows_written")))
@@ -120,14 +123,51 @@ class ArchiveUpdate:
         return out.select(*cols)
 
 
+def prepare_update(spark: SparkSession, archive: BarArchive, work_root: str, pages: DataFrame,
+                   state: DataFrame, markets: DataFrame, labels, as_of_ms: int) -> ArchiveUpdate:
+    """An update run over an existing archive, fed by landed ``pages``.
+
+    Invalid pages go to ``<work_root>/quarantine``; the winning landed
+    version of every bar is checkpointed as the run's upstream; state
+    versions are written under ``<work_root>/series_state``.
+    """
+    rejected_pages(pages).write.parquet(f"{work_root.rstrip('/')}/quarantine")
+    upstream = upstream_view(decoded_bars(pages)).checkpoint(eager=True)
+    return ArchiveUpdate(spark, archive, work_root, upstream, state, markets, labels, as_of_ms)
+
+
+def run_scheduled_update(run: ArchiveUpdate, lookback_ms: int = REPAIR_LOOKBACK_MS,
+                         steps: int = BACKFILL_STEPS, page_rows: int = PAGE_ROWS) -> DataFrame:
+    """Repair, then up to ``steps`` backfill steps; returns the run summary.
+
+    A backfill step that loads nothing ends that series' backfill. The
+    summary (loads, rows received, rows written per kind of load) is also
+    written to ``<work_root>/run_summary``.
+    """
+    run.repair(lookback_ms)
+    active = None
+    for _ in range(steps):
+        result = run.backfill_step(page_rows, series=active).checkpoint(eager=True)
+        active = result.where(F.col("rows_loaded") > 0).select(*SERIES)
+        if active.isEmpty():
+            break
+    summary = run.summaries[0]
+    for part in run.summaries[1:]:
+        summary = summary.unionByName(part)
+    path = f"{run.work_root}/run_summary"
+    (summary.groupBy("reason").agg(F.count(F.lit(1)).alias("loads"),
+                                   F.sum("rows").alias("rows_received"),
+                                   F.sum("rows_written").alias("rows_written"))
+     .write.parquet(path))
+    return run.spark.read.parquet(path)
+
+
 def _run(spark: SparkSession, tables_dir: str, purpose: str, as_of_ms: int) -> ArchiveUpdate:
-    pages = read_table(spark, tables_dir, "kline_pages")
     ws = archive_from_candles(spark, tables_dir, purpose)
-    rejected_pages(pages).write.parquet(ws.path("quarantine"))
-    upstream = upstream_view(decoded_bars(pages)).checkpoint(eager=True)
     labels = collect_enabled_targets(read_table(spark, tables_dir, "target_intervals"))
-    return ArchiveUpdate(spark, ws, upstream, read_table(spark, tables_dir, "series_state"),
-                         read_table(spark, tables_dir, "markets"), labels, as_of_ms)
+    return prepare_update(spark, ws.archive, ws.root, read_table(spark, tables_dir, "kline_pages"),
+                          read_table(spark, tables_dir, "series_state"), read_table(spark, tables_dir, "markets"),
+                          labels, as_of_ms)
 
 
 def repair_lookback(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
@@ -178,26 +218,11 @@ def backfill_until_done(spark: SparkSession, tables_dir: str, as_of_ms: int = DE
 def daily_update(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
                  lookback_ms: int = REPAIR_LOOKBACK_MS, steps: int = BACKFILL_STEPS,
                  page_rows: int = PAGE_ROWS) -> DataFrame:
-    """The scheduled run: repair, then up to ``steps`` backfill steps; returns the base archive.
-
-    A backfill step that loads nothing ends that series' backfill. A run
-    summary (loads, rows received, rows written) is written beside the state.
-    """
+    """The scheduled run over an archive built from ``candles``: repair, then up
+    to ``steps`` backfill steps (see :func:`run_scheduled_update`); returns
+    the base archive afterwards."""
     run = _run(spark, tables_dir, "daily", as_of_ms)
-    run.repair(lookback_ms)
-    active = None
-    for _ in range(steps):
-        result = run.backfill_step(page_rows, series=active).checkpoint(eager=True)
-        active = result.where(F.col("rows_loaded") > 0).select(*SERIES)
-        if active.isEmpty():
-            break
-    summary = run.summaries[0]
-    for part in run.summaries[1:]:
-        summary = summary.unionByName(part)
-    (summary.groupBy("reason").agg(F.count(F.lit(1)).alias("loads"),
-                                   F.sum("rows").alias("rows_received"),
-                                   F.sum("rows_written").alias("rows_written"))
-     .write.parquet(run.ws.path("run_summary")))
+    run_scheduled_update(run, lookback_ms, steps, page_rows)
     return run.base_bars()
 
 
