@@ -105,3 +105,22 @@ def test_continuous_trigger_applies_new_files(spark):
     closes = {r["open_time"]: r["close"] for r in archive.read_bars(intervals=["1m"]).collect()}
     assert closes == {0: 10.0, 60000: 20.0, 120000: 20.0}
     assert archive.read_bars(intervals=["1h"]).first()["close"] == 20.0
+
+
+def test_decoded_rows_once_across_restart_and_replayed_epoch(spark):
+    from barkeep.streaming import versions
+    landing = new_work_dir(spark, "test-landing-decode")
+    root = new_work_dir(spark, "test-stream-decode")
+    job = ArchiveStream(spark, root, BarArchive(spark, f"{root}/archive"), keep_decoded=True)
+    checkpoint = f"{root}/_checkpoint"
+    first = [_page(1, 1, 0, [0, 60000], 10.0), _page(2, 1, 1, [120000], 11.0)]
+    spark.createDataFrame(first, PAGES_SCHEMA).coalesce(1).write.parquet(f"{landing}/f0")
+    job.run(page_stream(spark, f"{landing}/*", max_files_per_trigger=1), checkpoint)
+    # a micro-batch replayed after a crash rewrites its own epoch, not a second copy
+    job.apply(spark.createDataFrame(first, PAGES_SCHEMA), 0)
+    spark.createDataFrame([_page(3, 2, 2, [0], 12.0)], PAGES_SCHEMA).coalesce(1).write.parquet(f"{landing}/f1")
+    job.run(page_stream(spark, f"{landing}/*", max_files_per_trigger=1), checkpoint)
+    schema = "page_id long, position int, symbol string, interval string, open_time long"
+    rows = [(r["page_id"], r["position"]) for r in
+            versions.read_all_epochs(spark, job.decoded_root, schema).select("page_id", "position").collect()]
+    assert sorted(rows) == [(1, 0), (1, 1), (2, 0), (3, 0)]
