@@ -184,6 +184,18 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             .withColumnRenamed("id", id_column))
 
 
+def keep_good(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
+              source_column: str = "source") -> DataFrame:
+    """The documents that pass the quality rules, columns unchanged.
+
+    Rows are matched by a hash of id and text, so missing and repeated ids do no harm.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(id_column, text_column))
+    rejected = (judge_quality(keyed, "_key", text_column, lang_column, source_column).where(~F.col("kept"))
+                .select(F.col("_key").alias("_rejected")))
+    return keyed.join(rejected, F.col("_key") == F.col("_rejected"), "left_anti").select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and verdict for every document."""
     return judge_quality(read_documents(spark, tables_dir))
