@@ -1,11 +1,13 @@
-"""Toxicity scores from class-conditional Kneser-Ney character models.
+"""Toxicity scores from class-conditional Kneser-Ney models.
 
-Two models of five-byte spans, one of toxic and one of ordinary text, say how likely
-each character is after the four before it. Their own counts come from labelled
-documents; for rare spans both back off to the same shorter spans, whose continuation
-counts come from the whole corpus. The difference of the two log-likelihoods depends
-on the span alone, so the trained model is one number per span, in a table of fixed
-size (``SLOTS``; of spans sharing a slot the most frequent counts).
+An expression is any five bytes in a row, so that parts of words count too. Two models,
+one of toxic and one of ordinary text, give each expression a probability: its
+discounted share of the class's own counts, plus what the discount leaves over times a
+backoff probability that both share. The backoff comes from the whole corpus and counts
+before how many different bytes an expression occurs, not how often. An expression that
+one class never shows is thus judged by how usual it is in general. The trained model is
+one number per expression, the difference of its log-likelihoods, in a table of fixed
+size (``SLOTS``; of expressions sharing a slot the most frequent counts).
 
 A text is scored by that difference per character: over the whole text, and over its
 most telling words, so that a few expressions in a long text still show. A logistic
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.llm.corpus import read_documents, saved, whole_text
@@ -31,7 +33,7 @@ from barkeep.llm.word_hashes import BLANK, text_slices
 from barkeep.sources.tables import table_path
 
 ORDER = 5
-SLOTS = 4_194_301  # a prime, so that the remainder spreads the spans
+SLOTS = 4_194_301  # a prime, so that the remainder spreads the expressions
 DISCOUNT = 0.75
 SAMPLE = 20_000
 TOP_WORDS = 3
@@ -48,72 +50,45 @@ def _folded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.cumsum([len(text) + ORDER for text in texts])
 
 
-def _spans(data: np.ndarray) -> np.ndarray:
-    """The ORDER bytes that end at each place from ORDER - 1 on, as numbers."""
-    spans = np.zeros(len(data) - ORDER + 1, np.int64)
-    for place in range(ORDER):
-        spans = (spans << 8) | data[place:len(data) - ORDER + 1 + place]
+def _spans(data: np.ndarray, length: int = ORDER) -> np.ndarray:
+    """The ``length`` bytes that end at each place from ``length - 1`` on, as numbers."""
+    spans = np.zeros(len(data) - length + 1, np.int64)
+    for place in range(length):
+        spans = (spans << 8) | data[place:len(data) - length + 1 + place]
     return spans
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (toxic, text) to counts (span, toxic, n); toxic is -1 for documents outside the sample."""
+    """Rows (toxic, text) to counts (span, toxic, n) of expressions with the byte before; toxic is -1 for documents outside the sample."""
     for batch in batches:
         for part in text_slices(batch, 1):
             kinds = part.column(0).to_numpy()
             texts = [text.encode() for text in part.column(1).to_pylist()]
             for kind in np.unique(kinds):
-                spans, counts = np.unique(_spans(_folded([texts[i] for i in np.flatnonzero(kinds == kind)])[0]),
+                spans, counts = np.unique(_spans(_folded([texts[i] for i in np.flatnonzero(kinds == kind)])[0], ORDER + 1),
                                           return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(spans), pa.array(np.full(len(spans), kind, np.int32)), pa.array(counts)], ["span", "toxic", "n"])
 
 
-def _backoff(spans: DataFrame) -> DataFrame:
-    """Probability of the last byte of each shorter span (tail, p), from continuation counts of distinct spans.
-
-    A span of n bytes counts once for every distinct byte before it. What the discount
-    leaves over goes to the next shorter span, in the end to all bytes alike.
-    """
-    tails = [spans.select("span")]
-    for length in range(ORDER - 1, 0, -1):
-        tails.append(tails[-1].groupBy(F.col("span").bitwiseAND((1 << 8 * length) - 1).alias("span"))
-                     .agg(F.count("*").alias("n")).select("span", "n"))
-    lower = None
-    for length, counted in zip(range(1, ORDER), reversed(tails[1:])):
-        after = Window.partitionBy(F.shiftright("span", 8))
-        total, followers = F.sum("n").over(after), F.count("*").over(after)
-        level = counted.select("span", ((F.col("n") - DISCOUNT) / total).alias("own"),
-                               (DISCOUNT * followers / total).alias("rest"))
-        if lower is None:
-            lower = level.select("span", (F.col("own") + F.col("rest") / 256).alias("p"))
-        else:
-            shorter = lower.select(F.col("span").alias("tail"), "p")
-            lower = level.join(shorter, F.col("span").bitwiseAND((1 << 8 * (length - 1)) - 1) == F.col("tail")).select(
-                "span", (F.col("own") + F.col("rest") * F.col("p")).alias("p"))
-    return lower.select(F.col("span").alias("tail"), "p")
-
-
 def span_evidence(counts: DataFrame) -> np.ndarray:
     """Log-likelihood difference, toxic less ordinary, by slot; from the columns span, toxic and n."""
-    spans = saved(counts.groupBy("span").agg(
-        F.sum("n").alias("n"), *[F.sum(F.when(F.col("toxic") == kind, F.col("n")).otherwise(0)).alias(f"n{kind}")
-                                 for kind in (0, 1)]), "spans")
-    after = Window.partitionBy(F.shiftright("span", 8))
-
-    def likelihood(kind: int):
-        n = F.col(f"n{kind}")
-        total, followers = F.sum(n).over(after), F.sum((n > 0).cast("int")).over(after)
-        return F.struct(F.greatest(n - DISCOUNT, F.lit(0.0)).alias("own"), total.alias("total"),
-                        (DISCOUNT * followers).alias("rest")).alias(f"c{kind}")
-
-    def log_p(kind: int):
-        c = F.col(f"c{kind}")
-        return F.log(F.when(c["total"] > 0, (c["own"] + c["rest"] * F.col("p")) / c["total"]).otherwise(F.col("p")))
-
-    known = spans.select("span", "n", likelihood(0), likelihood(1))
-    evidence = (known.join(_backoff(spans), F.col("span").bitwiseAND((1 << 8 * (ORDER - 1)) - 1) == F.col("tail"))
-                .select((F.col("span") % SLOTS).cast("int").alias("slot"), "n", (log_p(1) - log_p(0)).alias("value"))
+    own = [F.sum(F.when(F.col("toxic") == kind, F.col("n")).otherwise(0)).alias(f"n{kind}") for kind in (0, 1)]
+    spans = counts.groupBy("span").agg(F.sum("n").alias("n"), *own)
+    expressions = saved(spans.groupBy(F.col("span").bitwiseAND((1 << 8 * ORDER) - 1).alias("expression")).agg(
+        F.sum("n").alias("n"), F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.count("*").alias("before")), "expressions")
+    totals = expressions.agg(F.sum("before").alias("before"), *[
+        total for kind in (0, 1) for total in (F.sum(f"n{kind}").alias(f"n{kind}"), F.count_if(F.col(f"n{kind}") > 0).alias(
+            f"kinds{kind}"))]).first()
+
+    def log_p(kind: int) -> Column:
+        total, kinds = totals[f"n{kind}"] or 0, totals[f"kinds{kind}"]
+        shared = F.col("before") / F.lit(totals["before"])
+        if not total:  # no text of this class was labelled
+            return F.log(shared)
+        return F.log((F.greatest(F.col(f"n{kind}") - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * shared) / total)
+
+    evidence = (expressions.select((F.col("expression") % SLOTS).cast("int").alias("slot"), "n", (log_p(1) - log_p(0)).alias("value"))
                 .groupBy("slot").agg(F.max_by("value", F.struct("n", "value")).cast("float").alias("value")))
     table = np.zeros(SLOTS, np.float32)
     found = evidence.toArrow()  # at most SLOTS rows
