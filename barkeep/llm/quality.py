@@ -150,8 +150,8 @@ def compact_estimates(points: DataFrame, steps: int = STEPS) -> DataFrame:
     found = _estimates(medians_start.unionByName(directions_start), 1.0)
     for _ in range(steps):
         measured = points.join(found, "cell").select("cell", "start", "v", _distance().alias("d"))
-        half = (measured.groupBy("cell", "start").agg(F.percentile_approx("d", 0.5, F.lit(10000)).alias("half"))
-                .withColumnsRenamed({"cell": "of_cell", "start": "of_start"}))
+        half = saved(measured.groupBy(F.col("cell").alias("of_cell"), F.col("start").alias("of_start"))
+                     .agg(F.percentile_approx("d", 0.5, F.lit(10000)).alias("half")), "quality-halves")
         closest = measured.join(half, (F.col("cell") == F.col("of_cell")) & (F.col("start") == F.col("of_start"))
                                 & (F.col("d") <= F.col("half")))
         moments = closest.groupBy("cell", "start").agg(
