@@ -33,10 +33,12 @@ FIELD = "<*>"
 
 def _parsed_lines(texts: DataFrame) -> DataFrame:
     """Every line with a word: id, place, leaf, own (hash of the line up to its fields) and tokens."""
-    tokens = F.transform(F.regexp_extract_all("line", F.lit(WORD), F.lit(0)),
-                         lambda token: F.when(token.rlike("[0-9]"), FIELD).otherwise(token))
+    fields = F.transform("tokens", lambda token: F.when(token.rlike("[0-9]"), FIELD).otherwise(token))
     return (texts.select("id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
-            .select("id", "place", tokens.alias("tokens")).where(F.size("tokens") > 0)
+            .select("id", "place", F.regexp_extract_all("line", F.lit(WORD), F.lit(0)).alias("tokens"),
+                    F.col("line").rlike("[0-9]").alias("varies"))
+            .select("id", "place", F.when(F.col("varies"), fields).otherwise(F.col("tokens")).alias("tokens"))
+            .where(F.size("tokens") > 0)
             .select("id", "place", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("leaf"),
                     F.xxhash64("tokens").alias("own"), "tokens"))
 
