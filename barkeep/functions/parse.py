@@ -13,11 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A strict integer: ASCII digits with an optional leading minus.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A decimal measure: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 ROWS_SCHEMA = "array<array<string>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A bare number in JSON text, after everything outside and inside strings that precedes it.
+_BARE_NUMBER = r'\G((?:[^"0-9\-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
 
 
 def strict_long(text: Column) -> Column:
@@ -39,5 +42,24 @@ def lenient_double(text: Column) -> Column:
 
 
 def parse_rows(payload: Column) -> Column:
-    """Payload text as an array of rows of element text; NULL unless an array of arrays."""
-    return F.from_json(payload, ROWS_SCHEMA)
+    """Payload text as an array of rows of element text; NULL unless an array of arrays.
+
+    The reader stops after the first JSON value, whatever follows. So the payload is
+    parsed as the first element of a longer array: it counts only if the second, a
+    marker, comes right after it and ends the text.
+    """
+    framed = F.from_json(F.concat(F.lit("["), payload, F.lit(',[["end"]]]')), f"array<{ROWS_SCHEMA}>", _STRICT)
+    whole = (F.size(framed) == 2) & (F.get(F.get(F.get(framed, F.lit(1)), F.lit(0)), F.lit(0)) == "end")
+    return F.when(whole, F.get(framed, F.lit(0)))
+
+
+def parse_value(payload: Column) -> Column:
+    """Payload text as a variant, NULL unless it is exactly one JSON value."""
+    framed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]')))
+    whole = (F.try_variant_get(framed, "$[1]", "string") == "end") & F.try_variant_get(framed, "$[2]", "string").isNull()
+    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
+
+
+def as_written(payload: Column) -> Column:
+    """Payload text with bare numbers in quotes, so that parsing keeps their text."""
+    return F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"')

@@ -41,9 +41,13 @@ def affected_years(decoded: DataFrame) -> DataFrame:
 def affected_base_rows(stored: DataFrame, decoded: DataFrame) -> DataFrame:
     """Stored bars of touched series in touched years and one either side.
 
-    A left-semi join on (symbol, interval, year); reading from the archive,
-    the year is a partition column, so Spark prunes untouched folders.
+    The years are collected (a few values, bounded by the calendar) and filter the
+    rows first: on bars read from the archive with their ``year``, Spark then opens
+    only those folders. A left-semi join on (symbol, interval, year) does the rest.
     """
     if "year" not in stored.columns:
         stored = stored.withColumn("year", utc_year("open_time"))
-    return stored.join(affected_years(decoded), [*SERIES, "year"], "left_semi").select(*BAR_COLUMNS)
+    near = affected_years(decoded)
+    years = sorted(row["year"] for row in near.select("year").distinct().collect())
+    return (stored.where(F.col("year").isin(years)).join(near, [*SERIES, "year"], "left_semi")
+            .select(*BAR_COLUMNS))

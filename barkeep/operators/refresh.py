@@ -15,18 +15,19 @@ def refresh_buckets(base_after: DataFrame, decoded: DataFrame, labels,
                     base_interval: str = BASE_INTERVAL) -> DataFrame:
     """Derived bars of every bucket the batch touches, from all base bars of the bucket.
 
-    ``base_after`` is the base archive after the batch was applied. Only the
-    touched series' years and one either side are read (a week can straddle a
-    year edge), and only base bars falling in a touched bucket are aggregated,
-    so a week or month spanning a year edge is rebuilt whole. Buckets that
+    ``base_after`` is the base archive after the batch was applied, best with its
+    ``year`` column. Only the touched series' years and one either side are read (a
+    week can straddle a year edge), so a week or month spanning a year edge is rebuilt
+    whole. Their bars are aggregated before the touched buckets are picked: the partial
+    sums reduce a year of bars to a few rows before anything is shuffled. Buckets that
     yield no bar (missing open, high, low or close) are absent.
     """
     labels = check_targets(labels)
     touched = touched_buckets(decoded, labels).select(
         "symbol", F.col("interval").alias("target"), F.col("open_time").alias("bucket"))
     base = base_only(affected_base_rows(base_only(base_after, base_interval), decoded), base_interval)
-    bucketed = with_buckets(base, labels).join(touched, ["symbol", "target", "bucket"], "left_semi")
-    buckets = bucketed.groupBy("symbol", "target", "bucket").agg(*bucket_aggregates())
+    buckets = (with_buckets(base, labels).groupBy("symbol", "target", "bucket").agg(*bucket_aggregates())
+               .join(touched, ["symbol", "target", "bucket"], "left_semi"))
     return canonical_layout(drop_incomplete(buckets))
 
 

@@ -77,7 +77,7 @@ def initial_load(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_A
     ws = Workspace.create(spark, "initial-load")
     rejected_pages(pages).write.parquet(ws.path("quarantine"))
     ws.archive.write_new(upstream_view(decoded_bars(pages)))
-    base = ws.archive.read_bars()
+    base = ws.archive.read_bars(intervals=["1m"])
     derived = resample(base, _labels(spark, tables_dir))
     ws.archive.upsert(derived)
     counts = derived_counts(ws.archive.read_bars().join(F.broadcast(_label_frame(spark, tables_dir)),
@@ -109,7 +109,7 @@ def refresh_derived(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws.archive.write_new(stored.unionByName(resample(stored, labels)))
     ws.archive.upsert(decoded)
     touched = touched_buckets(decoded, labels)
-    fresh = refresh_buckets(ws.archive.read_bars(), decoded, labels)
+    fresh = refresh_buckets(ws.archive.read(intervals=["1m"]), decoded, labels)
     ws.archive.upsert(fresh, removals=touched)
     return ws.archive.read_bars(intervals=labels).join(touched, list(BAR_KEY), "left_semi")
 

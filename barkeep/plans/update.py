@@ -64,7 +64,7 @@ class ArchiveUpdate:
         bars = bars.select(*BAR_COLUMNS).checkpoint(eager=True)
         stats = self.archive.upsert(bars, with_stats=count_new)
         touched = touched_buckets(bars, self.labels)
-        fresh = refresh_buckets(self.base_bars(), bars, self.labels).checkpoint(eager=True)
+        fresh = refresh_buckets(self.archive.read(intervals=[self.base_interval]), bars, self.labels).checkpoint(eager=True)
         self.archive.upsert(fresh, removals=touched)
         extent = batch_extent(bars)
         written = (extent.join(derived_counts(fresh), "symbol", "left")

@@ -1,26 +1,36 @@
 """The bar archive: a Parquet dataset partitioned by symbol, interval and UTC year.
 
 Base and derived bars share one dataset, ``<root>/symbol=S/interval=I/year=Y``.
-Reads always pass the schema (partition inference would read ``interval=1d``
-as a number) and filter on partition columns so Spark prunes folders. Writes
-rewrite only the partitions that receive rows (dynamic partition overwrite);
-every other partition stays byte for byte as it was. Files are sorted by
-``open_time``.
+Every bar is stored with the version it came from (run, landing time, page and
+position; null for plain loads), so that a late page can be compared with what is
+stored. Files are sorted by ``open_time``.
+
+Reads pass the schema (partition inference would read ``interval=1d`` as a number)
+and filter on partition columns so Spark prunes folders. Writes rewrite only the
+partitions that receive rows (dynamic partition overwrite). A removed bar leaves a
+row marked ``removed``, which reads skip: an overwrite needs a row to name the
+partition, and the mark replaces the bar even when it was the last of its year.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barkeep.functions.time import utc_year
-from barkeep.schema import (ARCHIVE_PARTITIONS, ARCHIVE_SCHEMA, BAR_COLUMNS, BAR_KEY)
+from barkeep.schema import ARCHIVE_PARTITIONS, ARCHIVE_SCHEMA, BAR_COLUMNS, BAR_KEY, BAR_SCHEMA
 from barkeep.session import path_exists
 
-# Columns that order competing versions of one bar, highest wins: incoming
-# over stored, then the run (batch_seq), the landing time, the page and the
+_VERSION_TYPES = {"batch_seq": "long", "landed_at": "timestamp", "page_id": "long", "position": "int"}
+# Columns that order competing versions of one bar, highest wins: first the kind of
+# version (see BarArchive.upsert), then the run, the landing time, the page and the
 # row's position in its page.
-PRECEDENCE = ("source_rank", "batch_seq", "landed_at", "page_id", "position")
+PRECEDENCE = ("source_rank", *_VERSION_TYPES)
+STORED_SCHEMA = T.StructType([
+    *BAR_SCHEMA.fields, T.StructField("batch_seq", T.LongType()), T.StructField("landed_at", T.TimestampType()),
+    T.StructField("page_id", T.LongType()), T.StructField("position", T.IntegerType()),
+    T.StructField("removed", T.BooleanType()), ARCHIVE_SCHEMA["year"]])
 
 
 def add_year(bars: DataFrame) -> DataFrame:
@@ -37,28 +47,32 @@ def _partition_filter(df: DataFrame, symbols=None, intervals=None, years=None) -
     return df
 
 
-def write_sorted(bars: DataFrame, root: str, mode: str = "overwrite", partitions: int | None = None) -> None:
-    """Write bars (with ``year``) one file per partition, sorted by time.
+def write_sorted(bars: DataFrame, root: str) -> None:
+    """Write bars one file per partition, sorted by time.
 
-    The shuffle on the partition columns gives one writer per
-    (symbol, interval, year); a partition holds at most a year of one series,
-    so its size is bounded by the calendar whatever the market's share. The
-    number of write tasks is given explicitly (the partitions touched, up to
-    the session's shuffle partitions): left to AQE, a small write would be
-    coalesced into one task that creates every file in turn.
+    The shuffle on the partition columns gives one writer per (symbol, interval,
+    year); a partition holds at most a year of one series, so its size is bounded by
+    the calendar whatever the market's share. The number of write tasks is given
+    explicitly: left to AQE, a small write would be coalesced into one task that
+    creates every file in turn.
     """
     tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if partitions is not None:
-        tasks = max(1, min(tasks, partitions))
-    (bars.select(*BAR_COLUMNS, "year")
+    (_stored_layout(bars)
      .repartition(tasks, *ARCHIVE_PARTITIONS)
      .sortWithinPartitions(*ARCHIVE_PARTITIONS, "open_time")
-     .write.mode(mode)
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*ARCHIVE_PARTITIONS)
      .parquet(root))
 
 
+def _stored_layout(bars: DataFrame) -> DataFrame:
+    """Bars with the stored columns; missing version fields are null."""
+    missing = {field.name: F.lit(None).cast(field.dataType) for field in STORED_SCHEMA
+               if field.name not in bars.columns and field.name != "year"}
+    return add_year(bars.withColumns(missing)).select(*STORED_SCHEMA.names)
+
+
 def winners(versions: DataFrame, key=BAR_KEY, order=PRECEDENCE, extra_aggs=()) -> DataFrame:
     """The highest-precedence version of each key (ties are exact copies).
 
@@ -86,33 +100,20 @@ class BarArchive:
     def exists(self) -> bool:
         return path_exists(self.spark, self.root)
 
-    def empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], ARCHIVE_SCHEMA)
+    def _stored(self, symbols=None, intervals=None, years=None) -> DataFrame:
+        if self.exists():
+            stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.root)
+        else:
+            stored = self.spark.createDataFrame([], STORED_SCHEMA)
+        return _partition_filter(stored, symbols, intervals, years)
 
     def read(self, symbols=None, intervals=None, years=None) -> DataFrame:
-        """Bars with the archive schema, limited to the given partitions.
+        """Bars with their ``year``, limited to the given partitions.
 
-        Only the folders of the requested partitions are listed (a glob on
-        the partition folders), so reading one interval or one year does not
-        list the whole archive. A missing archive or partition reads as an
-        empty table with the same columns.
+        A missing archive or partition reads as an empty table with the same columns.
         """
-        pattern = "/".join([
-            self.root,
-            _glob_level("symbol", symbols),
-            _glob_level("interval", intervals),
-            _glob_level("year", years)])
-        if not self.exists() or not _glob_matches(self.spark, pattern):
-            return _partition_filter(self.empty(), symbols, intervals, years)
-        df = self.spark.read.schema(ARCHIVE_SCHEMA).option("basePath", self.root).parquet(pattern)
-        return _partition_filter(df, symbols, intervals, years)
-
-    def read_partitions(self, partitions: list[tuple]) -> DataFrame:
-        """Bars of exactly the listed (symbol, interval, year) partitions that exist."""
-        paths = _existing_partition_paths(self.spark, self.root, partitions)
-        if not paths:
-            return self.empty()
-        return self.spark.read.schema(ARCHIVE_SCHEMA).option("basePath", self.root).parquet(*paths)
+        stored = self._stored(symbols, intervals, years)
+        return stored.where(F.col("removed").isNull()).select(*BAR_COLUMNS, "year")
 
     def read_bars(self, symbols=None, intervals=None, years=None) -> DataFrame:
         return self.read(symbols, intervals, years).select(*BAR_COLUMNS)
@@ -120,49 +121,48 @@ class BarArchive:
     def replace_partitions(self, bars: DataFrame) -> None:
         """Replace every partition that ``bars`` has rows for with exactly those
         rows (no merge with what is stored); other partitions stay as they are."""
-        write_sorted(add_year(bars.select(*BAR_COLUMNS)), self.root, mode="overwrite")
+        write_sorted(bars.select(*BAR_COLUMNS), self.root)
 
-    def write_new(self, bars: DataFrame) -> None:
-        """Create (or replace) the archive from bars; empty input writes nothing."""
-        staged = add_year(bars.select(*BAR_COLUMNS))
-        write_sorted(staged, self.root, mode="overwrite")
+    # An archive that does not exist has no other partitions to keep.
+    write_new = replace_partitions
 
     def upsert(self, incoming: DataFrame, removals: DataFrame | None = None,
                with_stats: bool = False) -> DataFrame | None:
         """Merge ``incoming`` bars into the archive.
 
-        ``incoming`` holds the 13 bar columns and may carry the precedence
-        columns ``batch_seq``, ``landed_at``, ``page_id`` and ``position``;
-        missing ones count as equal. The winning incoming version of a key
-        replaces the stored row whole, NULLs included; stored rows without an
-        incoming version stay. ``removals`` (symbol, interval, open_time)
-        lists keys whose stored row is dropped unless an incoming version
-        exists: a derived bucket that no longer yields a bar.
-
-        Only the partitions receiving rows or removals are read and
-        rewritten (dynamic partition overwrite); a partition left with no row
-        at all keeps its old files, since an overwrite needs a row to name
-        the partition. The touched partition list (one row per partition, not
-        per bar) is collected to read exactly those folders. The overwrite
-        commits only after every task has read its input, and a lost executor
-        re-reads the old files, which stay in place until the commit.
-
-        With ``with_stats``, returns per partition with incoming rows:
-        rows_submitted, rows_replaced (distinct incoming keys already
-        stored), rows_after and rows_new (distinct incoming keys not stored
-        before), materialised before the overwrite.
+        Rows that carry the version fields ``batch_seq``, ``landed_at``, ``page_id``
+        and ``position`` are landed versions: the highest one of a key wins, whether it
+        arrives now or is stored, so a late page of an older run changes nothing. They
+        replace stored rows without a version. A plain load without these fields
+        replaces whatever is stored. The winner replaces the whole row, nulls included;
+        stored rows without an incoming version stay.
+
+        ``removals`` (symbol, interval, open_time) goes with plain loads and lists keys
+        whose stored bar goes unless an incoming one exists: a derived bucket that no
+        longer yields a bar.
+
+        Only partitions that receive rows or removals are read and rewritten. Years and
+        intervals of the batch, a few values bounded by the calendar, filter the
+        partitions; a join on the partition columns does the rest. The overwrite
+        commits only after every task has read its input, so a lost executor re-reads
+        the old files.
+
+        With ``with_stats``, returns per partition with incoming rows: rows_submitted,
+        rows_replaced (distinct incoming keys already stored), rows_after and rows_new
+        (distinct incoming keys not stored before), materialised before the overwrite.
         """
-        batch = _with_precedence(incoming.select(*BAR_COLUMNS, *[c for c in _PRECEDENCE_TYPES if c in incoming.columns]))
-        batch = add_year(batch).withColumns({"source_rank": F.lit(2), "_removed": F.lit(False)})
+        landed = all(name in incoming.columns for name in _VERSION_TYPES)
+        batch = (_stored_layout(incoming.select(*BAR_COLUMNS, *(_VERSION_TYPES if landed else ())))
+                 .withColumns({"source_rank": F.lit(1 if landed else 3), "_from": F.lit("incoming")}))
         if removals is not None:
-            tomb = removals.select(*BAR_KEY)
-            for c in BAR_COLUMNS:
-                if c not in BAR_KEY:
-                    tomb = tomb.withColumn(c, F.lit(None).cast(ARCHIVE_SCHEMA[c].dataType))
-            tomb = add_year(_with_precedence(tomb)).withColumns({"source_rank": F.lit(1), "_removed": F.lit(True)})
-            batch = batch.unionByName(tomb)
+            marks = _stored_layout(removals.select(*BAR_KEY, *[
+                F.lit(None).cast(BAR_SCHEMA[name].dataType).alias(name) for name in BAR_COLUMNS if name not in BAR_KEY],
+                F.lit(True).alias("removed")))
+            batch = batch.unionByName(marks.withColumns({"source_rank": F.lit(2), "_from": F.lit("removal")}))
         if not self.exists():
-            return self._create_from(batch, with_stats)
+            merged = _merged(batch)
+            write_sorted(merged.where(F.col("removed").isNull()), self.root)
+            return _stats(merged) if with_stats else None
         batch = batch.persist()
         try:
             return self._merge(batch, with_stats)
@@ -170,30 +170,30 @@ class BarArchive:
             batch.unpersist()
 
     def _merge(self, batch: DataFrame, with_stats: bool) -> DataFrame | None:
-        touched = [tuple(r) for r in batch.select(*ARCHIVE_PARTITIONS).distinct().collect()]
-        if not touched:
+        reach = batch.agg(F.collect_set("interval").alias("intervals"), F.collect_set("year").alias("years")).first()
+        if not reach["years"]:
             return self.spark.createDataFrame([], _STATS_SCHEMA) if with_stats else None
-        stored = add_year(_with_precedence(self.read_partitions(touched).select(*BAR_COLUMNS)))
-        stored = stored.withColumns({"source_rank": F.lit(0), "_removed": F.lit(False)})
-        kept = _merged(batch.unionByName(stored))
-        stats = _stats(kept).checkpoint(eager=True) if with_stats else None
-        write_sorted(kept, self.root, mode="overwrite", partitions=len(touched))
+        touched = batch.select(*ARCHIVE_PARTITIONS).distinct().where(F.col("year").isin(reach["years"]))
+        stored = (self._stored(intervals=reach["intervals"], years=reach["years"])
+                  .join(touched, list(ARCHIVE_PARTITIONS), "left_semi")
+                  .withColumns({"source_rank": F.col("batch_seq").isNotNull().cast("int"), "_from": F.lit("stored")}))
+        merged = _merged(batch.unionByName(stored))
+        if not with_stats:
+            write_sorted(merged, self.root)
+            return None
+        merged = merged.persist()  # feeds the counts and the write
+        stats = _stats(merged).checkpoint(eager=True)
+        write_sorted(merged, self.root)
+        merged.unpersist()
         return stats
 
-    def _create_from(self, batch: DataFrame, with_stats: bool) -> DataFrame | None:
-        """Upsert into a missing archive: nothing is stored, so the winners of
-        the batch are written directly and nothing is replaced."""
-        kept = _merged(batch)
-        write_sorted(kept, self.root, mode="overwrite")
-        return _stats(kept) if with_stats else None
-
 
 def _merged(versions: DataFrame) -> DataFrame:
-    """Winning version per key with the key's incoming row count and whether
-    it was stored before; removed keys are dropped."""
-    per_key = [F.sum(F.when(F.col("source_rank") == 2, 1).otherwise(0)).alias("_submitted"),
-               (F.min("source_rank") == 0).alias("_had_stored")]
-    return winners(versions.drop("_submitted", "_had_stored"), extra_aggs=per_key).where(~F.col("_removed"))
+    """Winning version per key, with the key's number of incoming rows and whether
+    a bar was stored before."""
+    per_key = [F.count_if(F.col("_from") == "incoming").alias("_submitted"),
+               F.max((F.col("_from") == "stored") & F.col("removed").isNull()).alias("_had_stored")]
+    return winners(versions, extra_aggs=per_key)
 
 
 _STATS_SCHEMA = ("symbol string, interval string, year int, rows_submitted long, rows_replaced long, "
@@ -201,7 +201,7 @@ _STATS_SCHEMA = ("symbol string, interval string, year int, rows_submitted long,
 
 
 def _stats(kept: DataFrame) -> DataFrame:
-    return (kept.groupBy(*ARCHIVE_PARTITIONS)
+    return (kept.where(F.col("removed").isNull()).groupBy(*ARCHIVE_PARTITIONS)
             .agg(F.sum("_submitted").cast("long").alias("rows_submitted"),
                  F.sum(F.when((F.col("_submitted") > 0) & F.col("_had_stored"), 1).otherwise(0))
                  .cast("long").alias("rows_replaced"),
@@ -209,70 +209,3 @@ def _stats(kept: DataFrame) -> DataFrame:
                  F.sum(F.when((F.col("_submitted") > 0) & ~F.col("_had_stored"), 1).otherwise(0))
                  .cast("long").alias("rows_new"))
             .where(F.col("rows_submitted") > 0))
-
-
-# Characters Spark escapes in partition folder names (as %XX).
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def _escape(value) -> str:
-    text = str(value)
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in text)
-
-
-def _glob_level(name: str, values) -> str:
-    if values is None:
-        return f"{name}=*"
-    values = [_escape(v) for v in values]
-    if len(values) == 1:
-        return f"{name}={_glob_literal(values[0])}"
-    return f"{name}={{{','.join(_glob_literal(v) for v in values)}}}"
-
-
-def _glob_literal(text: str) -> str:
-    return "".join("\\" + ch if ch in "{},*?[]\\" else ch for ch in text)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _glob_matches(spark: SparkSession, pattern: str) -> bool:
-    hpath, fs = _fs(spark, pattern)
-    found = fs.globStatus(hpath)
-    return found is not None and len(found) > 0
-
-
-def _existing_partition_paths(spark: SparkSession, root: str, partitions) -> list[str]:
-    """Folders of the listed partitions that exist: one listing per series folder."""
-    by_series: dict[tuple, set] = {}
-    for symbol, interval, year in partitions:
-        by_series.setdefault((symbol, interval), set()).add(int(year))
-    out = []
-    for (symbol, interval), years in sorted(by_series.items()):
-        folder = f"{root}/symbol={_escape(symbol)}/interval={_escape(interval)}"
-        hpath, fs = _fs(spark, folder)
-        if not fs.exists(hpath):
-            continue
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("year="):
-                try:
-                    year = int(name[len("year="):])
-                except ValueError:
-                    continue
-                if year in years:
-                    out.append(f"{folder}/{name}")
-    return out
-
-
-_PRECEDENCE_TYPES = {"batch_seq": "long", "landed_at": "timestamp", "page_id": "long", "position": "int"}
-
-
-def _with_precedence(df: DataFrame) -> DataFrame:
-    for c, t in _PRECEDENCE_TYPES.items():
-        if c not in df.columns:
-            df = df.withColumn(c, F.lit(None).cast(t))
-    return df

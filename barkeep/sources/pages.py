@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.functions.parse import is_strict_long, lenient_double, parse_rows, strict_long
+from barkeep.functions.parse import as_written, is_strict_long, lenient_double, parse_rows, parse_value, strict_long
 from barkeep.schema import BAR_COLUMNS, MEASURES, PAYLOAD_FIELDS
 
 PAGE_COLUMNS = ("page_id", "symbol", "interval", "batch_seq", "landed_at")
@@ -46,7 +46,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``rows`` (parsed payload), ``reason`` (NULL when loadable),
     ``code`` (error objects) and ``bad_position`` (first row with a bad integer)."""
     rows = F.col("rows")
-    json_value = F.try_parse_json(F.col("payload"))
+    json_value = parse_value(F.col("payload"))
     is_object = F.schema_of_variant(json_value).startswith("OBJECT")
     rows_ok = F.forall(rows, lambda r: r.isNotNull())
     bad_flags = F.transform(rows, _row_is_bad)
@@ -79,14 +79,14 @@ def _explode_rows(classified: DataFrame) -> DataFrame:
 def payload_rows(pages: DataFrame) -> DataFrame:
     """One row per element of every payload that is an array of arrays.
 
-    ``fields`` keeps every element as text, the ignored twelfth included;
+    ``fields`` keeps every element as text, a number as written, the ignored twelfth included;
     short rows stay short. Pages with bad integers are still arrays of arrays
     and are listed; ``[]`` gives no rows.
     """
     classified = classify_pages(pages)
     ok = F.col("reason").isNull() | (F.col("reason") == "bad_integer")
-    return _explode_rows(classified.where(ok)).select(
-        *PAGE_COLUMNS, F.col("position").cast("int"), "fields")
+    written = classified.where(ok).withColumn("rows", parse_rows(as_written(F.col("payload"))))
+    return _explode_rows(written).select(*PAGE_COLUMNS, F.col("position").cast("int"), "fields")
 
 
 def _field(name: str) -> Column:

@@ -1,12 +1,12 @@
 """Apply a stream of landed pages to the archive, one micro-batch at a time.
 
-Pages are read with the file source (new files in a landing folder, or one
-table file picked by a glob). Every micro-batch goes through ``foreachBatch``
+Pages are read with the file source (new files in a landing folder). Every micro-batch goes through ``foreachBatch``
 and is applied in a fixed order: invalid pages to the quarantine, base bars
 upserted into the archive, derived bars of touched buckets recomputed and
 upserted, then the state, gap list or decoded rows written as this epoch's
 version. The archive itself is the stream's state: precedence decides
-between versions of a bar (batch_seq, landing time, page, position), so
+between versions of a bar (batch_seq, landing time, page, position), which
+are stored with the bars, so
 arrival order, micro-batch boundaries and late pages do not change the
 result, and no bar is dropped for its age (there is no watermark: a run can
 mix recent bars with history years old). Progress is checkpointed; after a
@@ -35,12 +35,9 @@ from barkeep.streaming import versions
 GAPS_SCHEMA = "symbol string, interval string, gap_start long, next_open_time long, missing_bars long"
 
 
-def page_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed pages as a stream of files in ``folder`` (optionally filtered by ``glob``)."""
+def page_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed pages as a stream of the files in ``folder`` (a path or a pattern)."""
     reader = spark.readStream.schema(PAGES_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -59,6 +56,19 @@ class ArchiveStream:
     keep_gaps: bool = False
     keep_decoded: bool = False
     base_interval: str = BASE_INTERVAL
+    _written: dict[str, list[int]] = field(default_factory=dict)
+
+    def _replace_version(self, df: DataFrame, root: str, epoch: int) -> None:
+        """Write this epoch's version and drop older ones that this run wrote.
+
+        The one before stays: a micro-batch replayed after a stop builds on it.
+        """
+        versions.write_version(df, root, epoch)
+        own = self._written.setdefault(root, [])
+        if epoch not in own:
+            own.append(epoch)
+        while len(own) > 2:
+            versions.drop_version(self.spark, root, own.pop(0))
 
     @property
     def state_root(self) -> str:
@@ -95,7 +105,7 @@ class ArchiveStream:
         written = None
         if self.labels:
             touched = touched_buckets(bars, self.labels)
-            base = self.archive.read_bars(intervals=[self.base_interval])
+            base = self.archive.read(intervals=[self.base_interval])
             fresh = refresh_buckets(base, bars, self.labels).checkpoint(eager=True)
             self.archive.upsert(fresh, removals=touched)
             written = derived_counts(fresh)
@@ -105,14 +115,14 @@ class ArchiveStream:
             rows = rows.select(*SERIES, (F.col("rows") + (F.coalesce(F.col("derived_bars"), F.lit(0))
                                                          if written is not None else F.lit(0))).alias("rows_written"))
             before = versions.read_before(self.spark, self.state_root, epoch, STATE_SCHEMA)
-            versions.write_version(merge_extents(before, extent, rows, self.as_of_ms), self.state_root, epoch)
+            self._replace_version(merge_extents(before, extent, rows, self.as_of_ms), self.state_root, epoch)
         if self.keep_gaps:
             touched_series = bars.select(*SERIES).distinct()
             before = versions.read_before(self.spark, self.gaps_root, epoch, GAPS_SCHEMA)
             keys = (self.archive.read_bars(intervals=[self.base_interval])
                     .join(touched_series, list(SERIES), "left_semi"))
             kept = before.join(touched_series, list(SERIES), "left_anti")
-            versions.write_version(kept.unionByName(find_gaps(keys)), self.gaps_root, epoch)
+            self._replace_version(kept.unionByName(find_gaps(keys)), self.gaps_root, epoch)
         decoded.unpersist()
         pages.unpersist()
 

@@ -19,11 +19,15 @@ from barkeep.streaming.archive_stream import GAPS_SCHEMA, ArchiveStream, page_st
 from barkeep.sources.pages import decode_pages
 from barkeep.plans.sqlparts import BAR_SELECT, PAGES_CTE, STORED_BARS_CTE, resample_sql
 
-_PAGES_GLOB = "kline_pages.parquet"
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return page_stream(spark, tables_dir, glob=_PAGES_GLOB)
+    """The landed pages as a stream, whether the table is one file or a folder of part files.
+
+    Given a pattern, the file source takes whatever it matches; given a plain path it
+    would insist on a folder. The pattern matches this one name only.
+    """
+    return page_stream(spark, f"{tables_dir.rstrip('/')}/kline_pages.parque[t]")
 
 
 def stream_update(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:

@@ -70,6 +70,49 @@ def test_upsert_replaces_whole_rows_and_leaves_other_partitions(spark):
     assert sorted(archive.read().collect()) == snapshot
 
 
+def _landed(spark, t, close, run):
+    rows = spark.createDataFrame([_bar("A", "1m", t, close)], BAR_SCHEMA)
+    return rows.selectExpr("*", f"{run}L AS batch_seq", "timestamp_seconds(0) AS landed_at", "1L AS page_id", "0 AS position")
+
+
+def test_late_pages_change_nothing_and_plain_loads_replace(spark):
+    archive = BarArchive(spark, new_work_dir(spark, "test-versions"))
+
+    def close():
+        return archive.read().first()["close"]
+
+    archive.write_new(spark.createDataFrame([_bar("A", "1m", 0, 1.0)], BAR_SCHEMA))
+    for run, value, expected in [(2, 20.0, 20.0), (1, 40.0, 20.0), (3, 30.0, 30.0)]:
+        archive.upsert(_landed(spark, 0, value, run))
+        assert close() == expected
+    archive.upsert(spark.createDataFrame([_bar("A", "1m", 0, 5.0)], BAR_SCHEMA))
+    assert close() == 5.0
+
+
+def test_the_last_bar_of_a_partition_can_be_removed(spark):
+    archive = BarArchive(spark, new_work_dir(spark, "test-removal"))
+    archive.write_new(spark.createDataFrame([_bar("A", "1yr", 0, 1.0), _bar("A", "1h", 0, 1.0)], BAR_SCHEMA))
+    gone = archive.read().where("interval = '1yr'").select(*KEY)
+    archive.upsert(spark.createDataFrame([], BAR_SCHEMA), removals=gone)
+    assert [r["interval"] for r in archive.read().collect()] == ["1h"]
+    stats = archive.upsert(spark.createDataFrame([_bar("A", "1yr", 0, 2.0)], BAR_SCHEMA), with_stats=True).first()
+    assert (stats["rows_replaced"], stats["rows_new"], stats["rows_after"]) == (0, 1, 1)
+    assert archive.read(intervals=["1yr"]).first()["close"] == 2.0
+
+
+def test_refresh_opens_only_the_years_of_the_batch(spark):
+    from barkeep.operators.refresh import refresh_buckets
+    archive = BarArchive(spark, new_work_dir(spark, "test-pruning"))
+    years = [31_536_000_000 * n for n in range(10)]
+    archive.write_new(spark.createDataFrame([_bar("A", "1m", t, 1.0) for t in years], BAR_SCHEMA))
+    batch = spark.createDataFrame([_bar("A", "1m", years[5], 1.0)], BAR_SCHEMA)
+    fresh = refresh_buckets(archive.read(intervals=["1m"]), batch, ["1h", "1yr"])
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    filters = next(line for line in plan.splitlines() if "PartitionFilters" in line and "removed" in line)
+    assert "year" in filters.split("PartitionFilters")[1].split("]")[0]
+    assert fresh.count() == 2
+
+
 def test_files_are_sorted_by_time(spark):
     root = new_work_dir(spark, "test-sorted")
     archive = BarArchive(spark, root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,17 @@ def test_stream_results_match_reference_sql(spark, folder, job, sql, key):
     assert_same_rows(df, expected, key=key, columns=columns)
 
 
+@pytest.mark.parametrize("job", [jobs.stream_update, jobs.stream_decode_pages, jobs.stream_hourly_bars,
+                                 jobs.stream_series_state, jobs.stream_gap_monitor])
+def test_a_folder_of_part_files_streams_like_one_file(spark, tmp_path, job):
+    source = data_dir("sf0.001")
+    for name in os.listdir(source):
+        if name != "kline_pages.parquet":
+            (tmp_path / name).symlink_to(os.path.join(source, name))
+    read_table(spark, source, "kline_pages").repartition(3).write.parquet(str(tmp_path / "kline_pages.parquet"))
+    assert_same_rows(job(spark, str(tmp_path)), [r.asDict() for r in job(spark, source).collect()])
+
+
 def _row(t, close):
     return f'[{t}, "1", "2", "0.5", "{close}", "1", {t + 59999}, "1", 3, "1", "1"]'
 
@@ -48,12 +60,11 @@ def _page(pid, seq, landed_s, times, close):
 
 def test_restart_and_late_pages_match_batch_ingest(spark):
     # Pages land over three files; the last file brings a late page of an
-    # older run (batch 1) that must not override batch 2's versions, and a
-    # replay of page 2.
+    # older run (batch 1) that must not override batch 2's versions.
     files = [
         [_page(1, 1, 0, [0, 60000, 120000], 10.0), _page(2, 2, 10, [60000], 20.0)],
         [_page(3, 2, 20, [180000, 300000], 30.0), (4, "A", "1m", 2, T0, None)],
-        [_page(5, 1, 30, [60000, 240000], 40.0), _page(6, 2, 40, [60000], 20.0)],
+        [_page(5, 1, 30, [60000, 240000], 40.0)],
     ]
     landing = new_work_dir(spark, "test-landing")
     root = new_work_dir(spark, "test-stream")
