@@ -1,20 +1,26 @@
 """The scheduled archive update: repair the recent window, backfill history.
 
-Each load is applied in a fixed order: base bars are upserted into the
-archive, derived bars of the buckets the load touches are recomputed and
-upserted, and only then is a new version of the series state written. A
-rerun after a stop therefore finds the archive at or ahead of the state and
-replays idempotent upserts. Loads are checkpointed to the shared folder so
-each one is computed once and a lost executor recomputes from the
-checkpoint instead of from the landed pages.
+Each load is applied in a fixed order: base bars are upserted into the archive,
+derived bars of the buckets the load touches are recomputed and upserted, and only
+then is a new version of the series state written.
+
+A run can be stopped at any moment and started again in the same folder. Everything it
+decides on is written there once (the upstream bars, where a load starts, its bars,
+its result, the state after it) and read back when it exists. So finished loads are
+skipped, and one that was cut off is applied again with the same bars, which changes
+nothing that was already done.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.operators.batches import batch_extent, touched_buckets
+from barkeep.operators.gaps import merge_known_gaps
 from barkeep.operators.ranges import first_rows_per_series
 from barkeep.operators.refresh import derived_counts, refresh_buckets
 from barkeep.operators.resample import check_targets
@@ -22,7 +28,7 @@ from barkeep.operators.series import tracked_only
 from barkeep.operators.state import backfill_starts, merge_extents, series_key, state_layout
 from barkeep.operators.versions import upstream_view
 from barkeep.plans.sqlparts import BAR_SELECT, PAGES_CTE
-from barkeep.plans.workspace import archive_from_candles
+from barkeep.plans.workspace import Workspace, archive_from_candles, table_once
 from barkeep.sources.archive import BarArchive
 from barkeep.schema import BAR_COLUMNS, SERIES
 from barkeep.settings import (BACKFILL_STEPS, BASE_INTERVAL, DEFAULT_AS_OF_MS, PAGE_ROWS,
@@ -32,11 +38,15 @@ from barkeep.sources.tables import collect_enabled_targets, read_table
 
 
 class ArchiveUpdate:
-    """One update run over a workspace archive, state table and landed upstream bars."""
+    """One update run over a workspace archive, state table and landed upstream bars.
+
+    With ``known_gaps``, holes that the exchange itself lacks never pin a backfill, and
+    every backfill load adds the hole it found before its first bar.
+    """
 
     def __init__(self, spark: SparkSession, archive: BarArchive, work_root: str, upstream: DataFrame,
                  state: DataFrame, markets: DataFrame, labels, as_of_ms: int,
-                 base_interval: str = BASE_INTERVAL):
+                 base_interval: str = BASE_INTERVAL, known_gaps: DataFrame | None = None):
         self.spark = spark
         self.archive = archive
         self.work_root = work_root.rstrip("/")
@@ -45,55 +55,55 @@ class ArchiveUpdate:
         self.labels = check_targets(labels)
         self.as_of_ms = as_of_ms
         self.base_interval = base_interval
-        self.version = 0
-        self.state = self._save_state(state_layout(state))
+        self.loads = 0
+        self.state = self._once("series_state/v00000", lambda: state_layout(state))
+        self.known_gaps = known_gaps
         self.summaries: list[DataFrame] = []
 
-    def _save_state(self, state: DataFrame) -> DataFrame:
-        path = f"{self.work_root}/series_state/v{self.version:05d}"
-        self.version += 1
-        state.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(state.schema).parquet(path)
+    def _once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        return table_once(self.spark, f"{self.work_root}/{name}", make)
 
     def base_bars(self) -> DataFrame:
         return self.archive.read_bars(intervals=[self.base_interval])
 
-    def load(self, bars: DataFrame, reason: str, count_new: bool = False) -> DataFrame:
-        """Apply one load of base bars; returns per-series rows and newest key,
-        and with ``count_new`` the number of keys the archive did not hold."""
-        bars = bars.select(*BAR_COLUMNS).checkpoint(eager=True)
+    def _apply(self, bars: DataFrame, count_new: bool) -> DataFrame:
+        """Write one load of base bars and what derives from it; extents and counts per series."""
         stats = self.archive.upsert(bars, with_stats=count_new)
-        touched = touched_buckets(bars, self.labels)
         fresh = refresh_buckets(self.archive.read(intervals=[self.base_interval]), bars, self.labels).checkpoint(eager=True)
-        self.archive.upsert(fresh, removals=touched)
-        extent = batch_extent(bars)
-        written = (extent.join(derived_counts(fresh), "symbol", "left")
-                   .select(*SERIES, (F.col("rows") + F.coalesce(F.col("derived_bars"), F.lit(0))).alias("rows_written")))
-        state = merge_extents(self.state, extent, written, self.as_of_ms)
-        newest = extent.select(series_key().alias("series_key"), F.col("newest_open_time").alias("_newest"))
-        state = state.join(newest, "series_key", "left")
-        if reason == "repair":
-            state = state.withColumn("last_repaired_through_ms",
-                                     F.coalesce(F.col("_newest"), F.col("last_repaired_through_ms")))
-        else:
-            state = state.withColumn("backfill_cursor_ms",
-                                     F.coalesce(F.col("_newest") + 1, F.col("backfill_cursor_ms")))
-        self.state = self._save_state(state_layout(state))
-        self.summaries.append(written.select(F.lit(reason).alias("reason"), *SERIES, "rows_written")
-                              .join(extent.select(*SERIES, "rows"), list(SERIES)))
+        self.archive.upsert(fresh, removals=touched_buckets(bars, self.labels))
+        result = (batch_extent(bars).join(derived_counts(fresh), "symbol", "left")
+                  .withColumn("rows_written", F.col("rows") + F.coalesce(F.col("derived_bars"), F.lit(0)))
+                  .drop("derived_bars"))
         if count_new:
             new = stats.groupBy(*SERIES).agg(F.sum("rows_new").alias("rows_new"))
-            extent = extent.join(new, list(SERIES), "left")
-        return extent
+            result = result.join(new, list(SERIES), "left")
+        return result
+
+    def load(self, make_bars: Callable[[], DataFrame], reason: str, count_new: bool = False) -> tuple[DataFrame, DataFrame]:
+        """Apply the next load of base bars; returns its bars, and per series its extent,
+        rows_written and with ``count_new`` the number of keys the archive did not hold."""
+        folder = f"loads/{self.loads:05d}"
+        bars = self._once(f"{folder}/bars", lambda: make_bars().select(*BAR_COLUMNS))
+        result = self._once(f"{folder}/result", lambda: self._apply(bars, count_new))
+        self.loads += 1
+        self.state = self._once(f"series_state/v{self.loads:05d}", lambda: self._state_after(result, reason))
+        self.summaries.append(result.select(F.lit(reason).alias("reason"), *SERIES, "rows_written", "rows"))
+        return bars, result
+
+    def _state_after(self, result: DataFrame, reason: str) -> DataFrame:
+        newest = result.select(series_key().alias("series_key"), F.col("newest_open_time").alias("_newest"))
+        state = (merge_extents(self.state, result.drop("rows_written"), result.select(*SERIES, "rows_written"), self.as_of_ms)
+                 .join(newest, "series_key", "left"))
+        moved = (("last_repaired_through_ms", F.col("_newest")) if reason == "repair"
+                 else ("backfill_cursor_ms", F.col("_newest") + 1))
+        return state_layout(state.withColumn(moved[0], F.coalesce(moved[1], F.col(moved[0]))))
 
     def repair(self, lookback_ms: int) -> DataFrame:
         """Reload every upstream bar of tracked markets in [as_of - lookback, as_of]."""
-        rows = (tracked_only(self.upstream, self.markets)
-                .where(F.col("interval") == self.base_interval)
-                .where(F.col("open_time").between(self.as_of_ms - lookback_ms, self.as_of_ms))
-                .select(*BAR_COLUMNS).checkpoint(eager=True))
-        self.load(rows, "repair")
-        return rows
+        return self.load(lambda: (
+            tracked_only(self.upstream, self.markets)
+            .where(F.col("interval") == self.base_interval)
+            .where(F.col("open_time").between(self.as_of_ms - lookback_ms, self.as_of_ms))), "repair")[0]
 
     def backfill_step(self, page_rows: int, series: DataFrame | None = None,
                       count_new: bool = False) -> DataFrame:
@@ -102,16 +112,20 @@ class ArchiveUpdate:
         Returns per series: start_ms, rows_loaded, newest_open_time and the
         new cursor (the newest key + 1, or the saved cursor when nothing loads).
         """
-        keys = self.base_bars().select("symbol", "interval", "open_time")
-        starts = backfill_starts(keys, self.state, self.markets, self.as_of_ms,
-                                 base_interval=self.base_interval)
-        if series is not None:
-            starts = starts.join(series.select(*SERIES), list(SERIES), "left_semi")
-        starts = starts.checkpoint(eager=True)
+        def find_starts() -> DataFrame:
+            starts = backfill_starts(self.base_bars().select("symbol", "interval", "open_time"), self.state, self.markets,
+                                     self.as_of_ms, known_gaps=self.known_gaps, base_interval=self.base_interval)
+            return starts if series is None else starts.join(series.select(*SERIES), list(SERIES), "left_semi")
+
+        starts = self._once(f"loads/{self.loads:05d}/starts", find_starts)
         cursor_before = self.state.select("series_key", "backfill_cursor_ms")
-        page = first_rows_per_series(self.upstream.select(*BAR_COLUMNS), starts, page_rows)
-        extent = self.load(page, "backfill", count_new=count_new)
-        out = (starts.join(extent, list(SERIES), "left")
+        result = self.load(lambda: first_rows_per_series(self.upstream.select(*BAR_COLUMNS), starts, page_rows),
+                           "backfill", count_new)[1]
+        if self.known_gaps is not None:
+            known = self.known_gaps
+            self.known_gaps = self._once(f"known_gaps/v{self.loads:05d}", lambda: merge_known_gaps(
+                known, self._holes_before(starts, result)))
+        out = (starts.join(result, list(SERIES), "left")
                .withColumn("series_key", series_key())
                .join(cursor_before, "series_key", "left"))
         cols = [*SERIES, "start_ms",
@@ -122,52 +136,60 @@ class ArchiveUpdate:
             cols.append(F.coalesce(F.col("rows_new"), F.lit(0)).cast("long").alias("rows_new"))
         return out.select(*cols)
 
+    def _holes_before(self, starts: DataFrame, result: DataFrame) -> DataFrame:
+        """What upstream lacks between the start of each load and its first bar."""
+        return (starts.where("start_ms > 0").join(result, list(SERIES)).where("start_ms < oldest_open_time")
+                .select(*SERIES, F.col("start_ms").alias("gap_start_ms"), F.col("oldest_open_time").alias("gap_end_ms"),
+                        F.timestamp_millis(F.lit(self.as_of_ms)).alias("noted_at")))
+
 
 def prepare_update(spark: SparkSession, archive: BarArchive, work_root: str, pages: DataFrame,
-                   state: DataFrame, markets: DataFrame, labels, as_of_ms: int) -> ArchiveUpdate:
+                   state: DataFrame, markets: DataFrame, labels, as_of_ms: int,
+                   known_gaps: DataFrame | None = None) -> ArchiveUpdate:
     """An update run over an existing archive, fed by landed ``pages``.
 
-    Invalid pages go to ``<work_root>/quarantine``; the winning landed
-    version of every bar is checkpointed as the run's upstream; state
-    versions are written under ``<work_root>/series_state``.
+    Invalid pages go to ``<work_root>/quarantine``; the winning landed version of every
+    bar is written as the run's upstream, where time filters reach the scan; state
+    versions are written under ``<work_root>/series_state``. Called again with the same
+    ``work_root``, it resumes the run.
     """
-    rejected_pages(pages).write.parquet(f"{work_root.rstrip('/')}/quarantine")
-    upstream = upstream_view(decoded_bars(pages)).checkpoint(eager=True)
-    return ArchiveUpdate(spark, archive, work_root, upstream, state, markets, labels, as_of_ms)
+    root = work_root.rstrip("/")
+    table_once(spark, f"{root}/quarantine", lambda: rejected_pages(pages))
+    upstream = table_once(spark, f"{root}/upstream", lambda: upstream_view(decoded_bars(pages)))
+    return ArchiveUpdate(spark, archive, root, upstream, state, markets, labels, as_of_ms, known_gaps=known_gaps)
 
 
-def run_scheduled_update(run: ArchiveUpdate, lookback_ms: int = REPAIR_LOOKBACK_MS,
-                         steps: int = BACKFILL_STEPS, page_rows: int = PAGE_ROWS) -> DataFrame:
+def run_scheduled_update(run: ArchiveUpdate, lookback_ms: int = REPAIR_LOOKBACK_MS, steps: int = BACKFILL_STEPS,
+                         page_rows: int = PAGE_ROWS, most_loads: int | None = None) -> DataFrame | None:
     """Repair, then up to ``steps`` backfill steps; returns the run summary.
 
-    A backfill step that loads nothing ends that series' backfill. The
-    summary (loads, rows received, rows written per kind of load) is also
-    written to ``<work_root>/run_summary``.
+    A backfill step that loads nothing ends that series' backfill. The summary (loads,
+    rows received, rows written per kind of load) is also written to
+    ``<work_root>/run_summary``. With ``most_loads`` the run stops after that many loads
+    in total, finished ones included, and returns nothing if some are left.
     """
     run.repair(lookback_ms)
     active = None
     for _ in range(steps):
-        result = run.backfill_step(page_rows, series=active).checkpoint(eager=True)
-        active = result.where(F.col("rows_loaded") > 0).select(*SERIES)
+        if run.loads == most_loads:
+            return None
+        active = run.backfill_step(page_rows, series=active).where(F.col("rows_loaded") > 0).select(*SERIES)
         if active.isEmpty():
             break
-    summary = run.summaries[0]
-    for part in run.summaries[1:]:
-        summary = summary.unionByName(part)
-    path = f"{run.work_root}/run_summary"
-    (summary.groupBy("reason").agg(F.count(F.lit(1)).alias("loads"),
-                                   F.sum("rows").alias("rows_received"),
-                                   F.sum("rows_written").alias("rows_written"))
-     .write.parquet(path))
-    return run.spark.read.parquet(path)
+    summary = reduce(DataFrame.unionByName, run.summaries)
+    return table_once(run.spark, f"{run.work_root}/run_summary", lambda: summary.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("loads"), F.sum("rows").alias("rows_received"), F.sum("rows_written").alias("rows_written")))
 
 
-def _run(spark: SparkSession, tables_dir: str, purpose: str, as_of_ms: int) -> ArchiveUpdate:
-    ws = archive_from_candles(spark, tables_dir, purpose)
+def _resume(spark: SparkSession, tables_dir: str, ws: Workspace, as_of_ms: int, skip_known_gaps: bool = False) -> ArchiveUpdate:
     labels = collect_enabled_targets(read_table(spark, tables_dir, "target_intervals"))
     return prepare_update(spark, ws.archive, ws.root, read_table(spark, tables_dir, "kline_pages"),
                           read_table(spark, tables_dir, "series_state"), read_table(spark, tables_dir, "markets"),
-                          labels, as_of_ms)
+                          labels, as_of_ms, read_table(spark, tables_dir, "known_gaps") if skip_known_gaps else None)
+
+
+def _run(spark: SparkSession, tables_dir: str, purpose: str, as_of_ms: int) -> ArchiveUpdate:
+    return _resume(spark, tables_dir, archive_from_candles(spark, tables_dir, purpose), as_of_ms)
 
 
 def repair_lookback(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
@@ -226,6 +248,19 @@ def daily_update(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_A
     return run.base_bars()
 
 
+def resume_update(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
+                  lookback_ms: int = REPAIR_LOOKBACK_MS, steps: int = BACKFILL_STEPS,
+                  page_rows: int = PAGE_ROWS) -> DataFrame:
+    """The scheduled run with known holes skipped, stopped after every load and resumed;
+    returns the series state, which equals that of an unbroken run."""
+    ws = archive_from_candles(spark, tables_dir, "resume")
+    for loads in range(1, steps + 2):
+        run = _resume(spark, tables_dir, ws, as_of_ms, skip_known_gaps=True)
+        if run_scheduled_update(run, lookback_ms, steps, page_rows, most_loads=loads) is not None:
+            break
+    return run.state
+
+
 # Reference SQL (DuckDB) for the repair rows, used by the tests.
 REPAIR_LOOKBACK_SQL = f"""WITH {PAGES_CTE}
 SELECT {BAR_SELECT} FROM upstream

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +47,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a small result table as a new folder and return its read-back."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def table_once(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table kept in ``folder``: as a finished attempt wrote it, else made and written now.
+
+    Every attempt writes to a folder of its own, so one that was stopped half-way is
+    passed over and nothing is ever deleted.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    finished = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if finished:
+        return spark.read.parquet(finished[0].getPath().getParent().toString())
+    return write_table(make(), f"{folder}/{uuid.uuid4().hex[:12]}")

@@ -108,13 +108,13 @@ def test_backfill_start_cursor_defaults(spark):
     markets = spark.createDataFrame([("A", "A", "USD", True, None), ("B", "B", "USD", True, None),
                                      ("C", "C", "USD", True, None), ("D", "D", "USD", False, None)],
                                     MARKETS_SCHEMA)
-    state = spark.createDataFrame([("A:1m", None, 123, None, None, None, None),
-                                   ("B:1m", 456, None, None, None, None, None)], STATE_SCHEMA)
+    state = spark.createDataFrame([("A:1m", None, 77_000, None, None, None, None),
+                                   ("B:1m", 2_500, None, None, None, None, None)], STATE_SCHEMA)
     keys = _keys(spark, [0, 60000], symbol="B")
     out = {r["symbol"]: (r["cursor_ms"], r["gap_start_ms"], r["start_ms"])
            for r in backfill_starts(keys, state, markets, 10_000_000).collect()}
     # no cursor: start 0 even with a known first time; a market without state starts at 0 too
     assert out["A"] == (0, None, 0) and out["C"] == (0, None, 0)
     # a saved cursor with nothing stored after it starts at the cursor
-    assert out["B"] == (456, 456, 456)
+    assert out["B"] == (2_500, 2_500, 2_500)
     assert "D" not in out

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,18 +20,15 @@ def _bar(symbol, t, o, h, lo, c, v=1.0, trades=2, quote=10.0, tb=0.5, tq=5.0):
     return (symbol, "1m", t, o, h, lo, c, v, t + 59999, quote, trades, tb, tq)
 
 
-def test_ten_minute_bar(spark):
-    rows = [_bar("BTCUSDT", 1699999800000 + 60000 * i, i + 1.0, i + 2.0, float(i), i + 1.5)
-            for i in range(10)]
-    out = resample(spark.createDataFrame(rows, BAR_SCHEMA), "10m").collect()
-    assert len(out) == 1
-    bar = out[0]
-    assert bar["interval"] == "10m" and bar["open_time"] == 1699999800000
-    assert (bar["open"], bar["high"], bar["low"], bar["close"]) == (1.0, 11.0, 0.0, 10.5)
-    assert bar["volume"] == 10.0 and bar["number_of_trades"] == 20
-    assert bar["close_time"] == 1700000399999
-    assert bar["quote_asset_volume"] == 100.0
-    assert (bar["taker_buy_base_asset_volume"], bar["taker_buy_quote_asset_volume"]) == (5.0, 50.0)
+def test_ten_minutes_with_holes_worked_by_hand(spark):
+    minute = 60_000
+    rows = [_bar("A", 20 * minute, 7.0, 9.0, 6.0, 8.0, v=2.0, trades=5, quote=16.0, tb=1.0, tq=8.0),
+            _bar("A", 22 * minute, 8.0, 8.5, 3.0, 4.0, v=3.0, trades=1, quote=15.0, tb=0.0, tq=0.0),
+            _bar("A", 29 * minute, 4.0, 5.0, 4.0, 4.5, v=0.5, trades=4, quote=2.25, tb=0.25, tq=1.125),
+            _bar("A", 30 * minute, 99.0, 99.0, 99.0, 99.0)]
+    first, second = resample(spark.createDataFrame(rows, BAR_SCHEMA), "10m").orderBy("open_time").collect()
+    assert tuple(first) == ("A", "10m", 20 * minute, 7.0, 9.0, 3.0, 4.5, 5.5, 30 * minute - 1, 33.25, 10, 1.25, 9.125)
+    assert (second["open_time"], second["close"]) == (30 * minute, 99.0)
 
 
 @pytest.mark.parametrize("t,week,month,year", [
@@ -82,6 +81,7 @@ def test_unknown_label_is_rejected():
 @pytest.mark.parametrize("job,sql", [
     (bars.resample_5m, bars.RESAMPLE_5M_SQL),
     (bars.resample_1h, bars.RESAMPLE_1H_SQL),
+    (bars.resample_intraday, bars.RESAMPLE_INTRADAY_SQL),
     (bars.resample_weekly, bars.RESAMPLE_WEEKLY_SQL),
     (bars.resample_all, bars.RESAMPLE_ALL_SQL),
     (bars.canonical_derived_layout, bars.CANONICAL_LAYOUT_SQL),
@@ -92,15 +92,21 @@ def test_jobs_match_reference_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, d), duckdb_result(sql, d), key=KEY)
 
 
-@pytest.mark.parametrize("first_key,minutes,counts", [
-    (1523937720000, 28000, [5601, 2801, 934, 467, 20, 3, 2, 1]),
-    (1509940440000, 28000, [5601, 2801, 935, 468, 20, 3, 1, 1]),
-    (1502942400000, 28000, [5600, 2800, 934, 467, 20, 4, 2, 1]),
-    (1562328000000, 28000, [5600, 2800, 934, 467, 20, 4, 1, 1]),
-    (1597125600000, 28000, [5600, 2800, 934, 467, 20, 3, 1, 1]),
-])
-def test_bucket_counts_of_a_dense_minute_grid(spark, first_key, minutes, counts):
+def _bucket_counts(first_key, minutes):
+    """Distinct buckets of every width, from Python's calendar."""
+    start = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=first_key)
+    times = [start + dt.timedelta(minutes=n) for n in range(minutes)]
+    epoch_minutes = range(first_key // 60000, first_key // 60000 + minutes)
+    fixed = [len({m // width for m in epoch_minutes}) for width in (5, 10, 30, 60, 1440)]
+    return [*fixed, len({t.isocalendar()[:2] for t in times}), len({(t.year, t.month) for t in times}),
+            len({t.year for t in times})]
+
+
+# The minute before the year 2000, a leap day at noon, a Monday's first minute and a Sunday's last.
+@pytest.mark.parametrize("first_key", [946684740000, 1078056000000, 1230768000000 + 4 * 86400000, 1262563140000])
+def test_bucket_counts_of_a_dense_minute_grid(spark, first_key, minutes=25000):
     labels = ["5m", "10m", "30m", "1h", "1d", "1w", "1mo", "1yr"]
+    counts = _bucket_counts(first_key, minutes)
     grid = spark.range(minutes).select(
         F.lit("A").alias("symbol"), F.lit("1m").alias("interval"),
         (F.lit(first_key) + F.col("id") * 60000).alias("open_time"),

@@ -11,8 +11,8 @@ KEY = ["symbol", "interval", "open_time"]
 
 
 def test_repair_range_bounds(spark):
-    ranges = jobs.plan_repair_ranges(spark, data_dir("sf0.001"), as_of_ms=1783555200000).collect()
-    assert ranges and all(r["start_ms"] == 1783296000000 and r["end_ms"] == 1783555200000 for r in ranges)
+    ranges = jobs.plan_repair_ranges(spark, data_dir("sf0.001"), as_of_ms=1_700_000_000_000).collect()
+    assert ranges and all(r["end_ms"] - r["start_ms"] == 3 * 86_400_000 and r["end_ms"] == 1_700_000_000_000 for r in ranges)
     assert {r["reason"] for r in ranges} == {"repair"} and {r["interval"] for r in ranges} == {"1m"}
 
 

@@ -86,6 +86,40 @@ def test_daily_update_matches_model(spark, folder):
     assert_same_rows(jobs.daily_update(spark, data_dir(folder)), list(model.archive.values()), key=KEY)
 
 
+def test_a_run_cut_off_anywhere_ends_like_an_unbroken_one(spark, monkeypatch):
+    from barkeep.sources.archive import BarArchive
+    d = data_dir("sf0.001")
+    unbroken = jobs._run(spark, d, "test-unbroken", DEFAULT_AS_OF_MS)
+    jobs.run_scheduled_update(unbroken)
+    ws = jobs.archive_from_candles(spark, d, "test-cut-off")
+    upsert, calls = BarArchive.upsert, []
+
+    def failing(self, *args, **kwargs):
+        calls.append(len(calls))
+        if len(calls) in (1, 3, 6):  # before the first load, and between its base and derived bars
+            raise InterruptedError
+        return upsert(self, *args, **kwargs)
+
+    monkeypatch.setattr(BarArchive, "upsert", failing)
+    for attempt in range(4):
+        run = jobs._resume(spark, d, ws, DEFAULT_AS_OF_MS)
+        try:
+            jobs.run_scheduled_update(run)
+        except InterruptedError:
+            continue
+    assert attempt == 3 and len(calls) > 6
+    assert_same_rows(ws.archive.read(), [r.asDict() for r in unbroken.archive.read().collect()], key=KEY)
+    assert_same_rows(run.state, [r.asDict() for r in unbroken.state.collect()], key=["series_key"])
+
+
+def test_stopping_after_every_load_changes_nothing(spark):
+    d = data_dir("odd")
+    ws = jobs.archive_from_candles(spark, d, "test-known-gaps")
+    unbroken = jobs._resume(spark, d, ws, DEFAULT_AS_OF_MS, skip_known_gaps=True)
+    jobs.run_scheduled_update(unbroken)
+    assert_same_rows(jobs.resume_update(spark, d), [r.asDict() for r in unbroken.state.collect()], key=["series_key"])
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_backfill_until_done_matches_model(spark, folder):
     model = Model(folder)
