@@ -102,8 +102,8 @@ def find_gaps(keys: DataFrame) -> DataFrame:
     return _as_gaps(hole_pairs(keys))
 
 
-def coverage(keys: DataFrame) -> DataFrame:
-    """Extent, bar count, number of holes, missing bars and longest hole per series.
+def bar_counts(keys: DataFrame) -> DataFrame:
+    """First and last key and the exact number of distinct keys per series.
 
     ``keys`` may hold repeated keys: distinct grid keys come from the chunk
     bitmaps and only keys off the grid are de-duplicated directly.
@@ -112,15 +112,20 @@ def coverage(keys: DataFrame) -> DataFrame:
     off_grid = (keys.select(*BAR_KEY).withColumn("_step", required_width(F.col("interval")))
                 .where(F.pmod(F.col("open_time"), F.col("_step")) != 0)
                 .groupBy(*SERIES).agg(F.count_distinct("open_time").alias("_off_keys")))
-    extent = (profile.groupBy(*SERIES).agg(F.min("_lo").alias("first_open_time"),
+    return (profile.groupBy(*SERIES).agg(F.min("_lo").alias("first_open_time"),
                                            F.max("_hi").alias("last_open_time"),
                                            F.sum("_grid_keys").alias("_grid_keys"))
-              .join(off_grid, list(SERIES), "left")
-              .withColumn("bars", (F.col("_grid_keys") + F.coalesce(F.col("_off_keys"), F.lit(0))).cast("long")))
+            .join(off_grid, list(SERIES), "left")
+            .withColumn("bars", (F.col("_grid_keys") + F.coalesce(F.col("_off_keys"), F.lit(0))).cast("long"))
+            .select(*SERIES, "first_open_time", "last_open_time", "bars"))
+
+
+def coverage(keys: DataFrame) -> DataFrame:
+    """Extent, bar count, number of holes, missing bars and longest hole per series."""
     holes = find_gaps(keys).groupBy(*SERIES).agg(F.count(F.lit(1)).alias("gaps"),
                                                  F.sum("missing_bars").alias("missing_bars"),
                                                  F.max("missing_bars").alias("longest_gap_bars"))
-    return (extent.join(holes, list(SERIES), "left")
+    return (bar_counts(keys).join(holes, list(SERIES), "left")
             .select(*SERIES, "first_open_time", "last_open_time", "bars",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                       for c in ("gaps", "missing_bars", "longest_gap_bars")]))
@@ -199,9 +204,3 @@ def merge_known_gaps(known_gaps: DataFrame, holes: DataFrame) -> DataFrame:
     cols = [*SERIES, "gap_start_ms", "gap_end_ms"]
     return (known_gaps.select(*cols, "noted_at").unionByName(holes.select(*cols, "noted_at"))
             .groupBy(*cols).agg(F.min("noted_at").alias("noted_at")))
-
-
-def approx_bars(bars: DataFrame, rsd: float = 0.007) -> DataFrame:
-    """Estimated distinct open_time per series (HyperLogLog++), without shuffling keys."""
-    return bars.groupBy(*SERIES).agg(
-        F.approx_count_distinct("open_time", rsd).cast("double").alias("approx_bars"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.operators.batches import affected_base_rows, touched_buckets
-from barkeep.operators.resample import (base_only, bucket_aggregates, canonical_layout, check_targets,
+from barkeep.operators.resample import (OHLC, base_only, bucket_aggregates, canonical_layout, check_targets,
                                         drop_incomplete, with_buckets)
 from barkeep.settings import BASE_INTERVAL
 
@@ -41,38 +41,27 @@ def derived_bars_per_run(stored: DataFrame, decoded: DataFrame, labels,
     """Per run (batch_seq): derived bars in the buckets the run touches,
     counted on the bars after every run up to and including it is applied.
 
-    One distributed plan for all runs: every version of a base bar (stored
-    rows, then landed rows with their run) is bucketed per target and joined
-    to the buckets each run touches, keeping versions of that run or earlier;
-    the winner per (run, key) decides the bucket's prices, and a bucket counts
-    when its open, high, low and close all have a value.
+    Kept as running counts instead of replaying the runs: every version of a base bar
+    adds to its bucket which prices it has, less what the key's version before had.
+    Summed up in run order, a bucket knows after each run how many of its bars have an
+    open, high, low and close; it counts when none of the four is missing.
     """
     labels = check_targets(labels)
-    touched = (with_buckets(decoded.select("batch_seq", "symbol", "interval", "open_time"), labels)
-               .select(F.col("batch_seq").alias("run"), "symbol", "target", "bucket").distinct())
+    key = ["symbol", "open_time"]
+    has = [F.col(c).isNotNull().cast("long").alias(c) for c in OHLC]
     # Stored bars outside the touched series' years (and one either side) can
-    # not fall in a touched bucket; dropping them first keeps the per-target
-    # explode and the join to the batch's neighbourhood.
-    stored = affected_base_rows(base_only(stored, base_interval), decoded)
-    stored_v = base_only(stored, base_interval).select(
-        "symbol", "open_time", "open", "high", "low", "close",
-        F.lit(0).alias("source_rank"), F.lit(None).cast("long").alias("batch_seq"),
-        F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("long").alias("page_id"),
-        F.lit(None).cast("int").alias("position"))
-    landed_v = base_only(decoded, base_interval).select(
-        "symbol", "open_time", "open", "high", "low", "close", F.lit(1).alias("source_rank"),
-        "batch_seq", "landed_at", "page_id", "position")
-    versions = with_buckets(stored_v.unionByName(landed_v), labels)
-    joined = versions.join(touched, ["symbol", "target", "bucket"]).where(
-        F.col("batch_seq").isNull() | (F.col("batch_seq") <= F.col("run")))
-    # The winning version per (run, key), as an aggregate with a map-side step.
-    order = F.struct(*[F.col(c) for c in ("source_rank", "batch_seq", "landed_at", "page_id", "position")])
-    winners = (joined.groupBy("run", "symbol", "target", "bucket", "open_time")
-               .agg(F.max_by(F.struct("open", "high", "low", "close"), order).alias("_w"))
-               .select("run", "symbol", "target", "bucket", "_w.*"))
-    complete = F.lit(True)
-    for c in ("open", "high", "low", "close"):
-        complete = complete & (F.max(F.col(c).isNotNull().cast("int")) == 1)
-    buckets = winners.groupBy("run", "symbol", "target", "bucket").agg(complete.alias("_complete"))
-    return (buckets.where(F.col("_complete")).groupBy("run").agg(F.count(F.lit(1)).alias("derived"))
-            .withColumnRenamed("run", "batch_seq"))
+    # not fall in a touched bucket.
+    stored_versions = base_only(affected_base_rows(base_only(stored, base_interval), decoded), base_interval).select(
+        *key, F.lit(None).cast("long").alias("run"), *has)
+    landed_versions = (base_only(decoded, base_interval).groupBy(*key, F.col("batch_seq").alias("run"))
+                       .agg(F.max_by(F.struct(*has), F.struct("landed_at", "page_id", "position")).alias("_w"))
+                       .select(*key, "run", "_w.*"))
+    in_order = Window.partitionBy(*key).orderBy(F.col("run").asc_nulls_first())
+    changes = stored_versions.unionByName(landed_versions).select(
+        *key, "run", *[(F.col(c) - F.coalesce(F.lag(c).over(in_order), F.lit(0))).alias(c) for c in OHLC])
+    per_run = (with_buckets(changes, labels).groupBy("symbol", "target", "bucket", "run")
+               .agg(*[F.sum(c).alias(c) for c in OHLC]))
+    so_far = Window.partitionBy("symbol", "target", "bucket").orderBy(F.col("run").asc_nulls_first())
+    complete = per_run.select("run", F.least(*[F.sum(c).over(so_far) for c in OHLC]).alias("least"))
+    return (complete.where(F.col("run").isNotNull() & (F.col("least") > 0))
+            .groupBy(F.col("run").alias("batch_seq")).agg(F.count(F.lit(1)).alias("derived")))

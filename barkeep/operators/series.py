@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,4 +83,9 @@ def tracked_only(bars: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def in_years(bars: DataFrame, years) -> DataFrame:
-    return bars.where(utc_year("open_time").isin([int(y) for y in years]))
+    """Bars of the given UTC years; their outer bounds reach the scan as a filter on open_time."""
+    years = sorted(int(y) for y in years)
+    if not years:
+        return bars.where(F.lit(False))
+    first, after = (int(dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000) for y in (years[0], years[-1] + 1))
+    return bars.where((F.col("open_time") >= first) & (F.col("open_time") < after) & utc_year("open_time").isin(years))

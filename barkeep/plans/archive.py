@@ -11,7 +11,7 @@ from barkeep.plans.sqlparts import BAR_SELECT, PAGES_CTE, STORED_BARS_CTE, year_
 from barkeep.plans.workspace import Workspace, archive_from_candles
 from barkeep.schema import BAR_KEY
 from barkeep.sources.pages import decoded_bars, rejected_pages
-from barkeep.sources.tables import read_stored_bars, read_table
+from barkeep.sources.tables import nan_to_null, read_stored_bars, read_table
 
 # Years read by the year scan, and the bounds of the time-range filter
 # (2025-01-01 00:00 and 2025-12-31 23:59 UTC, both inclusive).
@@ -55,8 +55,8 @@ def select_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest stored bar of every series."""
-    return latest_bars(read_stored_bars(spark, tables_dir))
+    """The newest stored bar of every series; copies of it are alike, so none are collapsed first."""
+    return latest_bars(nan_to_null(read_table(spark, tables_dir, "candles")))
 
 
 def archive_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.operators.gaps import (approx_bars, coverage, distinct_keys, find_gaps, first_gap, merge_known_gaps,
+from barkeep.operators.gaps import (bar_counts, coverage, distinct_keys, find_gaps, first_gap, merge_known_gaps,
                                     page_holes)
 from barkeep.operators.state import backfill_starts, split_series_key
 from barkeep.plans.sqlparts import PAGES_CTE
@@ -39,7 +39,7 @@ def find_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extent, bars, holes, missing bars and longest hole per stored series."""
-    return coverage(_keys(spark, tables_dir))
+    return coverage(_stored_keys(spark, tables_dir))
 
 
 def first_gap_start(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
@@ -74,8 +74,13 @@ def record_known_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct bars per stored series, for coverage monitoring at scale."""
-    return approx_bars(read_table(spark, tables_dir, "candles"))
+    """Distinct bars per stored series, for coverage monitoring at scale.
+
+    The counts are exact: a day's minutes fit in a few bit sets, which are as cheap to
+    merge as a sketch.
+    """
+    counts = bar_counts(_stored_keys(spark, tables_dir))
+    return counts.select("symbol", "interval", F.col("bars").cast("double").alias("approx_bars"))
 
 
 # Reference SQL (DuckDB) for each job's result, used by the tests.

@@ -17,7 +17,7 @@ from barkeep.plans.workspace import Workspace, write_table
 from barkeep.schema import BAR_KEY, SERIES
 from barkeep.settings import DEFAULT_AS_OF_MS, REPAIR_LOOKBACK_MS
 from barkeep.sources.pages import classify_pages, decoded_bars, rejected_pages
-from barkeep.sources.tables import collect_enabled_targets, read_stored_bars, read_table
+from barkeep.sources.tables import collect_enabled_targets, nan_to_null, read_stored_bars, read_table
 
 
 def _labels(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -62,7 +62,7 @@ def plan_repair_ranges(spark: SparkSession, tables_dir: str, as_of_ms: int = DEF
 
 def slice_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each requested load range, its earliest stored bars up to the page limit."""
-    return slice_ranges(read_stored_bars(spark, tables_dir), read_table(spark, tables_dir, "load_ranges"))
+    return slice_ranges(nan_to_null(read_table(spark, tables_dir, "candles")), read_table(spark, tables_dir, "load_ranges"))
 
 
 def pages_to_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,6 +130,7 @@ TARGETS_SCHEMA = T.StructType(
 
 TABLE_SCHEMAS = {
     "candles": BAR_SCHEMA,
+    "derived_candles": BAR_SCHEMA,
     "kline_pages": PAGES_SCHEMA,
     "series_state": STATE_SCHEMA,
     "markets": MARKETS_SCHEMA,

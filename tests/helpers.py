@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("candles", "kline_pages", "series_state", "markets", "load_ranges",
+TABLES = ("candles", "derived_candles", "kline_pages", "series_state", "markets", "load_ranges",
           "known_gaps", "target_intervals")
 
 

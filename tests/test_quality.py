@@ -24,6 +24,7 @@ def test_quality_flags(spark):
 @pytest.mark.parametrize("job,sql,key", [
     (jobs.bar_quality_report, jobs.BAR_QUALITY_REPORT_SQL, ["symbol", "interval"]),
     (jobs.stale_markets, jobs.STALE_MARKETS_SQL, ["symbol"]),
+    (jobs.derived_drift, jobs.DERIVED_DRIFT_SQL, ["symbol", "interval", "open_time"]),
 ])
 def test_jobs_match_reference_sql(spark, folder, job, sql, key):
     d = data_dir(folder)
