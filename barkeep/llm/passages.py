@@ -38,7 +38,7 @@ SPAN = 5
 MOST_CELLS = 1 << 28
 CHUNK = 1 << 16
 ROWS = 2
-FLUSH = 1 << 22
+FLUSH = 1 << 20
 
 
 def anchored_windows(words: Words, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
