@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,21 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Put the folder of this package on the path of Python workers.
+
+    That suffices where executors see the same folder. Elsewhere the package must be
+    installed or shipped (``--py-files``).
+    """
+    root = str(Path(__file__).resolve().parents[2])
+    environment = spark.sparkContext.environment
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([root, *known])
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    let_workers_import(spark)
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
@@ -23,6 +40,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage with a table that survives a lost executor, and gives
     Spark its true size for choosing joins.
     """
+    let_workers_import(df.sparkSession)
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
