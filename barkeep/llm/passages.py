@@ -38,7 +38,7 @@ SPAN = 5
 MOST_CELLS = 1 << 28
 CHUNK = 1 << 16
 ROWS = 2
-FLUSH = 1 << 20
+FLUSH = 1 << 22
 
 
 def anchored_windows(words: Words, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,8 +142,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kind = texts.schema["id"].dataType.simpleString()
     windows = single.where("id IS NOT NULL").select("id", "text").mapInArrow(candidates, f"id {kind}, window bigint")
     # Saved, so that the join is planned by its size and can split a window that very many documents have.
-    owners = saved(windows.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-                   .where("first_id < last_id").select("window", "first_id"), "window-owners")
+    owners = saved(windows.groupBy("window").agg(F.min("id").alias("first_id")), "window-owners")
     removed = (windows.join(owners, "window").where("first_id < id")
                .groupBy("id").agg(F.collect_set("window").alias("windows")).withColumnRenamed("id", "of_id"))
 
