@@ -72,9 +72,11 @@ def repeated_cells(texts: DataFrame, cells: int) -> np.ndarray:
         size = 0
         for batch in batches:
             for part in text_slices(batch, 0):
-                anchors = anchored_windows(Words(part.column(0)))[2]
+                _, first, anchors = anchored_windows(Words(part.column(0)))
                 if len(anchors):
-                    anchors = anchors[np.concatenate([[True], anchors[1:] != anchors[:-1]])]
+                    # A run of equal anchors counts once in each text; only at text borders do first words skip places.
+                    starts = (anchors[1:] != anchors[:-1]) | (first[1:] != first[:-1] + 1)
+                    anchors = anchors[np.concatenate([[True], starts])]
                     held += _cells(anchors, cells)
                     size += ROWS * len(anchors)
                 if size >= FLUSH:

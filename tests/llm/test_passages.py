@@ -37,6 +37,18 @@ def test_a_full_sketch_loses_nothing(spark, monkeypatch):
     assert as_dict(remove_repeats(docs)) == plain(rows)
 
 
+def test_neighbours_that_share_one_window(spark):
+    # Made-up words; each pair of texts shares one window, which ends the first and begins the second.
+    rows = []
+    for i in range(0, 40, 2):
+        window = " ".join(f"w{i}x{k}" for k in range(WIDTH))
+        rows += [(i, window), (i + 1, f"{window} more{i}")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)
+    found = as_dict(remove_repeats(docs))
+    assert found == plain(rows)
+    assert [found[i][1] for i in range(4)] == [0, WIDTH, 0, WIDTH]
+
+
 def test_odd_and_empty_tables(odd, nothing):
     rows = remove_repeats(odd).collect()
     assert len(rows) == odd.count()
