@@ -5,7 +5,7 @@ number of tokens and its first ``LEADING`` tokens, where tokens with a digit (nu
 dates, addresses, versions) count as a variable field. Lines of a leaf that vary in other
 fields too are generalised: the template keeps, at every place, the token of more than
 half of the leaf's lines, and a line belongs to it when at least ``alike`` of its tokens
-agree. Any other line is a template of its own, up to its variable fields. Templates found
+agree, and more than half of those after the leading ones, which agree in the whole leaf. Any other line is a template of its own, up to its variable fields. Templates found
 in at least ``least_documents`` documents are dropped everywhere, the first time included.
 
 Only hashes of all lines are shuffled to find leaves with enough documents; tokens follow
@@ -59,10 +59,16 @@ def _leaf_templates(lines: DataFrame) -> DataFrame:
     return winners.groupBy(F.col("leaf").alias("of_leaf")).agg(sorted_places["token"].alias("template"))
 
 
-def _agreement() -> Column:
-    """Share of a line's tokens that equal its leaf's template."""
+def _belongs(agreeing: Column, alike: float) -> Column:
+    """Whether so many agreeing tokens, the leading ones included, make a line part of a template."""
+    size = F.size("tokens")
+    return (agreeing / size >= alike) & (2 * (agreeing - LEADING) > size - LEADING)
+
+
+def _agreeing() -> Column:
+    """How many of a line's tokens equal its leaf's template."""
     equal = F.zip_with("tokens", "template", lambda token, common: F.coalesce((token == common).cast("int"), F.lit(0)))
-    return F.aggregate(equal, F.lit(0), lambda a, b: a + b) / F.size("tokens")
+    return F.aggregate(equal, F.lit(0), lambda a, b: a + b)
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, alike: float = ALIKE,
@@ -73,7 +79,7 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     busy = saved(_parsed_lines(texts).join(leaves, F.col("leaf") == F.col("frequent")).drop("frequent"), "busy-lines")
     templates = saved(_leaf_templates(busy), "line-templates")
     matched = busy.join(templates, F.col("leaf") == F.col("of_leaf")).select(
-        "id", "place", F.when(_agreement() >= alike, F.col("leaf")).otherwise(F.col("own")).alias("template"))
+        "id", "place", F.when(_belongs(_agreeing(), alike), F.col("leaf")).otherwise(F.col("own")).alias("template"))
     matched = saved(matched, "line-matches")
     recurring = saved(_in_documents(matched, "template", least_documents), "recurring-lines")
     dropped = (matched.join(recurring, F.col("template") == F.col("frequent"))

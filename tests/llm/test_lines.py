@@ -21,6 +21,13 @@ def test_templates_with_fields_are_dropped(spark):
         assert (row.n_lines, row.n_dropped) == (sum(map(bool, lines)), len(lines) - len(kept))
 
 
+def test_short_lines_with_a_common_beginning_stay(spark):
+    # Made-up sentences of five words that differ in the last one only.
+    rows = [(i, f"He went to the place{chr(97 + i)}\nHe came from the sea") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    assert {r.doc_id: r.kept_text for r in drop_recurring_lines(docs).collect()} == {i: text.split("\n")[0] for i, text in rows}
+
+
 def test_odd_and_empty_tables(odd, nothing):
     texts = {r.doc_id: r.text or "" for r in odd.collect()}
     rows = drop_recurring_lines(odd).collect()
