@@ -5,8 +5,14 @@ number of tokens and its first ``LEADING`` tokens, where tokens with a digit (nu
 dates, addresses, versions) count as a variable field. Lines of a leaf that vary in other
 fields too are generalised: the template keeps, at every place, the token of more than
 half of the leaf's lines, and a line belongs to it when at least ``alike`` of its tokens
-agree, and more than half of those after the leading ones, which agree in the whole leaf. Any other line is a template of its own, up to its variable fields. Templates found
-in at least ``least_documents`` documents are dropped everywhere, the first time included.
+agree, and more than half of those after the leading ones, which agree in the whole leaf. Any other line is a template of its own, up to its variable fields.
+
+A leaf can hold several templates, so each line is also generalised by itself: its tokens are
+left out one after another, the rarest in the leaf first, as long as enough remain. Lines that
+differ in a field meet in the form without it. Distinct lines count here, so a frequent line
+weighs no more than others.
+
+Templates found in at least ``least_documents`` documents are dropped everywhere, the first time included.
 
 Only hashes of all lines are shuffled to find leaves with enough documents; tokens follow
 for the lines of those leaves alone. All counts aggregate partially first, so a line in a
@@ -59,9 +65,8 @@ def _leaf_templates(lines: DataFrame) -> DataFrame:
     return winners.groupBy(F.col("leaf").alias("of_leaf")).agg(sorted_places["token"].alias("template"))
 
 
-def _belongs(agreeing: Column, alike: float) -> Column:
-    """Whether so many agreeing tokens, the leading ones included, make a line part of a template."""
-    size = F.size("tokens")
+def _belongs(agreeing: Column, size: Column, alike: float) -> Column:
+    """Whether so many agreeing tokens of ``size``, the leading ones included, make a line part of a template."""
     return (agreeing / size >= alike) & (2 * (agreeing - LEADING) > size - LEADING)
 
 
@@ -71,6 +76,23 @@ def _agreeing() -> Column:
     return F.aggregate(equal, F.lit(0), lambda a, b: a + b)
 
 
+def _general_forms(lines: DataFrame, alike: float) -> DataFrame:
+    """Hashes of each distinct line without its rarest tokens, as (of_own, forms)."""
+    tokens = lines.select("leaf", "own", "tokens").distinct().select(
+        "leaf", "own", F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token"))
+    shared = tokens.groupBy("leaf", "at", "token").agg(F.count("*").alias("votes")).where("votes > 1")
+    ranked = (tokens.join(shared, ["leaf", "at", "token"]).groupBy("own", "leaf", "size")
+              .agg(F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("rank"), "at", "token"))).alias("ranked")))
+    lengths = F.filter(F.sequence(F.lit(1), F.size("ranked")),
+                       lambda n: (n < F.col("size")) & _belongs(n, F.col("size"), alike))
+
+    def form(n: Column) -> Column:
+        kept = F.transform(F.slice("ranked", 1, n), lambda token: F.struct(token["at"], token["token"]))
+        return F.xxhash64("leaf", F.sort_array(kept))
+
+    return ranked.select(F.col("own").alias("of_own"), F.transform(lengths, form).alias("forms")).where(F.size("forms") > 0)
+
+
 def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, alike: float = ALIKE,
                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, n_lines, n_dropped and the kept_text."""
@@ -79,8 +101,11 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     busy = saved(_parsed_lines(texts).join(leaves, F.col("leaf") == F.col("frequent")).drop("frequent"), "busy-lines")
     templates = saved(_leaf_templates(busy), "line-templates")
     matched = busy.join(templates, F.col("leaf") == F.col("of_leaf")).select(
-        "id", "place", F.when(_belongs(_agreeing(), alike), F.col("leaf")).otherwise(F.col("own")).alias("template"))
-    matched = saved(matched, "line-matches")
+        "id", "place", F.when(_belongs(_agreeing(), F.size("tokens"), alike), F.col("leaf")).otherwise(F.col("own")).alias("template"), "own")
+    forms = saved(_general_forms(busy, alike), "line-forms")
+    every = F.concat(F.array("template"), F.coalesce("forms", F.array().cast("array<bigint>")))
+    matched = saved(matched.join(forms, F.col("own") == F.col("of_own"), "left")
+                    .select("id", "place", F.explode(every).alias("template")), "line-matches")
     recurring = saved(_in_documents(matched, "template", least_documents), "recurring-lines")
     dropped = (matched.join(recurring, F.col("template") == F.col("frequent"))
                .groupBy(F.col("id").alias("of_id")).agg(F.collect_set("place").alias("dropped")))

@@ -28,6 +28,16 @@ def test_short_lines_with_a_common_beginning_stay(spark):
     assert {r.doc_id: r.kept_text for r in drop_recurring_lines(docs).collect()} == {i: text.split("\n")[0] for i, text in rows}
 
 
+def test_several_templates_with_one_beginning(spark):
+    # Made-up notices with made-up names; the two templates are equally frequent, and some names occur in both.
+    rows = []
+    for i in range(40):
+        name = "".join(chr(97 + int(digit)) for digit in f"{i // 2 if i < 8 else i:03d}")
+        rows.append((i, f"Posted by the editor {name} {'for our weekly readers' if i % 2 else 'in the news section'}\nown{name}"))
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    assert {r.doc_id: r.kept_text for r in drop_recurring_lines(docs).collect()} == {i: text.split("\n")[1] for i, text in rows}
+
+
 def test_odd_and_empty_tables(odd, nothing):
     texts = {r.doc_id: r.text or "" for r in odd.collect()}
     rows = drop_recurring_lines(odd).collect()
