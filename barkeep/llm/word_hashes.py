@@ -26,7 +26,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_of_base(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse modulo 2^64."""
     inverse = pow(BASE, -1, 1 << 64)
     return tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, x, np.uint64)]))
@@ -47,7 +47,7 @@ class Words:
         border[offsets] = True
         starts = np.flatnonzero(solid & (border | ~np.concatenate([[False], solid[:-1]])))
         stops = np.flatnonzero(solid[:-1] & (border[1:] | ~solid[1:])) + 1
-        powers, inverses = _powers(max(SLICE_BYTES, 1 << size.bit_length()))
+        powers, inverses = powers_of_base(max(SLICE_BYTES, 1 << size.bit_length()))
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:size], out=sums[1:])
         self.hashes = mix((sums[stops] - sums[starts]) * inverses[starts])
