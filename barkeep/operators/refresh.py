@@ -1,14 +1,55 @@
-"""Incremental refresh of derived bars for the buckets a batch touches."""
+"""Incremental refresh of derived bars for the buckets a batch touches.
+
+:func:`refresh_archive` maintains an archive: it reads the minutes of the touched days only, and
+combines longer bars from daily summaries. :func:`refresh_buckets` works on any table of base bars.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barkeep.functions.time import DAY_MS, floor_to, utc_year
 from barkeep.operators.batches import affected_base_rows, touched_buckets
+from barkeep.operators.days import as_summaries, bars_of_days, ensure_days, key_aggregates
 from barkeep.operators.resample import (OHLC, base_only, bucket_aggregates, canonical_layout, check_targets,
                                         drop_incomplete, with_buckets)
+from barkeep.schema import BAR_COLUMNS, BAR_KEY
 from barkeep.settings import BASE_INTERVAL
+from barkeep.sources.archive import BarArchive
+
+# Intervals longer than a day, combined from daily summaries.
+COMBINED = ("1w", "1mo", "1yr")
+
+
+def refresh_archive(archive: BarArchive, batch: DataFrame, labels, base_interval: str = BASE_INTERVAL) -> DataFrame:
+    """Bring derived bars and daily summaries up to date after ``batch`` was written to the archive.
+
+    Returns the derived bars of the touched buckets. A touched bucket that no longer yields
+    a bar is removed.
+    """
+    labels = check_targets(labels)
+    ensure_days(archive, base_interval)
+    batch = base_only(batch, base_interval)
+    days = batch.select("symbol", floor_to("open_time", DAY_MS).alias("day")).distinct().checkpoint(eager=True)
+    short = [label for label in labels if label not in COMBINED]
+    long = [label for label in labels if label in COMBINED]
+    parts = (with_buckets(bars_of_days(archive, days, base_interval), list(dict.fromkeys([*short, "1d"])))
+             .groupBy("symbol", "target", "bucket").agg(*bucket_aggregates(), *key_aggregates(base_interval)).checkpoint(eager=True))
+    fresh_days = as_summaries(parts.where(F.col("target") == "1d"))
+    touched = touched_buckets(batch, labels)
+    fresh = canonical_layout(drop_incomplete(parts.where(F.col("target").isin(short))))
+    if long:
+        years = [row["near"] for row in days.select(F.explode(F.sequence(utc_year("day") - 1, utc_year("day") + 1)).alias("near"))
+                 .distinct().collect()]
+        # A week can straddle a year edge.
+        all_days = (archive.read_days(years=years or [0]).join(fresh_days, ["symbol", "open_time"], "left_anti")
+                    .unionByName(fresh_days))
+        combined = with_buckets(all_days, long).groupBy("symbol", "target", "bucket").agg(*bucket_aggregates())
+        fresh = fresh.unionByName(canonical_layout(drop_incomplete(combined)))
+    fresh = fresh.join(touched, list(BAR_KEY), "left_semi").select(*BAR_COLUMNS).checkpoint(eager=True)
+    archive.upsert(fresh.unionByName(fresh_days, allowMissingColumns=True), removals=touched)
+    return fresh
 
 
 def refresh_buckets(base_after: DataFrame, decoded: DataFrame, labels,

@@ -1,9 +1,8 @@
 """Roll base bars up to coarser OHLCV bars.
 
-One ``groupBy`` over (symbol, interval label, bucket start) computes every
-requested target from the base bars in a single scan and a single shuffle.
-Each target is derived from the base bars themselves, never from another
-target's output: weeks do not nest in months, and a bucket dropped for a
+All requested targets come from a single scan. Aggregates of buckets combine: bars are first
+summed up by five minutes, which nest in every target, so that each target copies and
+shuffles these few rows instead of all bars. Incomplete buckets are dropped only at the end: a bucket dropped for a
 missing price would take its volumes with it.
 
 Rules per bucket: ``open`` is the open of the earliest bar with a non-NULL
@@ -74,17 +73,19 @@ def bucket_aggregates() -> list[Column]:
 
 def resample_buckets(base: DataFrame, labels: list[str]) -> DataFrame:
     """Every non-empty bucket of every label, before incomplete buckets are dropped."""
-    return (with_buckets(base, labels)
-            .groupBy("symbol", "target", "bucket")
-            .agg(*bucket_aggregates(), F.count(F.lit(1)).alias("bars")))
+    bars = F.count(F.lit(1))
+    if len(labels) > 1:
+        base = (with_buckets(base, ["5m"]).groupBy("symbol", "bucket").agg(*bucket_aggregates(), bars.alias("bars"))
+                .withColumnRenamed("bucket", "open_time"))
+        bars = F.sum("bars")
+    return with_buckets(base, labels).groupBy("symbol", "target", "bucket").agg(*bucket_aggregates(), bars.alias("bars"))
 
 
-def canonical_layout(bars: DataFrame) -> DataFrame:
-    """The 13 bar columns in stored order and types, labelled with the target."""
+def canonical_layout(bars: DataFrame, others: Iterable[str] = ()) -> DataFrame:
+    """The 13 bar columns in stored order and types, labelled with the target; then any ``others``."""
     renamed = bars.withColumnRenamed("target", "interval").withColumnRenamed("bucket", "open_time")
     return renamed.select(
-        *[F.col(c).cast(t) for c, t in zip(BAR_COLUMNS, _BAR_TYPES)]
-    )
+        *[F.col(c).cast(t) for c, t in zip(BAR_COLUMNS, _BAR_TYPES)], *others)
 
 
 _BAR_TYPES = ("string", "string", "long", "double", "double", "double", "double", "double",

@@ -1,7 +1,7 @@
 """Derived-bar jobs: roll the stored one-minute bars up to coarser intervals.
 
 Each job reads ``candles`` (copies collapsed, NaN read as NULL), derives the
-target bars in one aggregation and upserts them into the derived archive
+target bars and writes them as a derived archive
 under the target label. The returned frame is what the archive holds for
 those labels afterwards.
 """
@@ -18,10 +18,10 @@ from barkeep.plans.sqlparts import ENABLED_LABELS, STORED_BARS_CTE, bucket_sql,
 
 
 def derive_into_archive(spark: SparkSession, base: DataFrame, labels: list[str], purpose: str) -> DataFrame:
-    """Resample ``base`` to ``labels``, upsert into a derived archive, read back."""
+    """Resample ``base`` to ``labels``, write them as a derived archive, read back."""
     bars = resample(base, labels)
     ws = Workspace.create(spark, purpose)
-    ws.archive.upsert(bars)
+    ws.archive.write_new(bars)
     return ws.archive.read_bars(intervals=labels)
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from barkeep.operators.batches import affected_base_rows, batch_extent, touched_buckets
 from barkeep.operators.ranges import slice_ranges
-from barkeep.operators.refresh import derived_bars_per_run, derived_counts, refresh_buckets
+from barkeep.operators.refresh import derived_bars_per_run, derived_counts, refresh_archive, refresh_buckets
 from barkeep.operators.resample import check_targets, resample
 from barkeep.operators.state import drift, fresh_state, merge_extents, reconcile, repair_ranges
 from barkeep.operators.versions import apply_batch, upstream_view
 from barkeep.plans.sqlparts import (BAR_SELECT, ENABLED_LABELS, PAGES_CTE, STORED_BARS_CTE, bucket_sql,
                                     resample_sql)
-from barkeep.plans.workspace import Workspace, write_table
+from barkeep.plans.workspace import Workspace, with_rollups, write_table
 from barkeep.schema import BAR_KEY, SERIES
 from barkeep.settings import DEFAULT_AS_OF_MS, REPAIR_LOOKBACK_MS
 from barkeep.sources.pages import classify_pages, decoded_bars, rejected_pages
@@ -94,11 +94,10 @@ def _label_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_derived(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Derived bars recomputed for the buckets the landed batch touches.
 
-    The workspace archive starts as the stored base bars and their full
-    rollup; the batch is upserted into the base, then only touched buckets
-    are recomputed from every base bar of the bucket and upserted into the
-    derived partitions (a touched bucket that no longer yields a bar is
-    removed). Returns the derived bars of the touched buckets.
+    The workspace archive starts as the stored base bars, their full rollup and daily
+    summaries; the batch is upserted into the base, then only touched buckets
+    are recomputed, from the minutes of touched days and the summaries of others (a touched bucket that no longer
+    yields a bar is removed). Returns the derived bars of the touched buckets.
     """
     labels = _labels(spark, tables_dir)
     pages = read_table(spark, tables_dir, "kline_pages")
@@ -106,12 +105,10 @@ def refresh_derived(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = decoded_bars(pages).checkpoint(eager=True)
     ws = Workspace.create(spark, "refresh")
     stored = read_stored_bars(spark, tables_dir)
-    ws.archive.write_new(stored.unionByName(resample(stored, labels)))
+    ws.archive.write_new(with_rollups(stored, labels))
     ws.archive.upsert(decoded)
-    touched = touched_buckets(decoded, labels)
-    fresh = refresh_buckets(ws.archive.read(intervals=["1m"]), decoded, labels)
-    ws.archive.upsert(fresh, removals=touched)
-    return ws.archive.read_bars(intervals=labels).join(touched, list(BAR_KEY), "left_semi")
+    refresh_archive(ws.archive, decoded, labels)
+    return ws.archive.read_bars(intervals=labels).join(touched_buckets(decoded, labels), list(BAR_KEY), "left_semi")
 
 
 def rebuild_derived_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

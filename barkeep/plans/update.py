@@ -19,10 +19,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.operators.batches import batch_extent, touched_buckets
+from barkeep.operators.batches import batch_extent
 from barkeep.operators.gaps import merge_known_gaps
 from barkeep.operators.ranges import first_rows_per_series
-from barkeep.operators.refresh import derived_counts, refresh_buckets
+from barkeep.operators.refresh import derived_counts, refresh_archive
 from barkeep.operators.resample import check_targets
 from barkeep.operators.series import tracked_only
 from barkeep.operators.state import backfill_starts, merge_extents, series_key, state_layout
@@ -69,8 +69,7 @@ class ArchiveUpdate:
     def _apply(self, bars: DataFrame, count_new: bool) -> DataFrame:
         """Write one load of base bars and what derives from it; extents and counts per series."""
         stats = self.archive.upsert(bars, with_stats=count_new)
-        fresh = refresh_buckets(self.archive.read(intervals=[self.base_interval]), bars, self.labels).checkpoint(eager=True)
-        self.archive.upsert(fresh, removals=touched_buckets(bars, self.labels))
+        fresh = refresh_archive(self.archive, bars, self.labels, self.base_interval)
         result = (batch_extent(bars).join(derived_counts(fresh), "symbol", "left")
                   .withColumn("rows_written", F.col("rows") + F.coalesce(F.col("derived_bars"), F.lit(0)))
                   .drop("derived_bars"))

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barkeep.operators.days import day_summaries
+from barkeep.operators.resample import resample
 from barkeep.session import new_work_dir
 from barkeep.sources.archive import BarArchive
 from barkeep.sources.tables import read_stored_bars
@@ -32,6 +34,12 @@ class Workspace:
         return f"{self.root}/{name}"
 
 
+def with_rollups(bars: DataFrame, labels) -> DataFrame:
+    """Base bars with their derived bars and daily summaries: the content of a complete archive."""
+    return (bars.unionByName(resample(bars, labels))
+            .unionByName(day_summaries(bars), allowMissingColumns=True))
+
+
 def archive_from_candles(spark: SparkSession, tables_dir: str, purpose: str) -> Workspace:
     """A workspace whose archive starts as the stored ``candles`` table.
 

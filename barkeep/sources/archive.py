@@ -1,76 +1,90 @@
 """The bar archive: a Parquet dataset partitioned by symbol, interval and UTC year.
 
-Base and derived bars share one dataset, ``<root>/symbol=S/interval=I/year=Y``.
+Base and derived bars share one dataset. Every write puts the partitions it replaces into
+folders of its own, ``<root>/write=W/symbol=S/interval=I/year=Y``, and then publishes a new
+list of the folders that hold the current bars. The list appears in one step, so a write that
+is stopped anywhere leaves the archive as it was, and a reader never sees half of a write.
+Folders that no list names any more stay until whoever runs the storage removes them
+(:meth:`BarArchive.unused_folders`). One writer at a time is assumed; a second one fails.
+
+Bars of a day or more are few: a market has one yearly bar per year. Their markets share a
+fixed number of folders (``symbol=group-NN``), for weeks and longer with all years in one, so
+that the number of files doesn't grow with markets times years.
+
 Every bar is stored with the version it came from (run, landing time, page and
 position; null for plain loads), so that a late page can be compared with what is
-stored. Files are sorted by ``open_time``.
+stored. Files are sorted by ``open_time``. A removed bar leaves a row marked ``removed``,
+which reads skip.
 
-Reads pass the schema (partition inference would read ``interval=1d`` as a number)
-and filter on partition columns so Spark prunes folders. Writes rewrite only the
-partitions that receive rows (dynamic partition overwrite). A removed bar leaves a
-row marked ``removed``, which reads skip: an overwrite needs a row to name the
-partition, and the mark replaces the bar even when it was the last of its year.
+Next to the bars, the archive keeps one row per series and UTC day of base bars
+(:data:`DAYS`): the day's aggregate, from which weeks, months and years are combined, and the
+extent and number of its keys, from which holes are found without reading the bars.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barkeep.functions.time import utc_year
 from barkeep.schema import ARCHIVE_PARTITIONS, ARCHIVE_SCHEMA, BAR_COLUMNS, BAR_KEY, BAR_SCHEMA
-from barkeep.session import path_exists
+from barkeep.sources.files import last_matching_path, matching_paths, publish_lines, read_lines
 
 _VERSION_TYPES = {"batch_seq": "long", "landed_at": "timestamp", "page_id": "long", "position": "int"}
 # Columns that order competing versions of one bar, highest wins: first the kind of
 # version (see BarArchive.upsert), then the run, the landing time, the page and the
 # row's position in its page.
 PRECEDENCE = ("source_rank", *_VERSION_TYPES)
+
+# The interval label under which daily summaries of base bars are kept, and what they hold besides the bar columns.
+DAYS = "days"
+DAY_KEYS = ("first_key", "last_key", "grid_keys", "other_keys")
+# Intervals whose markets share folders, and whether each year has folders of its own.
+SHARED = {DAYS: True, "1d": True, "1w": False, "1mo": False, "1yr": False}
+GROUPS = 16
+
 STORED_SCHEMA = T.StructType([
     *BAR_SCHEMA.fields, T.StructField("batch_seq", T.LongType()), T.StructField("landed_at", T.TimestampType()),
     T.StructField("page_id", T.LongType()), T.StructField("position", T.IntegerType()),
-    T.StructField("removed", T.BooleanType()), ARCHIVE_SCHEMA["year"]])
+    T.StructField("removed", T.BooleanType()), *[T.StructField(name, T.LongType()) for name in DAY_KEYS], ARCHIVE_SCHEMA["year"]])
+# Files also have the market of rows in shared folders, and paths the write they belong to.
+_FILE_SCHEMA = T.StructType([*STORED_SCHEMA.fields, T.StructField("market", T.StringType()), T.StructField("write", T.StringType())])
 
 
-def add_year(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("year", utc_year("open_time"))
+class Folder(NamedTuple):
+    """Partition values as they stand in paths, which for shared folders are not those of the bars."""
 
+    symbol: str | None
+    interval: str | None
+    year: str | None
 
-def _partition_filter(df: DataFrame, symbols=None, intervals=None, years=None) -> DataFrame:
-    if symbols is not None:
-        df = df.where(F.col("symbol").isin(list(symbols)))
-    if intervals is not None:
-        df = df.where(F.col("interval").isin(list(intervals)))
-    if years is not None:
-        df = df.where(F.col("year").isin([int(y) for y in years]))
-    return df
+    @classmethod
+    def of_path(cls, path: str) -> "Folder":
+        values = [unquote(part.split("=", 1)[1]) for part in path.split("/")[-3:]]
+        return cls(*[None if value == "__HIVE_DEFAULT_PARTITION__" else value for value in values])
 
 
-def write_sorted(bars: DataFrame, root: str) -> None:
-    """Write bars one file per partition, sorted by time.
+def _group(symbol: Column) -> Column:
+    return F.format_string("group-%02d", F.pmod(F.xxhash64(symbol), F.lit(GROUPS)))
 
-    The shuffle on the partition columns gives one writer per (symbol, interval,
-    year); a partition holds at most a year of one series, so its size is bounded by
-    the calendar whatever the market's share. The number of write tasks is given
-    explicitly: left to AQE, a small write would be coalesced into one task that
-    creates every file in turn.
-    """
-    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (_stored_layout(bars)
-     .repartition(tasks, *ARCHIVE_PARTITIONS)
-     .sortWithinPartitions(*ARCHIVE_PARTITIONS, "open_time")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*ARCHIVE_PARTITIONS)
-     .parquet(root))
+
+def _folder_columns() -> dict[str, Column]:
+    shared = F.col("interval").isin(list(SHARED))
+    timeless = F.col("interval").isin([label for label, yearly in SHARED.items() if not yearly])
+    return {"symbol": F.when(shared, _group(F.col("symbol"))).otherwise(F.col("symbol")),
+            "year": F.when(timeless, 0).otherwise(F.col("year"))}
 
 
 def _stored_layout(bars: DataFrame) -> DataFrame:
-    """Bars with the stored columns; missing version fields are null."""
+    """Bars with the stored columns; missing ones are null."""
     missing = {field.name: F.lit(None).cast(field.dataType) for field in STORED_SCHEMA
                if field.name not in bars.columns and field.name != "year"}
-    return add_year(bars.withColumns(missing)).select(*STORED_SCHEMA.names)
+    return bars.withColumns(missing).withColumn("year", utc_year("open_time")).select(*STORED_SCHEMA.names)
 
 
 def winners(versions: DataFrame, key=BAR_KEY, order=PRECEDENCE, extra_aggs=()) -> DataFrame:
@@ -90,6 +104,10 @@ def winners(versions: DataFrame, key=BAR_KEY, order=PRECEDENCE, extra_aggs=()) -
     return out.select(*key, *[F.col(f"_w.{c}").alias(c) for c in others], *extra)
 
 
+def _below_root(path: str) -> str:
+    return "/".join(path.split("/")[-4:])
+
+
 class BarArchive:
     """A partitioned Parquet archive of bars at ``root``."""
 
@@ -97,35 +115,99 @@ class BarArchive:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _newest_list(self) -> str | None:
+        return last_matching_path(self.spark, f"{self.root}/current/*.txt")
+
+    def _current(self) -> dict[Folder, str]:
+        """Path below ``root`` of every current partition."""
+        newest = self._newest_list()
+        return {Folder.of_path(path): path for path in read_lines(self.spark, newest)} if newest else {}
+
     def exists(self) -> bool:
-        return path_exists(self.spark, self.root)
+        return self._newest_list() is not None
+
+    def _read(self, folders: dict[Folder, str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        stored = (self.spark.read.schema(_FILE_SCHEMA).option("basePath", self.root)
+                  .parquet(*[f"{self.root}/{path}" for path in folders.values()]))
+        if any(folder.interval in SHARED for folder in folders):
+            stored = stored.withColumns({"symbol": F.coalesce("market", "symbol"), "year": utc_year("open_time")})
+        return stored.select(*STORED_SCHEMA.names)
 
     def _stored(self, symbols=None, intervals=None, years=None) -> DataFrame:
-        if self.exists():
-            stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.root)
-        else:
-            stored = self.spark.createDataFrame([], STORED_SCHEMA)
-        return _partition_filter(stored, symbols, intervals, years)
+        """Stored rows of the given partitions; only their folders are listed and opened."""
+        symbols, years = symbols and set(symbols), years and {str(year) for year in years}
+        chosen = {folder: path for folder, path in self._current().items()
+                  if (folder.interval != DAYS if intervals is None else folder.interval in intervals)
+                  and (not symbols or folder.interval in SHARED or folder.symbol in symbols)
+                  and (not years or folder.year == "0" or folder.year in years)}
+        stored = self._read(chosen)
+        if symbols:
+            stored = stored.where(F.col("symbol").isin(list(symbols)))
+        if years:
+            stored = stored.where(F.col("year").isin([int(year) for year in years]))
+        return stored.where(F.col("removed").isNull())
 
     def read(self, symbols=None, intervals=None, years=None) -> DataFrame:
         """Bars with their ``year``, limited to the given partitions.
 
         A missing archive or partition reads as an empty table with the same columns.
+        What is read stays as it was when this was called, whatever is written later.
         """
-        stored = self._stored(symbols, intervals, years)
-        return stored.where(F.col("removed").isNull()).select(*BAR_COLUMNS, "year")
+        return self._stored(symbols, intervals, years).select(*BAR_COLUMNS, "year")
 
     def read_bars(self, symbols=None, intervals=None, years=None) -> DataFrame:
         return self.read(symbols, intervals, years).select(*BAR_COLUMNS)
 
+    def read_days(self, years=None) -> DataFrame:
+        """The daily summaries of base bars, with their keys (see :mod:`barkeep.operators.days`)."""
+        return self._stored(intervals=[DAYS], years=years).select(*BAR_COLUMNS, *DAY_KEYS)
+
+    def has_days(self) -> bool:
+        return any(folder.interval == DAYS for folder in self._current())
+
+    def unused_folders(self) -> list[str]:
+        """Partition folders that the newest list doesn't name: replaced ones, and those of writes that were stopped."""
+        current = set(self._current().values())
+        found = matching_paths(self.spark, f"{self.root}/write=*/symbol=*/interval=*/year=*")
+        return [path for path in found if _below_root(path) not in current]
+
     def replace_partitions(self, bars: DataFrame) -> None:
         """Replace every partition that ``bars`` has rows for with exactly those
         rows (no merge with what is stored); other partitions stay as they are."""
-        write_sorted(bars.select(*BAR_COLUMNS), self.root)
+        kept = [name for name in STORED_SCHEMA.names if name in bars.columns and name not in _VERSION_TYPES and name != "year"]
+        self._write(_stored_layout(bars.select(*kept)))
 
     # An archive that does not exist has no other partitions to keep.
     write_new = replace_partitions
 
+    def _write(self, rows: DataFrame) -> None:
+        """Write one file per partition, sorted by time, and make these the current ones.
+
+        The shuffle on the partition columns gives one writer per folder; a folder holds at
+        most a year of one series, or a sixteenth of the few long bars. The number of write tasks
+        is given explicitly: left to AQE, a small write would be coalesced into one task
+        that creates every file in turn.
+        """
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        write = f"write={uuid.uuid4().hex}"
+        (rows.withColumn("market", F.when(F.col("interval").isin(list(SHARED)), F.col("symbol")))
+         .withColumns(_folder_columns())
+         .repartition(tasks, *ARCHIVE_PARTITIONS)
+         .sortWithinPartitions(*ARCHIVE_PARTITIONS, "market", "open_time")
+         .write.partitionBy(*ARCHIVE_PARTITIONS).parquet(f"{self.root}/{write}"))
+        self._publish(write)
+
+    def _publish(self, write: str) -> None:
+        """Make the partitions of ``write`` the current ones, in one step."""
+        newest = self._newest_list()
+        number = int(newest.rsplit("/", 1)[1].removesuffix(".txt")) + 1 if newest else 0
+        written = map(_below_root, matching_paths(self.spark, f"{self.root}/{write}/symbol=*/interval=*/year=*"))
+        current = self._current() | {Folder.of_path(path): path for path in written}
+        if current:
+            publish_lines(self.spark, sorted(current.values()), f"{self.root}/current/{number:012d}.txt")
+
     def upsert(self, incoming: DataFrame, removals: DataFrame | None = None,
                with_stats: bool = False) -> DataFrame | None:
         """Merge ``incoming`` bars into the archive.
@@ -141,28 +223,22 @@ class BarArchive:
         whose stored bar goes unless an incoming one exists: a derived bucket that no
         longer yields a bar.
 
-        Only partitions that receive rows or removals are read and rewritten. Years and
-        intervals of the batch, a few values bounded by the calendar, filter the
-        partitions; a join on the partition columns does the rest. The overwrite
-        commits only after every task has read its input, so a lost executor re-reads
-        the old files.
+        Only partitions that receive rows or removals are read and rewritten; their names,
+        bounded by series and calendar, come to the driver to choose the folders.
 
         With ``with_stats``, returns per partition with incoming rows: rows_submitted,
         rows_replaced (distinct incoming keys already stored), rows_after and rows_new
-        (distinct incoming keys not stored before), materialised before the overwrite.
+        (distinct incoming keys not stored before).
         """
         landed = all(name in incoming.columns for name in _VERSION_TYPES)
-        batch = (_stored_layout(incoming.select(*BAR_COLUMNS, *(_VERSION_TYPES if landed else ())))
+        extra = [name for name in DAY_KEYS if name in incoming.columns]
+        batch = (_stored_layout(incoming.select(*BAR_COLUMNS, *extra, *(_VERSION_TYPES if landed else ())))
                  .withColumns({"source_rank": F.lit(1 if landed else 3), "_from": F.lit("incoming")}))
         if removals is not None:
             marks = _stored_layout(removals.select(*BAR_KEY, *[
                 F.lit(None).cast(BAR_SCHEMA[name].dataType).alias(name) for name in BAR_COLUMNS if name not in BAR_KEY],
                 F.lit(True).alias("removed")))
             batch = batch.unionByName(marks.withColumns({"source_rank": F.lit(2), "_from": F.lit("removal")}))
-        if not self.exists():
-            merged = _merged(batch)
-            write_sorted(merged.where(F.col("removed").isNull()), self.root)
-            return _stats(merged) if with_stats else None
         batch = batch.persist()
         try:
             return self._merge(batch, with_stats)
@@ -170,20 +246,19 @@ class BarArchive:
             batch.unpersist()
 
     def _merge(self, batch: DataFrame, with_stats: bool) -> DataFrame | None:
-        reach = batch.agg(F.collect_set("interval").alias("intervals"), F.collect_set("year").alias("years")).first()
-        if not reach["years"]:
-            return self.spark.createDataFrame([], _STATS_SCHEMA) if with_stats else None
-        touched = batch.select(*ARCHIVE_PARTITIONS).distinct().where(F.col("year").isin(reach["years"]))
-        stored = (self._stored(intervals=reach["intervals"], years=reach["years"])
-                  .join(touched, list(ARCHIVE_PARTITIONS), "left_semi")
-                  .withColumns({"source_rank": F.col("batch_seq").isNotNull().cast("int"), "_from": F.lit("stored")}))
-        merged = _merged(batch.unionByName(stored))
+        current = self._current()
+        if current:
+            touched = batch.select(*ARCHIVE_PARTITIONS).withColumns(_folder_columns()).distinct().collect()
+            current = {folder: current[folder] for folder in
+                       (Folder(row["symbol"], row["interval"], str(row["year"])) for row in touched) if folder in current}
+        stored = self._read(current).withColumns({"source_rank": F.col("batch_seq").isNotNull().cast("int"), "_from": F.lit("stored")})
+        merged = _merged(batch.unionByName(stored) if current else batch)
         if not with_stats:
-            write_sorted(merged, self.root)
+            self._write(merged.select(*STORED_SCHEMA.names))
             return None
         merged = merged.persist()  # feeds the counts and the write
         stats = _stats(merged).checkpoint(eager=True)
-        write_sorted(merged, self.root)
+        self._write(merged.select(*STORED_SCHEMA.names))
         merged.unpersist()
         return stats
 
@@ -196,10 +271,6 @@ def _merged(versions: DataFrame) -> DataFrame:
     return winners(versions, extra_aggs=per_key)
 
 
-_STATS_SCHEMA = ("symbol string, interval string, year int, rows_submitted long, rows_replaced long, "
-                 "rows_after long, rows_new long")
-
-
 def _stats(kept: DataFrame) -> DataFrame:
     return (kept.where(F.col("removed").isNull()).groupBy(*ARCHIVE_PARTITIONS)
             .agg(F.sum("_submitted").cast("long").alias("rows_submitted"),

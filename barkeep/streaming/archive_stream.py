@@ -22,9 +22,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.operators.batches import batch_extent, touched_buckets
+from barkeep.operators.batches import batch_extent
 from barkeep.operators.gaps import find_gaps
-from barkeep.operators.refresh import derived_counts, refresh_buckets
+from barkeep.operators.refresh import derived_counts, refresh_archive
 from barkeep.operators.state import merge_extents, state_layout
 from barkeep.schema import PAGES_SCHEMA, SERIES, STATE_SCHEMA
 from barkeep.settings import BASE_INTERVAL
@@ -104,11 +104,7 @@ class ArchiveStream:
         self.archive.upsert(bars)
         written = None
         if self.labels:
-            touched = touched_buckets(bars, self.labels)
-            base = self.archive.read(intervals=[self.base_interval])
-            fresh = refresh_buckets(base, bars, self.labels).checkpoint(eager=True)
-            self.archive.upsert(fresh, removals=touched)
-            written = derived_counts(fresh)
+            written = derived_counts(refresh_archive(self.archive, bars, self.labels, self.base_interval))
         if self.keep_state:
             extent = batch_extent(bars)
             rows = extent.join(written, "symbol", "left") if written is not None else extent

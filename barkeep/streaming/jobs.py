@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barkeep.operators.resample import check_targets, resample
-from barkeep.plans.workspace import Workspace
+from barkeep.operators.resample import check_targets
+from barkeep.plans.workspace import Workspace, with_rollups
 from barkeep.schema import STATE_SCHEMA
 from barkeep.settings import DEFAULT_AS_OF_MS
 from barkeep.sources.tables import collect_enabled_targets, read_stored_bars, read_table
@@ -39,7 +39,7 @@ def stream_update(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_
     labels = check_targets(collect_enabled_targets(read_table(spark, tables_dir, "target_intervals")))
     ws = Workspace.create(spark, "stream-update")
     stored = read_stored_bars(spark, tables_dir)
-    ws.archive.write_new(stored.unionByName(resample(stored, labels)))
+    ws.archive.write_new(with_rollups(stored, labels))
     job = ArchiveStream(spark, ws.root, ws.archive, labels=labels, as_of_ms=as_of_ms, keep_state=True)
     job.start_state(read_table(spark, tables_dir, "series_state"))
     job.run(_stream(spark, tables_dir))
@@ -59,7 +59,7 @@ def stream_hourly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly bars kept current while pages stream in; touched hours are recomputed."""
     ws = Workspace.create(spark, "stream-hourly")
     stored = read_stored_bars(spark, tables_dir)
-    ws.archive.write_new(stored.unionByName(resample(stored, ["1h"])))
+    ws.archive.write_new(with_rollups(stored, ["1h"]))
     job = ArchiveStream(spark, ws.root, ws.archive, labels=["1h"])
     job.run(_stream(spark, tables_dir))
     return ws.archive.read_bars(intervals=["1h"])
