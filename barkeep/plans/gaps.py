@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from barkeep.operators.gaps import (bar_counts, coverage, distinct_keys, find_gaps, first_gap, merge_known_gaps,
                                     page_holes)
+from barkeep.operators.gap_fill import account_for_gaps, bars_in_gaps
+from barkeep.operators.refresh import refresh_archive
+from barkeep.operators.series import tracked_only
 from barkeep.operators.state import backfill_starts, split_series_key
+from barkeep.operators.versions import upstream_view
 from barkeep.plans.sqlparts import PAGES_CTE
-from barkeep.plans.workspace import Workspace, write_table
+from barkeep.plans.workspace import Workspace, archive_from_candles, table_once, write_table
 from barkeep.schema import BAR_KEY
-from barkeep.settings import DEFAULT_AS_OF_MS
-from barkeep.sources.pages import classify_pages
-from barkeep.sources.tables import read_table
+from barkeep.settings import BASE_INTERVAL, DEFAULT_AS_OF_MS
+from barkeep.sources.pages import classify_pages, decoded_bars
+from barkeep.sources.tables import collect_enabled_targets, read_table
 
 
 def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,6 +77,29 @@ def record_known_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(merged, ws.path("known_gaps"))
 
 
+def fill_archive_gaps(ws: Workspace, pages: DataFrame, markets: DataFrame, known_gaps: DataFrame, labels) -> DataFrame:
+    """Add what landed ``pages`` have for the holes of tracked markets; returns the account of every hole.
+
+    Stored bars stay as they are. Derived bars of touched buckets are refreshed, and the
+    known gaps, with those that the pages show, are written to ``known_gaps`` in the workspace.
+    """
+    known = table_once(ws.spark, ws.path("known_gaps"), lambda: merge_known_gaps(known_gaps, page_holes(classify_pages(pages))))
+    keys = tracked_only(ws.archive.read_bars(intervals=[BASE_INTERVAL]).select(*BAR_KEY), markets)
+    gaps = table_once(ws.spark, ws.path("gaps"), lambda: find_gaps(keys))
+    added = table_once(ws.spark, ws.path("added_bars"), lambda: bars_in_gaps(gaps, upstream_view(decoded_bars(pages))))
+    ws.archive.upsert(added)
+    refresh_archive(ws.archive, added, labels)
+    return write_table(account_for_gaps(gaps, added, known), ws.path("filled_gaps"))
+
+
+def fill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill every hole of every tracked market's history at once, and tell what stays missing and why."""
+    labels = collect_enabled_targets(read_table(spark, tables_dir, "target_intervals"))
+    ws = archive_from_candles(spark, tables_dir, "fill-gaps")
+    return fill_archive_gaps(ws, read_table(spark, tables_dir, "kline_pages"), read_table(spark, tables_dir, "markets"),
+                             read_table(spark, tables_dir, "known_gaps"), labels)
+
+
 def approx_distinct_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct bars per stored series, for coverage monitoring at scale.
 
@@ -154,3 +181,23 @@ holes AS (
 SELECT symbol, "interval", gap_start_ms, gap_end_ms, min(noted_at) AS noted_at
 FROM (SELECT * FROM holes UNION ALL SELECT symbol, "interval", gap_start_ms, gap_end_ms, noted_at FROM known_gaps)
 GROUP BY ALL"""
+
+
+# Every missing minute by itself: is it filled, listed as lacking upstream, or neither?
+FILL_GAPS_SQL = f"""WITH {PAGES_CTE}, {_KEYS},
+w AS (SELECT *, lag(open_time) OVER (PARTITION BY symbol, "interval" ORDER BY open_time) AS prev FROM keys
+      WHERE symbol IN (SELECT symbol FROM markets WHERE tracked)),
+holes AS (SELECT symbol, "interval", prev, open_time AS next_open_time FROM w WHERE open_time - prev > 60000),
+minutes AS (SELECT *, unnest(range((prev // 60000 + 1) * 60000, next_open_time, 60000)) AS t FROM holes),
+page_gaps AS (SELECT symbol, "interval", prev + 60000 AS gap_start_ms, open_time AS gap_end_ms
+  FROM (SELECT *, lag(open_time) OVER (PARTITION BY page_id ORDER BY position) AS prev FROM decoded) WHERE open_time - prev > 60000
+  UNION SELECT symbol, "interval", gap_start_ms, gap_end_ms FROM known_gaps),
+listed AS (SELECT DISTINCT m.symbol, m."interval", m.t FROM minutes m JOIN page_gaps k
+  ON k.symbol = m.symbol AND k."interval" = m."interval" AND m.t >= k.gap_start_ms AND m.t < k.gap_end_ms)
+SELECT m.symbol, m."interval", m.prev + 60000 AS gap_start, m.next_open_time, count(m.t) AS missing_minutes,
+  count(u.open_time) AS filled, count(l.t) FILTER (WHERE u.open_time IS NULL) AS upstream_lacks,
+  count(m.t) FILTER (WHERE u.open_time IS NULL AND l.t IS NULL) AS unfetched
+FROM (SELECT h.*, m.t FROM holes h LEFT JOIN minutes m USING (symbol, "interval", prev, next_open_time)) m
+LEFT JOIN upstream u ON u.symbol = m.symbol AND u."interval" = m."interval" AND u.open_time = m.t
+LEFT JOIN listed l ON l.symbol = m.symbol AND l."interval" = m."interval" AND l.t = m.t
+GROUP BY ALL"""
