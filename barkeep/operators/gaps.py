@@ -60,13 +60,14 @@ def chunk_profile(keys: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
     return profile.withColumn("_complete", (F.col("_off") == 0) & (F.col("_grid_keys") == runs))
 
 
-def hole_pairs(keys: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
+def hole_pairs(keys: DataFrame, chunk_ms: int = CHUNK_MS, profile: DataFrame | None = None) -> DataFrame:
     """Consecutive key pairs more than one step apart: (symbol, interval, prev, next, _step).
 
     Pairs across chunk edges come from the chunk profile; pairs inside a
-    chunk are looked for only in chunks that are not complete runs.
+    chunk are looked for only in chunks that are not complete runs. Given a ``profile``, ``keys``
+    needs no others.
     """
-    profile = chunk_profile(keys, chunk_ms)
+    profile = chunk_profile(keys, chunk_ms) if profile is None else profile
     by_chunk = Window.partitionBy(*SERIES).orderBy("_chunk")
     across = (profile.select(*SERIES, F.lag("_hi").over(by_chunk).alias("prev"), F.col("_lo").alias("next"), "_step")
               .where(F.col("prev").isNotNull()))
@@ -131,7 +132,7 @@ def coverage(keys: DataFrame) -> DataFrame:
                       for c in ("gaps", "missing_bars", "longest_gap_bars")]))
 
 
-def first_gap(keys: DataFrame, bounds: DataFrame) -> DataFrame:
+def first_gap(keys: DataFrame, bounds: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """First missing time per series within inclusive ``[lower, upper]``.
 
     ``bounds`` has one row per series (symbol, interval, lower, upper); the
@@ -139,15 +140,17 @@ def first_gap(keys: DataFrame, bounds: DataFrame) -> DataFrame:
     none gives the lower bound; a first key after the lower bound gives the
     lower bound; otherwise the key before the first hole plus one step; and
     with no hole the last key plus one step, which may pass the upper bound.
-    A step shorter than the width is not a hole.
+    A step shorter than the width is not a hole. With a ``profile`` of the keys within the
+    bounds, ``keys`` needs only those of incomplete chunks.
     """
     bounds = bounds.withColumn("_step", required_width(F.col("interval")))
     limits = bounds.select(*SERIES, "lower", "upper")
     inside = (keys.select(*BAR_KEY).join(limits, list(SERIES))
               .where(F.col("open_time").between(F.col("lower"), F.col("upper")))
               .select(*BAR_KEY))
-    extent = inside.groupBy(*SERIES).agg(F.min("open_time").alias("_first"), F.max("open_time").alias("_last"))
-    holes = (hole_pairs(inside)
+    extent = (inside.groupBy(*SERIES).agg(F.min("open_time").alias("_first"), F.max("open_time").alias("_last")) if profile is None
+              else profile.groupBy(*SERIES).agg(F.min("_lo").alias("_first"), F.max("_hi").alias("_last")))
+    holes = (hole_pairs(inside, profile=profile)
              .groupBy(*SERIES).agg(F.min(F.col("prev") + F.col("_step")).alias("_hole")))
     joined = bounds.join(extent, list(SERIES), "left").join(holes, list(SERIES), "left")
     gap = (F.when(F.col("_first").isNull(), F.col("lower"))
@@ -157,24 +160,11 @@ def first_gap(keys: DataFrame, bounds: DataFrame) -> DataFrame:
     return joined.withColumn("gap_start_ms", gap.cast("long")).drop("_first", "_last", "_hole", "_step")
 
 
-def known_gap_keys(known_gaps: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Grid times inside listed upstream holes, as keys, limited to the bounds.
-
-    Every grid time t (a multiple of the interval width) with
-    gap_start_ms <= t < gap_end_ms counts as present; repeated rows act once.
-    Only times within a series' bounds are produced.
-    """
-    step = F.col("_step")
-    joined = (known_gaps.select(*SERIES, "gap_start_ms", "gap_end_ms").distinct()
-              .join(bounds.select(*SERIES, "lower", "upper"), list(SERIES))
-              .withColumn("_step", required_width(F.col("interval"))))
-    first = F.greatest(F.col("gap_start_ms"), F.col("lower"))
-    first = first + F.pmod(-first, step)
-    last = F.least(F.col("gap_end_ms") - 1, F.col("upper"))
-    last = last - F.pmod(last, step)
-    return (joined.where(first <= last)
-            .select(*SERIES, F.explode(F.sequence(first, last, step)).alias("open_time"))
-            .distinct())
+def known_times(spans: DataFrame) -> DataFrame:
+    """Grid times inside spans of less than a day (symbol, interval, since, until), as keys."""
+    step = required_width(F.col("interval"))
+    first, last = F.col("since") + F.pmod(-F.col("since"), step), F.col("until") - 1 - F.pmod(F.col("until") - 1, step)
+    return spans.where(first <= last).select(*SERIES, F.explode(F.sequence(first, last, step)).alias("open_time"))
 
 
 def page_holes(classified_pages: DataFrame) -> DataFrame:

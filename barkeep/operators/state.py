@@ -9,10 +9,11 @@ as a new table version, never in place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.operators.gaps import first_gap, known_gap_keys
 from barkeep.schema import SERIES, STATE_COLUMNS
 from barkeep.settings import BASE_INTERVAL
 
@@ -38,15 +39,15 @@ def tracked_series(markets: DataFrame, base_interval: str = BASE_INTERVAL) -> Da
             .withColumn("interval", F.lit(base_interval)))
 
 
-def backfill_starts(keys: DataFrame, state: DataFrame, markets: DataFrame, as_of_ms: int,
-                    known_gaps: DataFrame | None = None, base_interval: str = BASE_INTERVAL) -> DataFrame:
+def backfill_starts(first_gaps: Callable[[DataFrame], DataFrame], state: DataFrame, markets: DataFrame, as_of_ms: int,
+                    base_interval: str = BASE_INTERVAL) -> DataFrame:
     """Where each tracked series' next backfill load starts.
 
     The cursor is the saved ``backfill_cursor_ms`` (0 when absent). A zero
     cursor starts at 0. Otherwise the start is the lesser of the cursor and
     the first hole between ``first_open_time_ms`` (the cursor when NULL) and
-    ``as_of_ms``. With ``known_gaps``, grid times inside holes the exchange
-    itself lacks count as stored, so such a hole never pins the start.
+    ``as_of_ms``, which ``first_gaps`` finds for a table of bounds (see :func:`barkeep.operators.gaps.first_gap`
+    and :func:`barkeep.operators.days.first_gap_by_days`).
     """
     series = tracked_series(markets, base_interval).withColumn("series_key", series_key())
     joined = (series.join(state.select("series_key", "backfill_cursor_ms", "first_open_time_ms"),
@@ -56,10 +57,7 @@ def backfill_starts(keys: DataFrame, state: DataFrame, markets: DataFrame, as_of
               .select(*SERIES,
                       F.coalesce(F.col("first_open_time_ms"), F.col("cursor_ms")).alias("lower"),
                       F.lit(as_of_ms).cast("long").alias("upper")))
-    present = keys
-    if known_gaps is not None:
-        present = keys.select("symbol", "interval", "open_time").unionByName(known_gap_keys(known_gaps, bounds))
-    gaps = first_gap(present, bounds).select(*SERIES, "gap_start_ms")
+    gaps = first_gaps(bounds).select(*SERIES, "gap_start_ms")
     out = joined.join(gaps, list(SERIES), "left")
     return out.select(
         *SERIES, "cursor_ms",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barkeep.operators.days import day_summaries, first_gap_by_days
 from barkeep.operators.gaps import (bar_counts, coverage, distinct_keys, find_gaps, first_gap, merge_known_gaps,
                                     page_holes)
 from barkeep.operators.gap_fill import account_for_gaps, bars_in_gaps
@@ -17,7 +18,7 @@ from barkeep.plans.workspace import Workspace, archive_from_candles, table_once,
 from barkeep.schema import BAR_KEY
 from barkeep.settings import BASE_INTERVAL, DEFAULT_AS_OF_MS
 from barkeep.sources.pages import classify_pages, decoded_bars
-from barkeep.sources.tables import collect_enabled_targets, read_table
+from barkeep.sources.tables import collect_enabled_targets, read_stored_bars, read_table
 
 
 def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,16 +58,23 @@ def first_gap_start(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAUL
 
 def backfill_start(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Start of each tracked series' next backfill load: the cursor or an earlier hole."""
-    return backfill_starts(_stored_keys(spark, tables_dir), read_table(spark, tables_dir, "series_state"),
+    keys = _stored_keys(spark, tables_dir)
+    return backfill_starts(lambda bounds: first_gap(keys, bounds), read_table(spark, tables_dir, "series_state"),
                            read_table(spark, tables_dir, "markets"), as_of_ms)
 
 
 def backfill_start_skip_known_gaps(spark: SparkSession, tables_dir: str,
                                    as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
-    """Backfill starts where holes known to be missing upstream do not pin the start."""
-    return backfill_starts(_stored_keys(spark, tables_dir), read_table(spark, tables_dir, "series_state"),
-                           read_table(spark, tables_dir, "markets"), as_of_ms,
-                           known_gaps=read_table(spark, tables_dir, "known_gaps"))
+    """Backfill starts where holes known to be missing upstream do not pin the start.
+
+    Works on an archive with daily summaries, as the scheduled update does.
+    """
+    ws = Workspace.create(spark, "backfill-start")
+    stored = read_stored_bars(spark, tables_dir)
+    ws.archive.write_new(stored.unionByName(day_summaries(stored), allowMissingColumns=True))
+    known = read_table(spark, tables_dir, "known_gaps")
+    return backfill_starts(lambda bounds: first_gap_by_days(ws.archive, bounds, known), read_table(spark, tables_dir, "series_state"),
+                           read_table(spark, tables_dir, "markets"), as_of_ms)
 
 
 def record_known_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barkeep.functions.time import DERIVED_LABELS
 from barkeep.operators.batches import affected_base_rows, batch_extent, touched_buckets, touched_years
 from barkeep.operators.versions import corrections, replayed_pages, union_versions, upstream_view
 from barkeep.plans.sqlparts import BAR_SELECT, PAGES_CTE, STORED_BARS_CTE, bucket_sql, measure_sql, year_sql
@@ -90,8 +91,8 @@ def touched_years_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def touched_buckets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Derived buckets of every enabled target that the landed batch touches."""
-    labels = collect_enabled_targets(read_table(spark, tables_dir, "target_intervals"))
+    """Derived buckets of every enabled target that the landed batch touches; labels that can't be derived have none."""
+    labels = [label for label in collect_enabled_targets(read_table(spark, tables_dir, "target_intervals")) if label in DERIVED_LABELS]
     return touched_buckets(decoded_bars(_pages(spark, tables_dir)), labels)
 
 

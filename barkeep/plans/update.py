@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.operators.batches import batch_extent
+from barkeep.operators.days import ensure_days, first_gap_by_days
 from barkeep.operators.gaps import merge_known_gaps
 from barkeep.operators.ranges import first_rows_per_series
 from barkeep.operators.refresh import derived_counts, refresh_archive
@@ -112,8 +113,9 @@ class ArchiveUpdate:
         new cursor (the newest key + 1, or the saved cursor when nothing loads).
         """
         def find_starts() -> DataFrame:
-            starts = backfill_starts(self.base_bars().select("symbol", "interval", "open_time"), self.state, self.markets,
-                                     self.as_of_ms, known_gaps=self.known_gaps, base_interval=self.base_interval)
+            ensure_days(self.archive, self.base_interval)
+            starts = backfill_starts(lambda bounds: first_gap_by_days(self.archive, bounds, self.known_gaps, self.base_interval),
+                                     self.state, self.markets, self.as_of_ms, self.base_interval)
             return starts if series is None else starts.join(series.select(*SERIES), list(SERIES), "left_semi")
 
         starts = self._once(f"loads/{self.loads:05d}/starts", find_starts)

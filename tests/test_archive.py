@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from barkeep.plans import archive as jobs
 from barkeep.schema import BAR_SCHEMA
 from barkeep.session import new_work_dir
-from barkeep.sources.archive import BarArchive
+from barkeep.sources.archive import GROUPS, BarArchive
+from barkeep.sources.files import publish_lines
 from tests.helpers import assert_same_rows, data_dir, duckdb_result
 
 KEY = ["symbol", "interval", "open_time"]
@@ -100,6 +101,54 @@ def test_the_last_bar_of_a_partition_can_be_removed(spark):
     assert archive.read(intervals=["1yr"]).first()["close"] == 2.0
 
 
+@pytest.mark.parametrize("stop", ["while writing", "before publishing", "before renaming the list"])
+def test_a_stopped_write_changes_nothing_and_can_be_repeated(spark, monkeypatch, stop):
+    archive = BarArchive(spark, new_work_dir(spark, "test-stop"))
+    archive.write_new(spark.createDataFrame([_bar("A", "1m", 0, 1.0), _bar("A", "1yr", 0, 1.0), _bar("B", "1yr", 0, 1.0)], BAR_SCHEMA))
+    before = sorted(archive.read().collect())
+    batch = spark.createDataFrame([_bar("A", "1m", 60000, 2.0), _bar("A", "1yr", 0, 3.0)], BAR_SCHEMA)
+
+    def interrupted(*args):
+        if stop == "before renaming the list":
+            publish_lines(args[0], args[1], f"{args[2]}.unfinished")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        if stop != "while writing":
+            patch.setattr("barkeep.sources.archive.publish_lines", interrupted)
+        broken = F.when(F.col("interval") == "1yr", F.raise_error("stopped").cast("double")).otherwise(F.col("close"))
+        with pytest.raises(Exception):
+            archive.replace_partitions(batch.withColumn("close", broken)) if stop == "while writing" else archive.upsert(batch)
+    assert sorted(archive.read().collect()) == before
+    archive.upsert(batch)
+    assert sorted((r["symbol"], r["interval"], r["open_time"], r["close"]) for r in archive.read().collect()) == [
+        ("A", "1m", 0, 1.0), ("A", "1m", 60000, 2.0), ("A", "1yr", 0, 3.0), ("B", "1yr", 0, 1.0)]
+    assert archive.unused_folders()
+
+
+def test_long_bars_share_files_whatever_the_number_of_markets(spark):
+    root = new_work_dir(spark, "test-shared")
+    archive = BarArchive(spark, root)
+    year = 31_536_000_000
+    archive.write_new(spark.createDataFrame([_bar(f"M{m}", "1yr", year * y + year // 2, 1.0) for m in range(60) for y in range(5)], BAR_SCHEMA))
+    assert len(_files(root)) <= GROUPS
+    assert archive.read(symbols=["M7"], intervals=["1yr"], years=[1972]).count() == 1
+    assert archive.read(intervals=["1yr"]).select("symbol", "year").distinct().count() == 300
+
+
+def test_refresh_reads_the_minutes_of_touched_days_only(spark):
+    from barkeep.operators.refresh import refresh_archive
+    from barkeep.plans.workspace import with_rollups
+    archive, day = BarArchive(spark, new_work_dir(spark, "test-days")), 86_400_000
+    archive.write_new(with_rollups(spark.createDataFrame([_bar("A", "1m", day * d, 1.0) for d in range(4, 8)], BAR_SCHEMA), ["1h", "1w"]))
+    # The bar of another day of that week changes without a refresh; a refresh that read it would count its volume.
+    archive.upsert(spark.createDataFrame([_bar("A", "1m", day * 5, 1.0, volume=100.0)], BAR_SCHEMA))
+    batch = spark.createDataFrame([_bar("A", "1m", day * 6, 9.0, volume=2.0)], BAR_SCHEMA)
+    archive.upsert(batch)
+    found = {(r["interval"], r["open_time"]): r["volume"] for r in refresh_archive(archive, batch, ["1h", "1w"]).collect()}
+    assert found == {("1h", day * 6): 2.0, ("1w", day * 4): 5.0}
+
+
 def test_refresh_opens_only_the_years_of_the_batch(spark):
     from barkeep.operators.refresh import refresh_buckets
     archive = BarArchive(spark, new_work_dir(spark, "test-pruning"))

@@ -7,8 +7,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from barkeep.operators.days import first_gap_by_days
 from barkeep.operators.gaps import find_gaps, first_gap
+from barkeep.operators.refresh import refresh_archive
 from barkeep.plans import gaps as jobs
+from barkeep.schema import BAR_SCHEMA
+from barkeep.session import new_work_dir
+from barkeep.sources.archive import BarArchive
 from tests.helpers import assert_same_rows, data_dir, duckdb_result
 
 
@@ -112,9 +117,39 @@ def test_backfill_start_cursor_defaults(spark):
                                    ("B:1m", 2_500, None, None, None, None, None)], STATE_SCHEMA)
     keys = _keys(spark, [0, 60000], symbol="B")
     out = {r["symbol"]: (r["cursor_ms"], r["gap_start_ms"], r["start_ms"])
-           for r in backfill_starts(keys, state, markets, 10_000_000).collect()}
+           for r in backfill_starts(lambda bounds: first_gap(keys, bounds), state, markets, 10_000_000).collect()}
     # no cursor: start 0 even with a known first time; a market without state starts at 0 too
     assert out["A"] == (0, None, 0) and out["C"] == (0, None, 0)
     # a saved cursor with nothing stored after it starts at the cursor
     assert out["B"] == (2_500, 2_500, 2_500)
     assert "D" not in out
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_summaries_give_the_gaps_of_a_full_scan(spark, seed):
+    # Made-up loads over some days, each refreshing the summaries of the days it touches; then random bounds and known gaps.
+    rng = random.Random(seed)
+    day, archive, stored = 86_400_000, BarArchive(spark, new_work_dir(spark, "test-summaries")), {"A": set(), "B": set()}
+    for _ in range(3):
+        load = []
+        for symbol, times in stored.items():
+            start = rng.randrange(4 * 1440) * 60000
+            new = {t for t in range(start, start + rng.randrange(3000) * 60000, 60000) if rng.random() < 0.9999}
+            new |= {start + 30000} if rng.random() < 0.5 else set()
+            times |= new
+            load += [(symbol, "1m", t, 1.0, 1.0, 1.0, 1.0, 1.0, t, 1.0, 1, 1.0, 1.0) for t in new]
+        bars = spark.createDataFrame(load, BAR_SCHEMA)
+        archive.upsert(bars)
+        refresh_archive(archive, bars, ["1h", "1w"])
+    known = [("A", "1m", low, low + rng.randrange(5000) * 60000) for low in (rng.randrange(6 * 1440) * 60000 for _ in range(4))]
+    listed = spark.createDataFrame(known, "symbol string, interval string, gap_start_ms long, gap_end_ms long")
+    for _ in range(2):
+        limits = {symbol: (rng.choice([min(times), rng.randrange(3 * day)]), rng.randrange(3 * day, 9 * day)) for symbol, times in stored.items()}
+        bounds = spark.createDataFrame([(s, "1m", *limit) for s, limit in limits.items()], "symbol string, interval string, lower long, upper long")
+        for gaps in (None, listed):
+            found = {r["symbol"]: r["gap_start_ms"] for r in first_gap_by_days(archive, bounds, gaps).collect()}
+            for symbol, (lower, upper) in limits.items():
+                there = stored[symbol] | {t for s, _, a, b in known if gaps is not None and s == symbol for t in range(a, b, 60000)}
+                inside = sorted(t for t in there if lower <= t <= upper)
+                holes = [a + 60000 for a, b in zip(inside, inside[1:]) if b - a > 60000]
+                assert found[symbol] == (lower if not inside or inside[0] > lower else (holes[0] if holes else inside[-1] + 60000))
