@@ -34,8 +34,10 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     Payloads are long; a single landed file is a single split, which would
     parse every page in one task. Hash-partitioning on page_id is
     deterministic, so a retried task sees the same pages. Inputs that already
-    have enough splits are left as they are (no extra shuffle).
+    have enough splits are left as they are (no extra shuffle), and so are streams.
     """
+    if pages.isStreaming:
+        return pages
     parallelism = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < parallelism:
         return pages.repartition(parallelism, "page_id")
