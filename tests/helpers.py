@@ -7,10 +7,6 @@ import os
 
 import duckdb
 
-TABLES = ("candles", "derived_candles", "kline_pages", "series_state", "markets", "load_ranges",
-          "known_gaps", "target_intervals")
-
-
 def data_dir(name: str) -> str:
     """A test-table folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -19,10 +15,10 @@ def data_dir(name: str) -> str:
 def duckdb_result(sql: str, tables_dir: str) -> list[dict]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(tables_dir)):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, file)}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return [dict(zip(names, row)) for row in cur.fetchall()]
