@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from barkeep.llm.corpus import let_workers_import, read_documents, saved, whole_text
 from barkeep.llm.suffixes import suffix_array
-from barkeep.llm.word_hashes import BASE, SLICE_BYTES, mix, powers_of_base, text_slices
+from barkeep.llm.word_hashes import SLICE_BYTES, mix, powers_of_base, text_slices
 
 WIDTH = 400
 # How many places a string's anchor is chosen from; each cut of an overfull bucket uses longer anchors.
