@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barkeep.operators import history
+from barkeep.operators import history, indicators
 from barkeep.operators.resample import resample
 from barkeep.operators.series import tracked_only
+from barkeep.plans.bars import resample_all
 from barkeep.plans.sqlparts import PAGES_CTE, STORED_BARS_CTE, resample_sql
 from barkeep.schema import VALUE_COLUMNS
 from barkeep.sources.pages import decoded_bars
@@ -24,6 +25,11 @@ def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.return_correlations(resample(tracked, "1h"))
 
 
+def trading_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moving average, relative strength and true range of every market at every enabled derived interval."""
+    return indicators.trading_indicators(resample_all(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) for each job's result, used by the tests.
 _SQL_VALUES = ", ".join(f'"{name}"' for name in VALUE_COLUMNS)
 
