@@ -30,6 +30,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from barkeep.llm.corpus import read_documents, saved, whole_text
 from barkeep.llm.token_counts import byte_symbols
@@ -54,6 +55,20 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def plain_tokenizer(path: str) -> Tokenizer:
+    """The same vocabulary in the slower library that takes any text."""
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """Ids of a text. The fast encoder gives up on about a million blanks in a row; such texts go to the other library."""
+    try:
+        return byte_level_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(plain_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def cut(ids: np.ndarray, length: int = LENGTH) -> Iterator[tuple[int, np.ndarray]]:
     """Pieces of a document with their starts; only the first may be shorter than ``length``."""
     start, stop = 0, (len(ids) - 1) % length + 1
@@ -93,11 +108,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id:
     """Pieces of every document: id, piece, start, length and the CRC-32 of their ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(vocabulary)
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text.as_py(), vocabulary), end_id).astype("<u4")
                 rows += [(row, number, start, len(part), zlib.crc32(part.tobytes()))
                          for number, (start, part) in enumerate(cut(ids, length))]
             row, piece, start, size, crc = np.array(rows, np.int64).reshape(-1, 5).T

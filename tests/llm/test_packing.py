@@ -1,6 +1,6 @@
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings
@@ -42,6 +42,36 @@ def test_few_sequences_are_wasted():
     assert len(filled) <= 1.005 * lengths.sum() / 1024 + 1
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 12), max_size=40))
+def test_placement_matches_trying_every_open_sequence(lengths):
+    left, rooms = [], []  # room left in each sequence; the room that each piece found
+
+    def squares(room):
+        return sum(n * n for gap, n in Counter(room).items() if gap)
+
+    order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
+    for piece in order:
+        size = lengths[piece]
+        choices = [(squares([*left[:k], room - size, *left[k + 1:]]), room, k) for k, room in enumerate(left) if room >= size]
+        if not choices:
+            left.append(12)
+        _, room, k = min(choices, default=(0, 12, len(left) - 1))
+        left[k] -= size
+        rooms.append(room)
+    sequences, offsets = place_pieces(np.array(lengths, np.int64), 12)
+    assert [12 - offsets[piece] for piece in order] == rooms
+    assert len(set(sequences)) == len(left)
+
+
+def test_long_runs_of_blanks(spark):
+    text = "a" + " " * 2_000_000 + "b"
+    rows = pack_documents(spark.createDataFrame([(1, text)], "doc_id int, text string"), VOCABULARY).collect()
+    ids = np.array(LIBRARY.encode(text, add_special_tokens=False).ids + [2], "<u4")
+    assert sum(row.length for row in rows) == len(ids)
+    assert all(zlib.crc32(ids[row.start:row.start + row.length].tobytes()) == row.ids_crc32 for row in rows)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from([*"abT's \n\t\x1c\x85\xa0éΣ漢1٣½☃<|>", "<|endoftext|>", "   "]), max_size=30).map("".join))
 def test_ids_match_the_library(text):
