@@ -5,9 +5,10 @@ one of toxic and one of ordinary text, give each expression a probability: its
 discounted share of the class's own counts, plus what the discount leaves over times a
 backoff probability that both share. The backoff comes from the whole corpus and counts
 before how many different bytes an expression occurs, not how often. An expression that
-one class never shows is thus judged by how usual it is in general. The trained model is
-one number per expression, the difference of its log-likelihoods, in a table of fixed
-size (``SLOTS``; of expressions sharing a slot the most frequent counts).
+one class never shows is thus judged by how usual it is in general. Where no labelled text
+shows it, the backoff cancels out and the difference of its log-likelihoods is the same for
+all such expressions. The trained model is that one number and the differences of the
+expressions in labelled texts, exactly; ``sample`` bounds how many there are.
 
 A text is scored by that difference per character: over the whole text, and over its
 most telling words, so that a few expressions in a long text still show. A logistic
@@ -25,15 +26,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.llm.corpus import read_documents, saved, whole_text
-from barkeep.llm.word_hashes import BLANK, text_slices
+from barkeep.llm.word_hashes import BASE, BLANK, text_slices
 from barkeep.sources.tables import table_path
 
 ORDER = 5
-SLOTS = 4_194_301  # a prime, so that the remainder spreads the expressions
 DISCOUNT = 0.75
 SAMPLE = 20_000
 TOP_WORDS = 3
@@ -71,36 +71,65 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [pa.array(spans), pa.array(np.full(len(spans), kind, np.int32)), pa.array(counts)], ["span", "toxic", "n"])
 
 
-def span_evidence(counts: DataFrame) -> np.ndarray:
-    """Log-likelihood difference, toxic less ordinary, by slot; from the columns span, toxic and n."""
+class Evidence:
+    """A number for each of many expressions, and one for all others; looked up for whole arrays.
+
+    Expressions lie in a table by their hash. Those that find their place taken go to a further,
+    smaller table, which is asked only for such places.
+    """
+
+    def __init__(self, spans: np.ndarray, values: np.ndarray, others: float):
+        self.others = others
+        self.shift = np.uint64(63 - max(len(spans), 1).bit_length())  # two to four places for each expression
+        places = self._places(spans)
+        size = 1 << (64 - int(self.shift))
+        self.spans, self.values = np.full(size, -1, np.int64), np.full(size, others, np.float32)
+        taken, first = np.unique(places, return_index=True)
+        self.spans[taken], self.values[taken] = spans[first], values[first]
+        rest = np.ones(len(spans), bool)
+        rest[first] = False
+        self.crowded = np.zeros(size, bool)
+        self.crowded[places[rest]] = True
+        self.further = Evidence(spans[rest], values[rest], others) if rest.any() else None
+
+    def _places(self, spans: np.ndarray) -> np.ndarray:
+        # The shift differs from table to table, and so do the bits that are mixed in.
+        return ((spans.astype(np.uint64) ^ (spans.astype(np.uint64) >> (self.shift >> np.uint64(2)))) * np.uint64(BASE)) >> self.shift
+
+    def of(self, spans: np.ndarray) -> np.ndarray:
+        places = self._places(spans)
+        found = self.spans[places] == spans
+        values = np.where(found, self.values[places], np.float32(self.others))
+        if self.further:
+            onward = np.flatnonzero(~found & self.crowded[places])
+            values[onward] = self.further.of(spans[onward])
+        return values
+
+
+def span_evidence(counts: DataFrame) -> Evidence:
+    """Log-likelihood difference of expressions, toxic less ordinary; from the columns span, toxic and n."""
     own = [F.sum(F.when(F.col("toxic") == kind, F.col("n")).otherwise(0)).alias(f"n{kind}") for kind in (0, 1)]
-    spans = counts.groupBy("span").agg(F.sum("n").alias("n"), *own)
-    expressions = saved(spans.groupBy(F.col("span").bitwiseAND((1 << 8 * ORDER) - 1).alias("expression")).agg(
-        F.sum("n").alias("n"), F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.count("*").alias("before")), "expressions")
+    expressions = saved(counts.groupBy("span").agg(*own).groupBy(F.col("span").bitwiseAND((1 << 8 * ORDER) - 1).alias("expression")).agg(
+        F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.count("*").alias("before")), "expressions")
     totals = expressions.agg(F.sum("before").alias("before"), *[
         total for kind in (0, 1) for total in (F.sum(f"n{kind}").alias(f"n{kind}"), F.count_if(F.col(f"n{kind}") > 0).alias(
             f"kinds{kind}"))]).first()
-
-    def log_p(kind: int) -> Column:
-        total, kinds = totals[f"n{kind}"] or 0, totals[f"kinds{kind}"]
-        shared = F.col("before") / F.lit(totals["before"])
-        if not total:  # no text of this class was labelled
-            return F.log(shared)
-        return F.log((F.greatest(F.col(f"n{kind}") - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * shared) / total)
-
-    evidence = (expressions.select((F.col("expression") % SLOTS).cast("int").alias("slot"), "n", (log_p(1) - log_p(0)).alias("value"))
-                .groupBy("slot").agg(F.max_by("value", F.struct("n", "value")).cast("float").alias("value")))
-    table = np.zeros(SLOTS, np.float32)
-    found = evidence.toArrow()  # at most SLOTS rows
-    table[found["slot"].to_numpy()] = found["value"].to_numpy()
-    return table
-
-
-def _measure(table: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    labelled = expressions.where("n0 + n1 > 0").toArrow()  # bounded by the sample of labelled documents
+    shared = labelled["before"].to_numpy() / (totals["before"] or 1)
+    values, others = np.zeros(len(labelled)), 0.0
+    for kind, sign in ((0, -1), (1, 1)):
+        total = totals[f"n{kind}"]
+        left = DISCOUNT * totals[f"kinds{kind}"] / total if total else 1.0  # a class without labelled text has the backoff alone
+        values += sign * np.log(np.maximum(labelled[f"n{kind}"].to_numpy() - DISCOUNT, 0) / (total or 1) + left * shared)
+        others += sign * np.log(left)
+    return Evidence(labelled["expression"].to_numpy(), values, others)
+
+
+def _measure(model: Evidence, texts: list[bytes]) -> np.ndarray:
     """The FEATURES of each text."""
     data, ends = _folded(texts)
     evidence = np.zeros(len(data) + 1)
-    evidence[ORDER - 1:-1] = table[_spans(data) % SLOTS]
+    evidence[ORDER - 1:-1] = model.of(_spans(data))
     sums = np.concatenate([[0.0], np.cumsum(evidence)])
     solid = data != 0x20
     starts = np.flatnonzero(solid[1:] & ~solid[:-1]) + 1

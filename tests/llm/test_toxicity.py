@@ -1,8 +1,10 @@
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 
-from barkeep.llm.toxicity import fit_logistic, score_toxicity
+from barkeep.llm.toxicity import _count, _spans, Evidence, fit_logistic, score_toxicity, span_evidence
 
 
 def test_finds_unseen_texts_with_learned_expressions(spark, odd, nothing):
@@ -32,3 +34,37 @@ def test_logistic_fit_separates():
     x = np.array([[0.0], [1.0], [2.0], [8.0], [9.0], [10.0]])
     w = fit_logistic(x, np.array([0, 0, 0, 1, 1, 1]))
     assert list(w[0] + x[:, 0] * w[1] > 0) == [False] * 3 + [True] * 3
+
+
+def test_evidence_matches_plain_kneser_ney(spark):
+    # Made-up texts of few letters: toxic, ordinary and without a label.
+    rng = random.Random(3)
+    texts = {kind: "".join(rng.choices("abc ", k=400)) for kind in (1, 0, -1)}
+    counts, before = {kind: Counter() for kind in texts}, defaultdict(set)
+    for kind, text in texts.items():
+        padded = " " * 5 + text + " "
+        for end in range(6, len(padded) + 1):
+            counts[kind][padded[end - 5:end]] += 1
+            before[padded[end - 5:end]].add(padded[end - 6])
+    continuations = sum(map(len, before.values()))
+
+    def log_p(expression, kind):
+        own = counts[kind]
+        backoff = len(before[expression]) / continuations
+        return math.log((max(own[expression] - 0.75, 0) + 0.75 * len(own) * backoff) / own.total())
+
+    rows = spark.createDataFrame(list(texts.items()), "toxic int, text string")
+    model = span_evidence(rows.mapInArrow(_count, "span bigint, toxic int, n bigint"))
+    expressions = sorted(before)
+    assert any(not counts[0][e] and not counts[1][e] for e in expressions)
+    found = model.of(np.array([_spans(np.frombuffer(e.encode(), np.uint8))[0] for e in expressions]))
+    assert np.allclose(found, [log_p(e, 1) - log_p(e, 0) for e in expressions], atol=1e-5)
+
+
+def test_lookup_finds_every_expression():
+    rng = np.random.default_rng(1)
+    spans = np.unique(np.concatenate([rng.integers(0, 1 << 40, 50_000), np.arange(50_000) << 16, np.arange(9) + (1 << 39)]))
+    known, unknown = spans[::2], spans[1::2]
+    model = Evidence(known, np.arange(len(known)), -5.0)
+    assert (model.of(known) == np.arange(len(known))).all() and (model.of(unknown) == -5).all()
+    assert (Evidence(known[:0], known[:0], 2.0).of(unknown) == 2).all()
