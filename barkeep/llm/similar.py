@@ -222,10 +222,16 @@ def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, id_column:
 
 def drop_similar(docs: DataFrame, threshold: float = THRESHOLD, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """The documents with the smallest id of each class, columns unchanged."""
-    classes = similarity_classes(docs, threshold, id_column, text_column)
-    dropped = classes.where(F.col("class_id") < F.col(id_column)).select(F.col(id_column).alias("_id"))
-    return docs.join(dropped, F.col(id_column) == F.col("_id"), "left_anti")
+    """The documents with the smallest id of each class, columns unchanged.
+
+    Rows are told apart by id and text, so of different texts under one id each is judged by itself.
+    Rows without an id come last; repeated rows stay or go together.
+    """
+    row = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    classes = similarity_classes(docs.select(row.alias("row"), F.col(text_column).alias("text")), threshold, "row", "text")
+    mark = max(docs.columns, key=len) + "_dropped"  # longer than any name in use
+    dropped = classes.where(F.col("class_id") < F.col("row")).select(F.col("row").alias(mark)).distinct()
+    return docs.join(dropped, row.eqNullSafe(F.col(mark)), "left_anti")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,6 +40,14 @@ def test_odd_and_empty_tables(odd, nothing):
     assert similarity_classes(nothing).count() == drop_similar(nothing).count() == 0
 
 
+def test_no_text_vanishes_without_a_similar_one_left(spark):
+    # Made-up texts: two different ones share an id, and one of these is a near copy of another document.
+    first, other = " ".join(f"a{i}" for i in range(100)), " ".join(f"b{i}" for i in range(100))
+    rows = [(1, first, "x"), (2, first + " more", "x"), (2, other, "x"), (None, other + " more", "x"), (None, "alone", "x")]
+    left = drop_similar(spark.createDataFrame(rows, "doc_id int, text string, _id string"))
+    assert sorted(r.text for r in left.collect()) == sorted([first, other, "alone"])
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (102, 101)]
     found = components(spark.createDataFrame(chain, "a int, b int"))
