@@ -11,8 +11,9 @@ rejected. Half of a group could be junk without moving the estimate.
 The estimate starts from two robust guesses, scaled medians and the covariance of
 directions from the median, and keeps the one that ends with the smaller
 determinant. A small ridge on the variances keeps a statistic that is constant in a
-group from rejecting every document that differs slightly. Groups of fewer than
-``least_group`` documents are judged together.
+group from rejecting every document that differs slightly. A few documents say little
+about their group, so every estimate is drawn towards that of all groups together, by a
+weight that fades as the group grows. There is no size at which the rule changes.
 
 Texts are read once; the steps run over a saved table of a few numbers per document
 and aggregate partially before each shuffle, so a dominant source costs no more than
@@ -39,7 +40,9 @@ FAR = 40.86
 # Makes the covariance of the closest half agree with that of normal data in 5 dimensions.
 CONSISTENT = 1.91
 STEPS = 6
-LEAST_GROUP = 100
+# The estimate of all groups together counts as much as so many documents of the group.
+CENTRE_PRIOR = 10
+SPREAD_PRIOR = 100
 
 
 def _window_hashes(words: Column) -> Column:
@@ -113,13 +116,14 @@ def _distance() -> Column:
 
 
 def _estimates(moments: DataFrame, scale: float) -> DataFrame:
-    """Inverse and log determinant from the columns cell, start, centre and the s_i_j of a covariance."""
+    """Inverse and log determinant from the columns cell, start, size, centre and the s_i_j of a covariance."""
     covariance = F.array(*[F.col(f"s_{min(i, j)}_{max(i, j)}") for i in range(SIZE) for j in range(SIZE)])
     ridge = F.array(*[F.lit(spread ** 2 if i == j else 0.0) for i, spread in enumerate(SPREAD.values())
                       for j in range(SIZE)])
     scaled = moments.withColumn("ridged", F.zip_with(covariance, ridge, lambda x, r: x * scale + r))
     return saved(scaled.withColumn("swept", _inverse("ridged"))
-                 .select("cell", "start", "centre", "swept.inverse", "swept.log_det"), "quality-estimates")
+                 .select("cell", "start", "size", "centre", F.col("ridged").alias("covariance"), "swept.inverse", "swept.log_det"),
+                 "quality-estimates")
 
 
 def _matrix(entry: Callable[[int, int], Column]) -> list[Column]:
@@ -128,7 +132,7 @@ def _matrix(entry: Callable[[int, int], Column]) -> list[Column]:
 
 
 def compact_estimates(points: DataFrame, steps: int = STEPS) -> DataFrame:
-    """The most compact half of every cell, as (cell, centre, inverse).
+    """The most compact half of every cell, as (cell, size, centre, covariance).
 
     ``points`` has the columns cell and v, an array of features.
     """
@@ -140,11 +144,11 @@ def compact_estimates(points: DataFrame, steps: int = STEPS) -> DataFrame:
     reach = 1 + reduce(lambda a, b: a + b, (x * x for x in scaled))
     centred = points.join(medians, "cell")
     spreads = centred.groupBy("cell").agg(
-        F.first("centre").alias("centre"),
+        F.count("*").alias("size"), F.first("centre").alias("centre"),
         F.array(*[F.percentile_approx(F.abs(x), 0.5) for x in off]).alias("mad"),
         *_matrix(lambda i, j: F.avg(off[i] * off[j] / reach)))
     zero = F.lit(0.0)
-    medians_start = spreads.select("cell", F.lit(0).alias("start"), "centre", *_matrix(
+    medians_start = spreads.select("cell", F.lit(0).alias("start"), "size", "centre", *_matrix(
         lambda i, j: F.pow(1.4826 * F.get("mad", F.lit(i)), 2) if i == j else zero))
     directions_start = spreads.drop("mad").withColumn("start", F.lit(1))
     found = _estimates(medians_start.unionByName(directions_start), 1.0)
@@ -155,27 +159,52 @@ def compact_estimates(points: DataFrame, steps: int = STEPS) -> DataFrame:
         closest = measured.join(half, (F.col("cell") == F.col("of_cell")) & (F.col("start") == F.col("of_start"))
                                 & (F.col("d") <= F.col("half")))
         moments = closest.groupBy("cell", "start").agg(
+            F.count("*").alias("size"),
             F.array(*[F.avg(x) for x in at]).alias("centre"),
             *_matrix(lambda i, j: F.covar_pop(at[i], at[j])))
         found = _estimates(moments, CONSISTENT)
-    return (found.groupBy("cell").agg(F.min_by(F.struct("centre", "inverse"), F.struct("log_det", "start")).alias("best"))
-            .select("cell", "best.*"))
+    best = F.min_by(F.struct("size", "centre", "covariance"), F.struct("log_det", "start"))
+    return found.groupBy("cell").agg(best.alias("best")).select("cell", "best.*")
+
+
+def steadied_estimates(estimates: DataFrame, centre_prior: float = CENTRE_PRIOR,
+                       spread_prior: float = SPREAD_PRIOR) -> DataFrame:
+    """Estimates drawn towards that of all cells together, as (cell, centre, inverse).
+
+    All cells together have the mean of the centres, weighted by size, and the mean of
+    the covariances plus the spread of the centres.
+    """
+    centre = [F.get("centre", F.lit(i)) for i in range(SIZE)]
+
+    def mean(x: Column) -> Column:
+        return F.sum(F.col("size") * x) / F.sum("size")
+
+    row = estimates.agg(*[mean(x).alias(f"c_{i}") for i, x in enumerate(centre)], *_matrix(
+        lambda i, j: mean(F.get("covariance", F.lit(i * SIZE + j)) + centre[i] * centre[j]))).first()
+    if row["c_0"] is None:  # no cells
+        return estimates.select("cell", "centre", F.col("covariance").alias("inverse"))
+    middle = [row[f"c_{i}"] for i in range(SIZE)]
+    spread = [row[f"s_{min(i, j)}_{max(i, j)}"] - middle[i] * middle[j] for i in range(SIZE) for j in range(SIZE)]
+
+    def drawn(own: str, common: list[float], prior: float) -> Column:
+        return F.zip_with(own, F.array(*[F.lit(x) for x in common]),
+                          lambda x, y: (F.col("size") * x + prior * y) / (F.col("size") + prior))
+
+    return (estimates.select("cell", drawn("centre", middle, centre_prior).alias("centre"),
+                             drawn("covariance", spread, spread_prior).alias("drawn"))
+            .select("cell", "centre", _inverse("drawn")["inverse"].alias("inverse")))
 
 
 def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
-                  source_column: str = "source", least_group: int = LEAST_GROUP, far: float = FAR) -> DataFrame:
+                  source_column: str = "source", far: float = FAR) -> DataFrame:
     """One row per document: its id, statistics, base_failed, distance (null if base_failed) and kept."""
     group = F.to_json(F.struct(F.col(lang_column).alias("lang"), F.col(source_column).alias("source")))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = saved(text_statistics(docs.withColumn("_group", group), id_column, text_column, ("_group",))
                    .withColumn("base_failed", failed), "quality-statistics")
-    small = (judged.where(~F.col("base_failed")).groupBy("_group").agg((F.count("*") < least_group).alias("small"))
-             .withColumnRenamed("_group", "of_group"))
-    marked = saved(small, "quality-groups")
-    vectors = (judged.where(~F.col("base_failed")).join(marked, F.col("_group") == F.col("of_group"))
-               .withColumn("cell", F.when(F.col("small"), F.lit("others")).otherwise(F.col("_group")))
-               .withColumn("v", _features()))
-    estimates = saved(compact_estimates(vectors.select("cell", "v")), "quality-compact")
+    vectors = judged.where(~F.col("base_failed")).withColumnRenamed("_group", "cell").withColumn("v", _features())
+    compact = saved(compact_estimates(vectors.select("cell", "v")), "quality-compact")
+    estimates = saved(steadied_estimates(compact), "quality-steadied")
     statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     passed = vectors.join(estimates, "cell").select("id", *statistics, _distance().alias("distance"))
     below = judged.where("base_failed").select("id", *statistics, F.lit(None).cast("double").alias("distance"))

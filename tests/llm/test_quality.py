@@ -1,6 +1,8 @@
 from collections import Counter
 
-from barkeep.llm.quality import judge_quality, keep_good
+import numpy as np
+
+from barkeep.llm.quality import judge_quality, keep_good, steadied_estimates
 
 
 def statistics(text):
@@ -35,3 +37,43 @@ def test_rejects_outliers_of_each_group(spark):
     rows = [(i, text(i, "***" if i % 10 == 0 else ""), "en" if i % 2 else "de", "a") for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
     assert sorted(r.doc_id for r in keep_good(docs).collect()) == [i for i in range(600) if i % 10]
+
+
+def plain_steadied(cells):
+    """The same weights with numpy, from (size, centre, covariance) of each cell."""
+    sizes = np.array([size for size, *_ in cells], float)
+    centres, covariances = np.array([c for _, c, _ in cells]), np.array([s for *_, s in cells])
+    middle = sizes @ centres / sizes.sum()
+    off = centres - middle
+    spread = np.einsum("g,gij->ij", sizes, covariances + off[:, :, None] * off[:, None, :]) / sizes.sum()
+    return [((n * c + 10 * middle) / (n + 10), np.linalg.inv((n * s + 100 * spread) / (n + 100)))
+            for n, c, s in zip(sizes, centres, covariances)]
+
+
+def test_small_groups_lean_on_all_groups(spark):
+    rng = np.random.default_rng(3)
+    cells = []
+    for size in (1, 4, 50, 3000):
+        half = rng.normal(size=(5, 5))
+        cells.append((size, rng.normal(size=5), half @ half.T + np.eye(5)))
+    rows = [(str(k), size, centre.tolist(), spread.ravel().tolist()) for k, (size, centre, spread) in enumerate(cells)]
+    table = spark.createDataFrame(rows, "cell string, size long, centre array<double>, covariance array<double>")
+    found = {r.cell: r for r in steadied_estimates(table).collect()}
+    for k, (centre, inverse) in enumerate(plain_steadied(cells)):
+        assert np.allclose(found[str(k)].centre, centre)
+        assert np.allclose(np.reshape(found[str(k)].inverse, (5, 5)), inverse)
+
+
+def test_one_more_document_changes_no_verdict(spark):
+    # Made-up prose in one large group and one that grows past a hundred documents.
+    def text(i):
+        return " ".join(f"{'ab' * (1 + (i * 7 + k) % 3)}{k * (i + 3) % 997}" for k in range(80 + i % 40))
+
+    def distances(small):
+        rows = [(i, text(i), "en", "a" if i < 400 else "b") for i in range(400 + small)]
+        docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+        return {r.doc_id: (r.distance, r.kept) for r in judge_quality(docs).collect()}
+
+    before, after = distances(99), distances(100)
+    assert all(kept for _, kept in after.values())
+    assert all(abs(after[i][0] - distance) < 2 + 0.2 * distance for i, (distance, _) in before.items())
