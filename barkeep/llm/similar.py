@@ -4,13 +4,19 @@ Documents are sets of five-word shingles (a shorter text is one shingle). To fin
 pairs of similar sets without comparing all, each set is split recursively on sampled
 tokens: at every level a token is chosen when its hash with the path so far falls
 below ``reach / size``, so two sets choose the same shared tokens. Sets that end on the
-same path of ``depth`` tokens meet in a bucket. One run may miss a pair; ``runs``
-independent runs bring the expected recall at similarity 0.8 above 0.99. Buckets of one
+same path of ``DEPTH`` tokens meet in a bucket. One run may miss a pair, so runs are repeated
+until the expected recall of pairs at the threshold reaches ``RECALL``. Buckets of one
 set are dropped, and of buckets with the same members one is kept.
 
-Within a bucket all sets are compared exactly. Buckets beyond ``block`` sets are split
-into blocks, and every pair of blocks is compared in a task of its own, so memory stays
-bounded and no pair is lost. A pair that meets in several buckets is counted in the
+Texts that share only a passage, such as a license, can meet in one bucket in any number.
+A bucket of more than ``large`` sets is therefore split further, by longer paths and again
+with repeated runs, unless its sets are alike on average. How alike they are is estimated
+from the least hashes of each set, which agree as often as the sets are similar. Each
+split leaves a small part of the pairs that share little.
+
+Within the remaining buckets all sets are compared exactly. Buckets beyond ``block`` sets
+are dealt into blocks, and every pair of blocks is compared in a task of its own, so memory
+stays bounded and no pair is lost. A pair that meets in several buckets is counted in the
 first only. Tasks return one row per set, never pairs: how many links it has there and
 the smallest set it is connected with. Classes are the connected components of these
 links, found by passing on the smallest label until nothing changes.
@@ -24,7 +30,8 @@ replaced.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +43,28 @@ from barkeep.llm.word_hashes import Words, mix, text_slices
 
 SHINGLE = 5
 THRESHOLD = 0.8
-RUNS = 10
+RECALL = 0.998
 DEPTH = 2
 BLOCK = 512
+# Buckets with more sets are split further if their sets have a lower average similarity.
+LARGE = 4096
+ALIKE = 0.25
+SPLIT_DEPTH = 4
+SPLIT_RECALL = 0.99
+# What is left after so many splits is compared in blocks.
+MOST_SPLITS = 6
+
+
+def runs_needed(recall: float, depth: int) -> int:
+    """Runs after which a pair at the threshold has met with a chance of ``recall``.
+
+    Such a pair chooses one shared token on average at every step, so their number is
+    nearly Poisson distributed and each step is survived if any of them leads on.
+    """
+    met = 1.0
+    for _ in range(depth):
+        met = 1 - math.exp(-met)
+    return math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
 def shingle_sets(texts: pa.StringArray) -> list[np.ndarray]:
@@ -58,12 +84,16 @@ def shingle_sets(texts: pa.StringArray) -> list[np.ndarray]:
     return sets
 
 
-def chosen_paths(tokens: np.ndarray, runs: int = RUNS, depth: int = DEPTH, reach: float = 1 / THRESHOLD) -> np.ndarray:
-    """The paths of a set: numbers that similar sets are likely to share."""
+def run_starts(runs: int) -> np.ndarray:
+    """A random number for each run."""
+    return mix(np.arange(1, runs + 1, dtype=np.uint64))
+
+
+def chosen_paths(tokens: np.ndarray, paths: np.ndarray, depth: int, threshold: float = THRESHOLD) -> np.ndarray:
+    """``paths`` continued by ``depth`` tokens of a set: numbers that similar sets are likely to share."""
     if not len(tokens):
         return tokens
-    limit = np.uint64(min(reach / len(tokens), 1.0) * (2 ** 64 - 2 ** 12))
-    paths = mix(np.arange(1, runs + 1, dtype=np.uint64))
+    limit = np.uint64(min(1 / threshold / len(tokens), 1.0) * (2 ** 64 - 2 ** 12))
     for _ in range(depth):
         hashes = mix(tokens[None, :] ^ paths[:, None])
         path, token = np.nonzero(hashes <= limit)
@@ -76,15 +106,20 @@ def _fingerprint(tokens: np.ndarray) -> bytes:
     return np.array([mix(tokens).sum(), mix(tokens ^ np.uint64(0x5BD1E995)).sum() + np.uint64(len(tokens))], np.uint64).tobytes()
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows (id, text) to rows (id, set_id, paths)."""
-    for batch in batches:
-        for part in text_slices(batch, 1):
-            sets = shingle_sets(part.column(1))
-            paths = [chosen_paths(tokens).view(np.int64) for tokens in sets]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([_fingerprint(tokens) for tokens in sets], pa.binary()),
-                 pa.array(paths, pa.list_(pa.int64()))], ["id", "set_id", "paths"])
+    starts = run_starts(runs_needed(RECALL, DEPTH))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, 1):
+                sets = shingle_sets(part.column(1))
+                paths = [chosen_paths(tokens, starts, DEPTH, threshold).view(np.int64) for tokens in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([_fingerprint(tokens) for tokens in sets], pa.binary()),
+                     pa.array(paths, pa.list_(pa.int64()))], ["id", "set_id", "paths"])
+
+    return describe
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,13 +192,78 @@ def _compare(threshold: float):
     return compare
 
 
-def link_sets(sets: DataFrame, texts: DataFrame, threshold: float = THRESHOLD, block: int = BLOCK) -> DataFrame:
-    """Rows (set_id, links, to_id) from the columns set_id, id, members and paths, and the texts by id."""
-    paths = sets.select("set_id", F.explode("paths").alias("path"))
+def _meetings(paths: DataFrame) -> DataFrame:
+    """Rows (set_id, path, size) of the buckets with several sets, from the rows (set_id, path)."""
     buckets = (paths.groupBy("path").agg(F.count("*").alias("size"), F.expr("sum(xxhash64(set_id) % 1000000007)").alias("a"),
                                          F.expr("bit_xor(xxhash64(set_id, 1))").alias("b"))
                .where("size > 1").groupBy("size", "a", "b").agg(F.min("path").alias("path")).select("path", "size"))
-    met = saved(paths.join(buckets, "path"), "buckets")
+    return saved(paths.join(buckets, "path").select("set_id", "path", "size"), "buckets")
+
+
+def _least_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (set_id, tokens, buckets) to rows (bucket, place, least), the least hash of the set for several functions."""
+    starts = run_starts(16) ^ np.uint64(0xA5A5A5A5A5A5A5A5)
+    for batch in batches:
+        rows = [np.empty((3, 0), np.int64)]
+        for tokens, buckets in zip(batch.column(1), batch.column(2)):
+            own = np.frombuffer(tokens.as_py(), np.uint64)
+            if len(own):
+                least = np.array([mix(own ^ start).min() for start in starts]).view(np.int64)
+                paths = buckets.values.to_numpy()
+                rows.append(np.stack([np.repeat(paths, len(starts)), np.tile(np.arange(len(starts)), len(paths)),
+                                      np.tile(least, len(paths))]))
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(rows, axis=1)],
+                                         ["bucket", "place", "least"])
+
+
+def _longer_paths(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (set_id, tokens, buckets) to rows (set_id, path), the paths going on from each bucket in several runs."""
+    starts = run_starts(runs_needed(SPLIT_RECALL, SPLIT_DEPTH))
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, found = [], [np.empty(0, np.int64)]
+            for name, tokens, buckets in zip(*batch.columns):
+                own = np.frombuffer(tokens.as_py(), np.uint64)
+                for bucket in buckets.values.to_numpy().view(np.uint64):
+                    found.append(chosen_paths(own, mix(starts + bucket), SPLIT_DEPTH, threshold).view(np.int64))
+                    names += [name.as_py()] * len(found[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(np.concatenate(found))], ["set_id", "path"])
+
+    return extend
+
+
+def _set_tokens(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows (set_id, tokens, buckets) of the sets in the rows (set_id, path)."""
+    owned = (members.groupBy("set_id").agg(F.collect_list("path").alias("buckets"))
+             .join(sets.select("set_id", F.col("id").alias("of_id")), "set_id"))
+    return (texts.join(owned, F.col("id").eqNullSafe(F.col("of_id"))).select("set_id", "text", "buckets")
+            .mapInArrow(_tokens, "set_id binary, tokens binary, buckets array<bigint>"))
+
+
+def split_large_buckets(met: DataFrame, sets: DataFrame, texts: DataFrame, threshold: float, large: int) -> DataFrame:
+    """Replace large buckets of mostly different sets by smaller ones, in rows (set_id, path, size)."""
+    done, left = met.where(F.col("size") <= large), met.where(F.col("size") > large)
+    for _ in range(MOST_SPLITS):
+        if left.isEmpty():
+            return done
+        tokens = saved(_set_tokens(left, sets, texts), "large-bucket-tokens")
+        same = (tokens.mapInArrow(_least_hashes, "bucket bigint, place bigint, least bigint")
+                .groupBy("bucket", "place", "least").agg(F.count("*").cast("double").alias("n"))
+                .groupBy("bucket", "place").agg((F.sum(F.col("n") * (F.col("n") - 1)) / F.pow(F.sum("n"), 2)).alias("same"))
+                .groupBy("bucket").agg(F.avg("same").alias("same")))
+        mixed = saved(same.where(F.col("same") < ALIKE).select(F.col("bucket").alias("path")), "mixed-buckets")
+        done = done.unionByName(left.join(mixed, "path", "left_anti"))
+        chosen = saved(_set_tokens(left.join(mixed, "path", "left_semi"), sets, texts), "mixed-bucket-tokens")
+        smaller = _meetings(chosen.mapInArrow(_longer_paths(threshold), "set_id binary, path bigint"))
+        done, left = done.unionByName(smaller.where(F.col("size") <= large)), smaller.where(F.col("size") > large)
+    return done.unionByName(left)
+
+
+def link_sets(sets: DataFrame, texts: DataFrame, threshold: float = THRESHOLD, block: int = BLOCK,
+              large: int = LARGE) -> DataFrame:
+    """Rows (set_id, links, to_id) from the columns set_id, id, members and paths, and the texts by id."""
+    met = split_large_buckets(_meetings(sets.select("set_id", F.explode("paths").alias("path"))), sets, texts, threshold, large)
     owned = (met.groupBy("set_id").agg(F.collect_list(F.struct("path", "size")).alias("buckets"))
              .join(sets.select("set_id", "id", "members"), "set_id"))
     chosen = saved(owned, "bucket-sets")
@@ -206,7 +306,7 @@ def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, id_column:
     """One row per document: its id, class_id (smallest id of its class) and n_links."""
     texts = docs.select(F.col(id_column).alias("id"), whole_text(F.col(text_column)).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    described = saved(texts.mapInArrow(_describe, f"id {kind}, set_id binary, paths array<bigint>"), "shingle-paths")
+    described = saved(texts.mapInArrow(_describe(threshold), f"id {kind}, set_id binary, paths array<bigint>"), "shingle-paths")
     sets = saved(described.groupBy("set_id").agg(F.min("id").alias("id"), F.count("*").alias("members"),
                                                  F.first("paths").alias("paths")), "shingle-sets")
     links = saved(link_sets(sets, texts, threshold), "set-links")

@@ -30,7 +30,39 @@ def test_classes_and_links_match_comparing_all(documents, corpus):
 
 def test_blocks_of_large_buckets_lose_no_link(spark, documents, corpus, monkeypatch):
     from barkeep.llm import similar
-    monkeypatch.setattr(similar.link_sets, "__defaults__", (0.8, 4))
+    monkeypatch.setattr(similar.link_sets, "__defaults__", (0.8, 4, similar.LARGE))
+    got = {r.doc_id: (r.class_id, r.n_links) for r in similarity_classes(documents).collect()}
+    assert got == plain_classes(corpus)
+
+
+def test_texts_that_share_a_passage_are_not_all_compared(spark, monkeypatch):
+    # Made-up texts: all have a passage in common, and every tenth is a near copy of the one before.
+    from barkeep.llm import similar
+    from barkeep.llm.corpus import saved
+    passage = " ".join(f"q{k}" for k in range(120))
+    rows = []
+    for i in range(400):
+        own = [f"w{i - (i % 10 == 9)}x{k}" for k in range(240)]
+        rows.append((i, " ".join([*own[:100], passage, *own[100:], *(["changed"] if i % 10 == 9 else [])])))
+    sizes = []
+
+    def split(met, *others):
+        left = saved(split_whole(met, *others), "test-buckets")
+        sizes.extend(table.agg({"size": "max"}).first()[0] for table in (met, left))
+        return left
+
+    split_whole = similar.split_large_buckets
+    monkeypatch.setattr(similar, "split_large_buckets", split)
+    monkeypatch.setattr(similar.link_sets, "__defaults__", (0.8, 512, 40))
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.doc_id: (r.class_id, r.n_links) for r in similarity_classes(docs).collect()}
+    assert got == plain_classes(rows)
+    assert sizes[0] == 400 and sizes[1] <= 40
+
+
+def test_large_buckets_of_near_copies_stay_whole(documents, corpus, monkeypatch):
+    from barkeep.llm import similar
+    monkeypatch.setattr(similar.link_sets, "__defaults__", (0.8, 512, 3))
     got = {r.doc_id: (r.class_id, r.n_links) for r in similarity_classes(documents).collect()}
     assert got == plain_classes(corpus)
 
