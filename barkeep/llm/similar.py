@@ -233,28 +233,36 @@ def _longer_paths(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return extend
 
 
-def _set_tokens(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Rows (set_id, tokens, buckets) of the sets in the rows (set_id, path)."""
-    owned = (members.groupBy("set_id").agg(F.collect_list("path").alias("buckets"))
+def _set_tokens(met: DataFrame, sets: DataFrame, texts: DataFrame, large: int) -> DataFrame:
+    """Rows (set_id, tokens, buckets) of the sets in the rows (set_id, path, size), with their large buckets only."""
+    owned = (met.groupBy("set_id").agg(F.collect_list(F.when(F.col("size") > large, F.col("path"))).alias("buckets"))
              .join(sets.select("set_id", F.col("id").alias("of_id")), "set_id"))
     return (texts.join(owned, F.col("id").eqNullSafe(F.col("of_id"))).select("set_id", "text", "buckets")
             .mapInArrow(_tokens, "set_id binary, tokens binary, buckets array<bigint>"))
 
 
-def split_large_buckets(met: DataFrame, sets: DataFrame, texts: DataFrame, threshold: float, large: int) -> DataFrame:
-    """Replace large buckets of mostly different sets by smaller ones, in rows (set_id, path, size)."""
+def split_large_buckets(met: DataFrame, tokens: DataFrame, threshold: float, large: int) -> DataFrame:
+    """Replace large buckets of mostly different sets by smaller ones, in rows (set_id, path, size).
+
+    ``tokens`` has the rows (set_id, tokens, buckets) of all sets with their large buckets.
+    """
     done, left = met.where(F.col("size") <= large), met.where(F.col("size") > large)
-    for _ in range(MOST_SPLITS):
+    held = tokens.where(F.size("buckets") > 0)
+    for split in range(MOST_SPLITS):
         if left.isEmpty():
             return done
-        tokens = saved(_set_tokens(left, sets, texts), "large-bucket-tokens")
-        same = (tokens.mapInArrow(_least_hashes, "bucket bigint, place bigint, least bigint")
+        if split:
+            owned = left.groupBy("set_id").agg(F.collect_list("path").alias("buckets"))
+            held = saved(held.select("set_id", "tokens").join(owned, "set_id"), "large-bucket-tokens")
+        same = (held.mapInArrow(_least_hashes, "bucket bigint, place bigint, least bigint")
                 .groupBy("bucket", "place", "least").agg(F.count("*").cast("double").alias("n"))
                 .groupBy("bucket", "place").agg((F.sum(F.col("n") * (F.col("n") - 1)) / F.pow(F.sum("n"), 2)).alias("same"))
                 .groupBy("bucket").agg(F.avg("same").alias("same")))
         mixed = saved(same.where(F.col("same") < ALIKE).select(F.col("bucket").alias("path")), "mixed-buckets")
-        done = done.unionByName(left.join(mixed, "path", "left_anti"))
-        chosen = saved(_set_tokens(left.join(mixed, "path", "left_semi"), sets, texts), "mixed-bucket-tokens")
+        done = done.unionByName(left.join(F.broadcast(mixed), "path", "left_anti"))
+        # Large buckets are few, so they come to the sets and no tokens are moved.
+        chosen = (held.select("set_id", "tokens", F.explode("buckets").alias("path")).join(F.broadcast(mixed), "path")
+                  .select("set_id", "tokens", F.array("path").alias("buckets")))
         smaller = _meetings(chosen.mapInArrow(_longer_paths(threshold), "set_id binary, path bigint"))
         done, left = done.unionByName(smaller.where(F.col("size") <= large)), smaller.where(F.col("size") > large)
     return done.unionByName(left)
@@ -262,22 +270,22 @@ def split_large_buckets(met: DataFrame, sets: DataFrame, texts: DataFrame, thres
 
 def link_sets(sets: DataFrame, texts: DataFrame, threshold: float = THRESHOLD, block: int = BLOCK,
               large: int = LARGE) -> DataFrame:
-    """Rows (set_id, links, to_id) from the columns set_id, id, members and paths, and the texts by id."""
-    met = split_large_buckets(_meetings(sets.select("set_id", F.explode("paths").alias("path"))), sets, texts, threshold, large)
-    owned = (met.groupBy("set_id").agg(F.collect_list(F.struct("path", "size")).alias("buckets"))
-             .join(sets.select("set_id", "id", "members"), "set_id"))
-    chosen = saved(owned, "bucket-sets")
-    tokens = saved(
-        texts.join(chosen.select(F.col("id").alias("of_id"), "set_id", F.col("buckets.path").alias("buckets")),
-                   F.col("id").eqNullSafe(F.col("of_id"))).select("set_id", "text", "buckets")
-        .mapInArrow(_tokens, "set_id binary, tokens binary, buckets array<bigint>"), "bucket-tokens")
+    """Rows (set_id, links, to_id) from the columns set_id, id, members and paths, and the texts by id.
+
+    The texts are moved once, for the tokens of every set that meets another.
+    """
+    met = _meetings(sets.select("set_id", F.explode("paths").alias("path")))
+    tokens = saved(_set_tokens(met, sets, texts, large), "bucket-tokens")
+    owned = (split_large_buckets(met, tokens, threshold, large).groupBy("set_id")
+             .agg(F.collect_list(F.struct("path", "size")).alias("met")).join(sets.select("set_id", "members"), "set_id"))
     blocks = F.ceil(F.col("size") / block).cast("int")
-    dealt = (chosen.select("set_id", "members", F.inline("buckets"))
+    dealt = (tokens.select("set_id", "tokens").join(owned, "set_id")
+             .select("set_id", "tokens", "members", F.col("met.path").alias("buckets"), F.inline("met"))
              .withColumn("of_block", F.pmod(F.xxhash64("set_id", F.lit(7)), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("set_id", "members", "path", "of_block", F.least("of_block", "other").alias("low"),
+             .select("set_id", "tokens", "members", "buckets", "path", "of_block", F.least("of_block", "other").alias("low"),
                      F.greatest("of_block", "other").alias("high")))
-    return (dealt.join(tokens, "set_id").groupBy("path", "low", "high")
+    return (dealt.groupBy("path", "low", "high")
             .applyInArrow(_compare(threshold), "set_id binary, links bigint, to_id binary"))
 
 

@@ -60,6 +60,19 @@ def test_texts_that_share_a_passage_are_not_all_compared(spark, monkeypatch):
     assert sizes[0] == 400 and sizes[1] <= 40
 
 
+def test_splitting_large_buckets_reads_the_texts_once(spark, monkeypatch):
+    # Made-up texts: all have a passage in common and nothing else.
+    from barkeep.llm import similar
+    passage = " ".join(f"q{k}" for k in range(120))
+    rows = [(i, " ".join([passage, *[f"w{i}x{k}" for k in range(240)]])) for i in range(60)]
+    reads, read_texts = [], similar._set_tokens
+    monkeypatch.setattr(similar, "_set_tokens", lambda *given: reads.append(1) or read_texts(*given))
+    monkeypatch.setattr(similar.link_sets, "__defaults__", (0.8, 512, 10))
+    got = similarity_classes(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {(r.class_id, r.n_links) for r in got} == {(i, 0) for i in range(60)}
+    assert len(reads) == 1
+
+
 def test_large_buckets_of_near_copies_stay_whole(documents, corpus, monkeypatch):
     from barkeep.llm import similar
     monkeypatch.setattr(similar.link_sets, "__defaults__", (0.8, 512, 3))
