@@ -46,11 +46,15 @@ def parse_rows(payload: Column) -> Column:
 
     The reader stops after the first JSON value, whatever follows. So the payload is
     parsed as the first element of a longer array: it counts only if the second, a
-    marker, comes right after it and ends the text.
+    marker, comes right after it and ends the text. As a lambda's argument, the longer
+    array is parsed once for all its uses.
     """
+    def first_if_whole(framed: Column) -> Column:
+        whole = (F.size(framed) == 2) & (F.get(F.get(F.get(framed, F.lit(1)), F.lit(0)), F.lit(0)) == "end")
+        return F.when(whole, F.get(framed, F.lit(0)))
+
     framed = F.from_json(F.concat(F.lit("["), payload, F.lit(',[["end"]]]')), f"array<{ROWS_SCHEMA}>", _STRICT)
-    whole = (F.size(framed) == 2) & (F.get(F.get(F.get(framed, F.lit(1)), F.lit(0)), F.lit(0)) == "end")
-    return F.when(whole, F.get(framed, F.lit(0)))
+    return F.get(F.transform(F.array(framed), first_if_whole), F.lit(0))
 
 
 def parse_value(payload: Column) -> Column:

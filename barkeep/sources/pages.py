@@ -29,19 +29,24 @@ def _row_is_bad(row: Column) -> Column:
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:
-    """Spread pages over the session's cores when they arrive in fewer splits.
+    """Spread pages over the session's cores.
 
-    Payloads are long; a single landed file is a single split, which would
-    parse every page in one task. Hash-partitioning on page_id is
-    deterministic, so a retried task sees the same pages. Inputs that already
-    have enough splits are left as they are (no extra shuffle), and so are streams.
+    Payloads are long, and a landed file often holds all of its pages in one row group,
+    which a single task reads however many splits the file has. Hash-partitioning on
+    page_id is deterministic, so a retried task sees the same pages. Streams are left as they are.
     """
     if pages.isStreaming:
         return pages
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < parallelism:
-        return pages.repartition(parallelism, "page_id")
-    return pages
+    return pages.repartition(max(pages.sparkSession.sparkContext.defaultParallelism, pages.rdd.getNumPartitions()), "page_id")
+
+
+def with_rows(pages: DataFrame, payload: Column) -> DataFrame:
+    """Pages with their parsed payload as ``rows``.
+
+    The only element of an exploded array is worked out once per page. A plain column would
+    be parsed again by every condition on it, and before the pages are spread.
+    """
+    return pages.select("*", F.explode(F.array(parse_rows(payload))).alias("rows"))
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
               .when(rows.isNull() & is_object, F.lit("error_object"))
               .when(rows.isNull() | ~rows_ok, F.lit("not_rows"))
               .when(first_bad > 0, F.lit("bad_integer")))
-    parsed = spread_pages(pages).withColumn("rows", parse_rows(F.col("payload")))
+    parsed = with_rows(spread_pages(pages), F.col("payload"))
     parsed = parsed.withColumn("reason", reason)
     return parsed.withColumns({
         "code": F.when(F.col("reason") == "error_object",
@@ -87,7 +92,7 @@ def payload_rows(pages: DataFrame) -> DataFrame:
     """
     classified = classify_pages(pages)
     ok = F.col("reason").isNull() | (F.col("reason") == "bad_integer")
-    written = classified.where(ok).withColumn("rows", parse_rows(as_written(F.col("payload"))))
+    written = with_rows(classified.where(ok).drop("rows"), as_written(F.col("payload")))
     return _explode_rows(written).select(*PAGE_COLUMNS, F.col("position").cast("int"), "fields")
 
 

@@ -170,3 +170,10 @@ def test_field_parsing_matches_a_python_model(spark):
     for r in rows:
         assert r["d"] == _py_lenient(r["t"]), r["t"]
         assert r["n"] == _py_strict(r["t"]), r["t"]
+
+
+@pytest.mark.parametrize("job", [rejected_pages, decode_pages])
+def test_payloads_are_parsed_once_and_after_pages_are_spread(spark, job):
+    plan = job(_pages(spark, [f"[{ROW}]"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+    assert plan.index("from_json") < plan.index("RepartitionByExpression")
