@@ -114,9 +114,9 @@ class ArchiveUpdate:
         """
         def find_starts() -> DataFrame:
             ensure_days(self.archive, self.base_interval)
-            starts = backfill_starts(lambda bounds: first_gap_by_days(self.archive, bounds, self.known_gaps, self.base_interval),
-                                     self.state, self.markets, self.as_of_ms, self.base_interval)
-            return starts if series is None else starts.join(series.select(*SERIES), list(SERIES), "left_semi")
+            markets = self.markets if series is None else self.markets.join(series.select("symbol"), "symbol", "left_semi")
+            return backfill_starts(lambda bounds: first_gap_by_days(self.archive, bounds, self.known_gaps, self.base_interval),
+                                   self.state, markets, self.as_of_ms, self.base_interval)
 
         starts = self._once(f"loads/{self.loads:05d}/starts", find_starts)
         cursor_before = self.state.select("series_key", "backfill_cursor_ms")
@@ -208,24 +208,39 @@ def backfill_step(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_
     return _run(spark, tables_dir, "backfill", as_of_ms).backfill_step(page_rows)
 
 
+def unsettled_series(step: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Series of a backfill step that stored a new key or moved their state, from ``before`` to ``after``.
+
+    Every later load of another series would start at the same place and store the same bars again.
+    """
+    progress = ["series_key", "backfill_cursor_ms", "first_open_time_ms"]
+    moved = after.select(*progress).subtract(before.select(*progress)).select("series_key")
+    keyed = step.withColumn("series_key", series_key())
+    going_on = keyed.where("rows_new > 0").select("series_key").union(moved)
+    return keyed.join(going_on, "series_key", "left_semi").select(*SERIES).distinct()
+
+
 def backfill_until_done(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS,
                         page_rows: int = PAGE_ROWS) -> DataFrame:
     """Backfill rounds over all tracked series until a round adds no new stored key.
 
     Every round reads the archive and state the previous round wrote, so each
     round's lineage starts from stored tables. A series pinned by a hole that
-    upstream also lacks reloads the same page and adds nothing.
+    upstream also lacks reloads the same page and adds nothing; once such a load has
+    changed neither its keys nor its state, it takes no part in further rounds.
     """
     run = _run(spark, tables_dir, "backfill-all", as_of_ms)
-    counts = None
+    counts = active = None
     while True:
-        step = run.backfill_step(page_rows, count_new=True)
+        before = run.state
+        step = run.backfill_step(page_rows, series=active, count_new=True)
         added = (step.where(F.col("rows_new") > 0).select(*SERIES).withColumn("_round", F.lit(1))
                  .checkpoint(eager=True))
         if added.isEmpty():
             break
         counts = added if counts is None else (counts.unionByName(added).groupBy(*SERIES)
                                                .agg(F.sum("_round").alias("_round")).checkpoint(eager=True))
+        active = unsettled_series(step, before, run.state).checkpoint(eager=True)
     if counts is None:
         counts = run.spark.createDataFrame([], "symbol string, interval string, _round long")
     series = (tracked_only(run.markets.select("symbol"), run.markets).distinct()

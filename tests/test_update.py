@@ -162,3 +162,13 @@ def test_backfill_step_matches_model(spark, folder):
 def test_repair_rows_match_reference_sql(spark, folder):
     d = data_dir(folder)
     assert_same_rows(jobs.repair_lookback(spark, d), duckdb_result(jobs.REPAIR_LOOKBACK_SQL, d), key=KEY)
+
+
+def test_only_series_whose_load_changed_something_are_loaded_again(spark):
+    loaded = [("NEW", "1m", 1), ("MOVED", "1m", 0), ("WIDER", "1m", 0), ("PINNED", "1m", 0), ("EMPTY", "1m", 0)]
+    step = spark.createDataFrame(loaded, "symbol string, interval string, rows_new long")
+    state = "series_key string, backfill_cursor_ms long, first_open_time_ms long"
+    before = spark.createDataFrame([("NEW:1m", 5, 1), ("MOVED:1m", 5, 1), ("WIDER:1m", 5, None), ("PINNED:1m", 5, 1)], state)
+    after = spark.createDataFrame([("NEW:1m", 5, 1), ("MOVED:1m", 6, 1), ("WIDER:1m", 5, 1), ("PINNED:1m", 5, 1)], state)
+    again = jobs.unsettled_series(step, before, after).collect()
+    assert sorted(row["symbol"] for row in again) == ["MOVED", "NEW", "WIDER"]
